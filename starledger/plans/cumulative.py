@@ -76,7 +76,7 @@ def monthly_new_customers(sales: DataFrame) -> DataFrame:
     )
     per_month = firsts.groupBy("order_month").agg(
         F.count(F.lit(1)).alias("new_customers"),
-        F.sum("first_sales").alias("first_month_sales"),
+        money(F.sum("first_sales")).alias("first_month_sales"),
     )
     w = Window.orderBy("order_month")
     return per_month.withColumn("cumulative_customers", F.sum("new_customers").over(w)).orderBy("order_month")
@@ -92,7 +92,7 @@ def customer_cohort_activity(sales: DataFrame) -> DataFrame:
     ).cast("int")
     return with_cohort.groupBy("cohort_month", months_since.alias("months_since")).agg(
         F.count(F.lit(1)).alias("active_customers"),
-        F.sum("sales").alias("total_sales"),
+        money(F.sum("sales")).alias("total_sales"),
     )
 
 

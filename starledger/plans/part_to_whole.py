@@ -25,7 +25,7 @@ def category_totals(sales: DataFrame, products: DataFrame) -> DataFrame:
     )
     with_category = attach(per_key, products, "product_key", ["category"])
     return with_category.groupBy("category").agg(
-        F.sum("s").alias("total_sales"),
+        money(F.sum("s")).alias("total_sales"),
         F.sum("q").alias("units"),
         F.sum("n").alias("quantity_lines"),
     )

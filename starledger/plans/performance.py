@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starledger.functions.ratios import money
 from starledger.operators.dimensions import attach
 from starledger.operators.history import compare_with_history
 from starledger.plans.trends import dated
@@ -25,7 +26,7 @@ def yearly_key_sales(sales: DataFrame) -> DataFrame:
 
 def _yearly_by(sales: DataFrame, products: DataFrame, attribute: str) -> DataFrame:
     per_key = attach(yearly_key_sales(sales), products, "product_key", [attribute])
-    return per_key.groupBy("order_year", attribute).agg(F.sum("key_sales").alias("current_sales"))
+    return per_key.groupBy("order_year", attribute).agg(money(F.sum("key_sales")).alias("current_sales"))
 
 
 def yearly_product_sales(sales: DataFrame, products: DataFrame) -> DataFrame:
