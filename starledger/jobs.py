@@ -10,9 +10,33 @@ written result read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
-from starledger.plans import cumulative, part_to_whole, performance, reports, segmentation, trends
-from starledger.sources.tables import load_star
+from pyspark.sql import functions as F
+
+from starledger.operators import dimensions
+from starledger.plans import (
+    cumulative,
+    estimates,
+    modeling,
+    part_to_whole,
+    performance,
+    publish,
+    quality,
+    reconcile,
+    reports,
+    segmentation,
+    trends,
+)
+from starledger.session import job_folder
+from starledger.sources.schemas import FACT_SALES_SCHEMA
+from starledger.sources.tables import (
+    load_star,
+    read_dim_customers,
+    read_dim_products,
+    read_fact_sales,
+    table_path,
+)
+
+FACT_DDL = [f"{f.name} {f.dataType.simpleString()}" for f in FACT_SALES_SCHEMA.fields]
 
 
 def sales_by_year_month(spark: SparkSession, folder: str) -> DataFrame:
@@ -161,3 +185,119 @@ def product_segment_counts(spark: SparkSession, folder: str) -> DataFrame:
 def product_report_by_category(spark: SparkSession, folder: str) -> DataFrame:
     star = load_star(spark, folder)
     return reports.product_report_by_category(star.sales, star.products)
+
+
+# Quality, keys and orders.
+
+
+def validate_fact_sales(spark: SparkSession, folder: str) -> DataFrame:
+    star = load_star(spark, folder)
+    return quality.validate_fact_sales(star.sales, star.customers, star.products)
+
+
+def quarantine_fact_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Write clean and quarantined lines to a new folder; return the quarantined lines."""
+    star = load_star(spark, folder)
+    _, quarantined = publish.split_fact_sales(
+        star.sales, star.customers, star.products, job_folder(spark, "fact_sales_split")
+    )
+    schema = ", ".join([*FACT_DDL, "reasons array<string>"])
+    return spark.read.schema(schema).parquet(quarantined)
+
+
+def orphan_sales_keys(spark: SparkSession, folder: str) -> DataFrame:
+    star = load_star(spark, folder)
+    return quality.orphan_sales_keys(star.sales, star.customers, star.products)
+
+
+def product_name_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.product_name_conflicts(load_star(spark, folder).products)
+
+
+def dedup_fact_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the deduplicated lines to a new folder and return them read back."""
+    path = job_folder(spark, "fact_sales_dedup")
+    publish.write_dedup_fact_sales(load_star(spark, folder).sales, path)
+    return read_fact_sales(spark, path)
+
+
+def order_totals(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.order_totals(load_star(spark, folder).sales)
+
+
+def join_sales_products(spark: SparkSession, folder: str) -> DataFrame:
+    star = load_star(spark, folder)
+    return dimensions.join_sales_products(star.sales, star.products)
+
+
+def join_sales_customers(spark: SparkSession, folder: str) -> DataFrame:
+    star = load_star(spark, folder)
+    return dimensions.join_sales_customers(star.sales, star.customers)
+
+
+def read_fact_sales_job(spark: SparkSession, folder: str) -> DataFrame:
+    return read_fact_sales(spark, table_path(folder, "fact_sales"))
+
+
+def read_dim_customers_job(spark: SparkSession, folder: str) -> DataFrame:
+    return read_dim_customers(spark, table_path(folder, "dim_customers"), check_key=True)
+
+
+def read_dim_products_job(spark: SparkSession, folder: str) -> DataFrame:
+    return read_dim_products(spark, table_path(folder, "dim_products"), check_key=True)
+
+
+def reconcile_report_totals(spark: SparkSession, folder: str) -> DataFrame:
+    star = load_star(spark, folder)
+    return reconcile.reconcile_report_totals(star.sales, star.customers, star.products)
+
+
+# Estimates and models.
+
+
+def approx_product_distinct_buyers(spark: SparkSession, folder: str) -> DataFrame:
+    return estimates.approx_product_distinct_buyers(load_star(spark, folder).sales)
+
+
+def approx_customer_spend_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    return estimates.approx_customer_spend_percentiles(load_star(spark, folder).sales)
+
+
+def monthly_sales_trend_fit(spark: SparkSession, folder: str) -> DataFrame:
+    star = load_star(spark, folder)
+    return modeling.monthly_sales_trend_fit(star.sales, star.products)
+
+
+def customer_rfm_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    star = load_star(spark, folder)
+    return modeling.customer_rfm_clusters(star.sales, star.customers)
+
+
+# Materialised results.
+
+
+def write_fact_sales_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the lines partitioned by order month to a new folder and return them read back."""
+    path = job_folder(spark, "fact_sales_by_month")
+    publish.write_fact_sales_by_month(load_star(spark, folder).sales, path)
+    return publish.read_fact_sales_by_month(spark, path)
+
+
+def publish_customer_report(spark: SparkSession, folder: str) -> DataFrame:
+    star = load_star(spark, folder)
+    root = job_folder(spark, "published")
+    return publish.publish_customer_report(spark, star.sales, star.customers, root)
+
+
+def publish_product_report(spark: SparkSession, folder: str) -> DataFrame:
+    star = load_star(spark, folder)
+    root = job_folder(spark, "published")
+    return publish.publish_product_report(spark, star.sales, star.products, root)
+
+
+def customer_report_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """Snapshot today's customer report into a history table and return that snapshot."""
+    star = load_star(spark, folder)
+    history = job_folder(spark, "customer_report_history")
+    today = spark.range(1).select(F.current_date().alias("d")).first()["d"]
+    return publish.append_customer_report_snapshot(spark, star.sales, star.customers, history, today)

@@ -3,7 +3,17 @@
 import pytest
 
 from starledger import jobs
-from starledger.plans import cumulative, part_to_whole, performance, reports, segmentation, trends
+from starledger.plans import (
+    cumulative,
+    estimates,
+    modeling,
+    part_to_whole,
+    performance,
+    quality,
+    reports,
+    segmentation,
+    trends,
+)
 from tests.sqlcheck import assert_same_rows
 
 CASES = [
@@ -39,6 +49,13 @@ CASES = [
     (jobs.customer_report_by_age_group, reports.CUSTOMER_REPORT_BY_AGE_GROUP_SQL),
     (jobs.product_segment_counts, reports.PRODUCT_SEGMENT_COUNTS_SQL),
     (jobs.product_report_by_category, reports.PRODUCT_REPORT_BY_CATEGORY_SQL),
+    (jobs.validate_fact_sales, quality.VALIDATE_FACT_SALES_SQL),
+    (jobs.quarantine_fact_sales, quality.QUARANTINE_FACT_SALES_SQL),
+    (jobs.orphan_sales_keys, quality.ORPHAN_SALES_KEYS_SQL),
+    (jobs.product_name_conflicts, quality.PRODUCT_NAME_CONFLICTS_SQL),
+    (jobs.dedup_fact_sales, quality.DEDUP_FACT_SALES_SQL),
+    (jobs.order_totals, quality.ORDER_TOTALS_SQL),
+    (jobs.monthly_sales_trend_fit, modeling.MONTHLY_SALES_TREND_FIT_SQL),
 ]
 
 
