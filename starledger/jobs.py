@@ -16,6 +16,7 @@ from starledger.operators import dimensions
 from starledger.plans import (
     cumulative,
     estimates,
+    incremental,
     modeling,
     part_to_whole,
     performance,
@@ -301,3 +302,22 @@ def customer_report_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     history = job_folder(spark, "customer_report_history")
     today = spark.range(1).select(F.current_date().alias("d")).first()["d"]
     return publish.append_customer_report_snapshot(spark, star.sales, star.customers, history, today)
+
+
+# Incremental merges.
+
+
+def incremental_customer_totals_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge every load day into a new customer totals table (catching up a year per merge)."""
+    target = job_folder(spark, "customer_totals")
+    sales = load_star(spark, folder).sales
+    incremental.merge_load_days(spark, sales, target, incremental.customer_totals_spec(), days_per_merge=366)
+    return incremental.read_customer_totals(spark, target)
+
+
+def incremental_product_totals_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge every load day into a new product totals table (catching up a year per merge)."""
+    target = job_folder(spark, "product_totals")
+    sales = load_star(spark, folder).sales
+    incremental.merge_load_days(spark, sales, target, incremental.product_totals_spec(), days_per_merge=366)
+    return incremental.read_product_totals(spark, target)

@@ -1,0 +1,176 @@
+"""Idempotent merging of new order lines into a versioned aggregate table.
+
+A target folder holds immutable version folders and a commit log.  Merging
+a unit of input (a load day, a micro-batch) computes the unit's partial
+aggregates per key, combines them with the current version, writes the
+result to a new version folder and only then appends the unit to the commit
+log.  A unit already in the log is skipped, so rerunning a day or replaying
+a micro-batch after a failure changes nothing, and a stop before the log
+append leaves the previous version in force.  Nothing is ever overwritten or
+deleted.
+
+Exact distinct counts per key are kept by storing, per version, only the
+(key, value) pairs first seen in that unit; a unit's new pairs are found
+with an anti-join against the committed ones and added to the counts.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import os
+import uuid
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+COMMIT_SCHEMA = "unit string, seq long, version string, lo timestamp, hi timestamp, committed_at timestamp"
+
+MERGERS = {"sum": F.sum, "min": F.min, "max": F.max}
+
+
+class VersionedTable:
+    """Version folders plus an append-only commit log under one root folder."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.log_path = os.path.join(self.root, "_commits")
+        self._log: list | None = None
+
+    def commits(self) -> list:
+        """Committed units, one small row each (metadata, not data).
+
+        The log is read once and then kept up to date by ``commit``: a target
+        has a single writer at a time.
+        """
+        if self._log is None:
+            try:
+                log = self.spark.read.schema(COMMIT_SCHEMA).parquet(self.log_path)
+                self._log = log.orderBy("seq").collect()
+            except AnalysisException:
+                self._log = []
+        return self._log
+
+    def committed_units(self) -> set[str]:
+        return {row["unit"] for row in self.commits()}
+
+    def versions(self) -> list[str]:
+        """Committed version folders, oldest first."""
+        seen, out = set(), []
+        for row in self.commits():
+            if row["version"] not in seen:
+                seen.add(row["version"])
+                out.append(row["version"])
+        return out
+
+    def latest(self) -> str | None:
+        versions = self.versions()
+        return versions[-1] if versions else None
+
+    def read(self, part: str = "state") -> DataFrame | None:
+        """The current version's ``part``, or None before the first commit."""
+        version = self.latest()
+        return None if version is None else self.spark.read.parquet(os.path.join(version, part))
+
+    def read_all(self, part: str) -> DataFrame | None:
+        """The union of ``part`` over every committed version (append-only side tables)."""
+        paths = [os.path.join(v, part) for v in self.versions()]
+        return self.spark.read.parquet(*paths) if paths else None
+
+    def new_version(self) -> str:
+        return os.path.join(self.root, "data", f"version={uuid.uuid4().hex}")
+
+    def commit(self, units: Sequence[str], version: str, lo=None, hi=None) -> None:
+        """Record ``units`` as merged into ``version``; one small file appended to the log."""
+        commits = self.commits()
+        seq = (commits[-1]["seq"] + 1) if commits else 0
+        now = dt.datetime.now(dt.timezone.utc)
+        rows = [(u, seq, version, lo, hi, now) for u in units]
+        entry = self.spark.createDataFrame(rows, COMMIT_SCHEMA)
+        entry.coalesce(1).write.mode("append").parquet(self.log_path)
+        self._log = [*commits, *entry.collect()]
+
+
+@dataclass
+class MergeSpec:
+    """How a unit's rows merge into the aggregate table.
+
+    ``measures`` maps an output column to (aggregate over new rows, merger),
+    the merger being ``sum``, ``min`` or ``max``; ``distinct`` maps an output
+    column to the column whose distinct non-null values per key it counts.
+    """
+
+    key: list[str]
+    measures: Mapping[str, tuple[Column, str]]
+    distinct: Mapping[str, str] = field(default_factory=dict)
+
+
+def _key_match(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column:
+    cond = None
+    for c in cols:
+        term = left[c].eqNullSafe(right[c])
+        cond = term if cond is None else cond & term
+    return cond
+
+
+def merge_unit(
+    table: VersionedTable,
+    rows: DataFrame,
+    units: Sequence[str],
+    spec: MergeSpec,
+    derive: Callable[[DataFrame, VersionedTable, str], Mapping[str, DataFrame]] | None = None,
+    lo=None,
+    hi=None,
+) -> bool:
+    """Merge ``rows`` (the input of ``units``) into ``table``; False when already merged.
+
+    ``derive`` may add more parts to the new version, computed from the new
+    state (read back from its folder) before the commit.
+    """
+    if set(units) & table.committed_units():
+        return False
+    spark = table.spark
+    version = table.new_version()
+    measure_cols = list(spec.measures)
+    distinct_cols = list(spec.distinct)
+    all_cols = [*spec.key, *measure_cols, *distinct_cols]
+
+    partial = rows.groupBy(*spec.key).agg(*[agg.alias(name) for name, (agg, _) in spec.measures.items()])
+    parts = [partial.select(*spec.key, *measure_cols, *[F.lit(None).cast("long").alias(d) for d in distinct_cols])]
+
+    for name, col in spec.distinct.items():
+        pairs = rows.where(F.col(col).isNotNull()).select(*spec.key, col).distinct()
+        seen = table.read_all(f"seen_{name}")
+        if seen is not None:
+            pairs = pairs.join(seen, _key_match(pairs, seen, [*spec.key, col]), "left_anti")
+        seen_path = os.path.join(version, f"seen_{name}")
+        pairs.write.mode("errorifexists").parquet(seen_path)
+        fresh = spark.read.parquet(seen_path)
+        counts = fresh.groupBy(*spec.key).agg(F.count(F.lit(1)).alias(name))
+        parts.append(
+            counts.select(
+                *spec.key,
+                *[F.lit(None).alias(m) for m in measure_cols],
+                *[F.col(d) if d == name else F.lit(None).cast("long").alias(d) for d in distinct_cols],
+            )
+        )
+
+    old = table.read("state")
+    if old is not None:
+        parts.append(old.select(*all_cols))
+    combined = parts[0]
+    for p in parts[1:]:
+        combined = combined.unionByName(p, allowMissingColumns=False)
+    merges = [MERGERS[how](F.col(name)).alias(name) for name, (_, how) in spec.measures.items()]
+    merges += [F.coalesce(F.sum(d), F.lit(0)).cast("long").alias(d) for d in distinct_cols]
+    state = combined.groupBy(*spec.key).agg(*merges)
+    state.write.mode("errorifexists").parquet(os.path.join(version, "state"))
+    if derive is not None:
+        new_state = spark.read.parquet(os.path.join(version, "state"))
+        for part, df in derive(new_state, table, version).items():
+            df.write.mode("errorifexists").parquet(os.path.join(version, part))
+    table.commit(units, version, lo, hi)
+    return True

@@ -56,17 +56,11 @@ PRODUCT_REPORT_COLUMNS = [
 ]
 
 
-def customer_report(
-    sales: DataFrame, customers: DataFrame, as_of=None, min_months: int = 12, vip_spend=5000
-) -> DataFrame:
-    """One row per customer with dated sales: identity, age band, totals, segment, recency, averages.
-
-    Dated lines of null or unknown customers form one row with null attributes.
-    ``as_of`` (a date or ISO text, today by default) fixes age and recency.
-    """
+def customer_aggregates(sales: DataFrame, customers: DataFrame) -> DataFrame:
+    """Per dimension customer key (null for unknown customers) over dated lines: the report's totals."""
     lines = dated(sales).select("order_number", "product_key", "customer_key", "order_date", "sales_amount", "quantity")
     joined = attach(lines, customers, "customer_key", (), "dim_customer_key")
-    per_customer = joined.groupBy("dim_customer_key").agg(
+    return joined.groupBy("dim_customer_key").agg(
         F.count_distinct("order_number").alias("total_orders"),
         F.sum("sales_amount").alias("total_sales"),
         F.sum("quantity").alias("total_quantity"),
@@ -74,6 +68,12 @@ def customer_report(
         F.min("order_date").alias("first_order_date"),
         F.max("order_date").alias("last_order_date"),
     )
+
+
+def finish_customer_report(
+    per_customer: DataFrame, customers: DataFrame, as_of=None, min_months: int = 12, vip_spend=5000
+) -> DataFrame:
+    """Turn per-customer totals into report rows: identity, age band, segment, recency, averages."""
     attrs = dimension_columns(
         customers, "customer_key", ["customer_number", "first_name", "last_name", "birthdate"], "_attr_key"
     )
@@ -85,8 +85,8 @@ def customer_report(
         "customer_number",
         age_years("birthdate", when).alias("age"),
         "total_orders",
-        "total_sales",
-        "total_quantity",
+        money("total_sales").alias("total_sales"),
+        F.col("total_quantity").cast("long").alias("total_quantity"),
         "total_products",
         "last_order_date",
         completed_months("last_order_date", when).alias("recency"),
@@ -111,17 +111,29 @@ def customer_report(
     )
 
 
+def customer_report(
+    sales: DataFrame, customers: DataFrame, as_of=None, min_months: int = 12, vip_spend=5000
+) -> DataFrame:
+    """One row per customer with dated sales: identity, age band, totals, segment, recency, averages.
+
+    Dated lines of null or unknown customers form one row with null attributes.
+    ``as_of`` (a date or ISO text, today by default) fixes age and recency.
+    """
+    per_customer = customer_aggregates(sales, customers)
+    return finish_customer_report(per_customer, customers, as_of, min_months, vip_spend)
+
+
 def unit_price_mean(amount: str = "sales_amount", quantity: str = "quantity"):
     """Mean of per-line unit prices in exact decimals, rounded to one place, as a double."""
     unit = F.col(amount) / F.nullif(F.col(quantity), F.lit(0))
     return F.round(F.avg(unit), 1).cast("double")
 
 
-def product_report(sales: DataFrame, products: DataFrame, high_above=50000, mid_below=500000) -> DataFrame:
-    """One row per product sold, dated or not, plus one null-key row for unknown products."""
+def product_aggregates(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Per dimension product key (null for unknown products) over all lines: the report's totals."""
     lines = sales.select("order_number", "product_key", "customer_key", "order_date", "sales_amount", "quantity")
     joined = attach(lines, products, "product_key", (), "dim_product_key")
-    per_product = joined.groupBy("dim_product_key").agg(
+    return joined.groupBy("dim_product_key").agg(
         F.max("order_date").alias("last_sale_date"),
         F.min("order_date").alias("first_sale_date"),
         F.count_distinct("order_number").alias("total_orders"),
@@ -130,6 +142,12 @@ def product_report(sales: DataFrame, products: DataFrame, high_above=50000, mid_
         F.count_distinct("customer_key").alias("total_customers"),
         unit_price_mean().alias("avg_selling_price"),
     )
+
+
+def finish_product_report(
+    per_product: DataFrame, products: DataFrame, high_above=50000, mid_below=500000
+) -> DataFrame:
+    """Turn per-product totals into report rows: attributes, segment and average revenues."""
     attrs = dimension_columns(
         products, "product_key", ["product_name", "category", "subcategory", "cost"], "_attr_key"
     )
@@ -144,8 +162,8 @@ def product_report(sales: DataFrame, products: DataFrame, high_above=50000, mid_
         "last_sale_date",
         product_segment("total_sales", high_above, mid_below).alias("product_segment"),
         "total_orders",
-        "total_sales",
-        "total_quantity",
+        money("total_sales").alias("total_sales"),
+        F.col("total_quantity").cast("long").alias("total_quantity"),
         "total_customers",
         "avg_selling_price",
         guarded_ratio("total_sales", "total_orders").alias("avg_order_revenue"),
@@ -153,6 +171,11 @@ def product_report(sales: DataFrame, products: DataFrame, high_above=50000, mid_
     )
 
 
+def product_report(sales: DataFrame, products: DataFrame, high_above=50000, mid_below=500000) -> DataFrame:
+    """One row per product sold, dated or not, plus one null-key row for unknown products."""
+    return finish_product_report(product_aggregates(sales, products), products, high_above, mid_below)
+
+
 def product_avg_selling_price(sales: DataFrame) -> DataFrame:
     """Per fact product key: the unweighted mean unit price of its lines, and how many lines have one."""
     priced = F.col("sales_amount").isNotNull() & F.col("quantity").isNotNull() & (F.col("quantity") != 0)
