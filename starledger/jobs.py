@@ -9,6 +9,8 @@ written result read back.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +30,8 @@ from starledger.plans import (
     trends,
 )
 from starledger.session import job_folder
+from starledger.streaming import crossing, dedup, runner, totals
+from starledger.streaming import reports as stream_reports
 from starledger.sources.schemas import FACT_SALES_SCHEMA
 from starledger.sources.tables import (
     load_star,
@@ -321,3 +325,49 @@ def incremental_product_totals_merge(spark: SparkSession, folder: str) -> DataFr
     sales = load_star(spark, folder).sales
     incremental.merge_load_days(spark, sales, target, incremental.product_totals_spec(), days_per_merge=366)
     return incremental.read_product_totals(spark, target)
+
+
+# Streams over the order lines, read as a file stream and run to completion.
+
+
+def _lines_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Order-line files in ``folder`` named ``fact_sales*.parquet``, read as a stream."""
+    return runner.read_fact_stream(spark, os.path.join(folder, "fact_sales*.parquet"))
+
+
+def stream_sales_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return totals.stream_sales_by_month(spark, _lines_stream(spark, folder), job_folder(spark, "stream_sales_by_month"))
+
+
+def stream_customer_totals(spark: SparkSession, folder: str) -> DataFrame:
+    return totals.stream_customer_totals(
+        spark, _lines_stream(spark, folder), job_folder(spark, "stream_customer_totals")
+    )
+
+
+def stream_late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    return totals.stream_late_arrivals(spark, _lines_stream(spark, folder), job_folder(spark, "stream_late_arrivals"))
+
+
+def stream_dedup_fact_sales(spark: SparkSession, folder: str) -> DataFrame:
+    return dedup.stream_dedup_fact_sales(spark, _lines_stream(spark, folder), job_folder(spark, "stream_dedup"))
+
+
+def stream_customer_threshold_crossing(spark: SparkSession, folder: str) -> DataFrame:
+    return crossing.stream_customer_threshold_crossing(
+        spark, _lines_stream(spark, folder), job_folder(spark, "stream_threshold_crossing")
+    )
+
+
+def stream_customer_report(spark: SparkSession, folder: str) -> DataFrame:
+    star = load_star(spark, folder)
+    return stream_reports.stream_customer_report(
+        spark, _lines_stream(spark, folder), star.customers, job_folder(spark, "stream_customer_report")
+    )
+
+
+def stream_product_report(spark: SparkSession, folder: str) -> DataFrame:
+    star = load_star(spark, folder)
+    return stream_reports.stream_product_report(
+        spark, _lines_stream(spark, folder), star.products, job_folder(spark, "stream_product_report")
+    )
