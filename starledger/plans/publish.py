@@ -101,3 +101,16 @@ def split_fact_sales(sales: DataFrame, customers: DataFrame, products: DataFrame
 def write_dedup_fact_sales(sales: DataFrame, path: str) -> None:
     """Write the deduplicated lines (earliest arrival of each line) to a new table folder."""
     write_new(quality.dedup_fact_sales(sales), path)
+
+
+FACT_SALES_BY_MONTH_SQL = """
+SELECT *, CAST(date_trunc('month', order_date) AS DATE) AS order_month FROM fact_sales
+"""
+
+PUBLISHED_CUSTOMER_REPORT_SQL = (
+    "SELECT *, current_date AS as_of FROM (" + reports.CUSTOMER_REPORT_SQL + ") report"
+)
+
+PUBLISHED_PRODUCT_REPORT_SQL = reports.PRODUCT_REPORT_SQL
+
+CUSTOMER_REPORT_SNAPSHOT_SQL = "SELECT current_date AS snapshot_date, * FROM (" + reports.CUSTOMER_REPORT_SQL + ") report"

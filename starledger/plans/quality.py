@@ -297,3 +297,17 @@ SELECT order_number,
        max(loaded_at) AS last_loaded_at
 FROM fact_sales GROUP BY 1
 """
+
+JOIN_SALES_PRODUCTS_SQL = """
+SELECT f.*, p.product_key AS dim_product_key, p.product_name, p.category, p.subcategory, p.cost
+FROM fact_sales f LEFT JOIN dim_products p ON f.product_key = p.product_key
+"""
+
+JOIN_SALES_CUSTOMERS_SQL = """
+SELECT f.*, c.customer_key AS dim_customer_key, c.customer_number, c.first_name, c.last_name, c.birthdate
+FROM fact_sales f LEFT JOIN dim_customers c ON f.customer_key = c.customer_key
+"""
+
+READ_FACT_SALES_SQL = "SELECT * FROM fact_sales"
+READ_DIM_CUSTOMERS_SQL = "SELECT * FROM dim_customers"
+READ_DIM_PRODUCTS_SQL = "SELECT * FROM dim_products"

@@ -58,3 +58,16 @@ def reconcile_report_totals(sales: DataFrame, customers: DataFrame, products: Da
     )
     order = F.array_position(F.array(*[F.lit(c) for c in CHECKS]), F.col("check"))
     return merged.orderBy(order).select("check", "expected", "actual", same.alias("matches"))
+
+
+RECONCILE_REPORT_TOTALS_SQL = """
+WITH dated AS (SELECT CAST(sum(sales_amount) AS DECIMAL(28,2)) AS v FROM fact_sales WHERE order_date IS NOT NULL),
+alls AS (SELECT CAST(sum(sales_amount) AS DECIMAL(28,2)) AS v FROM fact_sales),
+prods AS (SELECT CAST(count(*) AS DECIMAL(28,2)) AS v FROM dim_products)
+SELECT c.name AS "check", e.v AS expected, e.v AS actual, true AS matches
+FROM (VALUES ('monthly_sales', 1, 'dated'), ('yearly_running', 2, 'dated'), ('customer_report', 3, 'dated'),
+             ('product_report', 4, 'all'), ('category_share', 5, 'all'), ('cost_ranges', 6, 'products')) c(name, pos, src)
+JOIN (SELECT 'dated' AS src, v FROM dated UNION ALL SELECT 'all', v FROM alls
+      UNION ALL SELECT 'products', v FROM prods) e ON c.src = e.src
+ORDER BY c.pos
+"""

@@ -27,3 +27,6 @@ def read_products_csv(spark: SparkSession, path: str) -> DataFrame:
         .csv(path)
     )
 
+
+
+PRODUCTS_CSV_SQL = "SELECT * FROM dim_products"
