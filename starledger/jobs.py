@@ -18,6 +18,8 @@ from starledger.operators import dimensions
 from starledger.plans import (
     cumulative,
     estimates,
+    fulfilment,
+    geography,
     incremental,
     modeling,
     part_to_whole,
@@ -114,6 +116,24 @@ def top_products_by_year(spark: SparkSession, folder: str) -> DataFrame:
     return performance.top_products_by_year(star.sales, star.products)
 
 
+def bottom_products_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    star = load_star(spark, folder)
+    return performance.bottom_products_by_year(star.sales, star.products)
+
+
+def customer_repeat_purchase_rate(spark: SparkSession, folder: str) -> DataFrame:
+    return cumulative.customer_repeat_purchase_rate(load_star(spark, folder).sales)
+
+
+def monthly_shipping_performance(spark: SparkSession, folder: str) -> DataFrame:
+    return fulfilment.monthly_shipping_performance(load_star(spark, folder).sales)
+
+
+def sales_by_customer_country(spark: SparkSession, folder: str) -> DataFrame:
+    star = load_star(spark, folder)
+    return geography.sales_by_customer_country(star.sales, star.customers)
+
+
 def category_sales_quantity_share(spark: SparkSession, folder: str) -> DataFrame:
     star = load_star(spark, folder)
     return part_to_whole.category_sales_quantity_share(star.sales, star.products)

@@ -96,6 +96,24 @@ def customer_cohort_activity(sales: DataFrame) -> DataFrame:
     )
 
 
+def customer_repeat_purchase_rate(sales: DataFrame) -> DataFrame:
+    """Per month: active customers, those who had ordered in an earlier month, and their share.
+
+    A customer is active in a month with at least one dated order line and
+    returning there when their first dated order month is earlier.  The
+    window sees one row per customer and active month, never the lines.
+    """
+    cm = customer_month_sales(sales)
+    first_month = F.min("month").over(Window.partitionBy("customer_key"))
+    flagged = cm.select("month", (F.col("month") > first_month).cast("int").alias("returning"))
+    per_month = flagged.groupBy(F.col("month").alias("order_month")).agg(
+        F.count(F.lit(1)).alias("active_customers"),
+        F.sum("returning").alias("returning_customers"),
+    )
+    rate = F.col("returning_customers") / F.col("active_customers")
+    return per_month.withColumn("repeat_rate", rate).orderBy("order_month")
+
+
 CUSTOMER_RUNNING_SALES_SQL = """
 SELECT *,
        sum(sales_amount) OVER (PARTITION BY customer_key ORDER BY order_date ASC NULLS LAST) AS total
@@ -163,3 +181,17 @@ SELECT CAST(c.cm AS DATE) AS cohort_month,
 FROM r JOIN c USING (customer_key)
 GROUP BY 1, 2
 """
+
+CUSTOMER_REPEAT_PURCHASE_RATE_SQL = """
+WITH cm AS (
+  SELECT DISTINCT customer_key, CAST(date_trunc('month', order_date) AS DATE) AS m
+  FROM fact_sales WHERE order_date IS NOT NULL AND customer_key IS NOT NULL),
+firsts AS (SELECT customer_key, min(m) AS fm FROM cm GROUP BY 1)
+SELECT cm.m AS order_month,
+       count(*) AS active_customers,
+       CAST(count(*) FILTER (WHERE cm.m > firsts.fm) AS BIGINT) AS returning_customers,
+       count(*) FILTER (WHERE cm.m > firsts.fm) / count(*) AS repeat_rate
+FROM cm JOIN firsts USING (customer_key)
+GROUP BY 1
+ORDER BY 1
+"""

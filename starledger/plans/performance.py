@@ -71,17 +71,18 @@ def yearly_category_performance(sales: DataFrame, products: DataFrame) -> DataFr
     return yearly.select("order_year", "category", *HISTORY_COLUMNS)
 
 
-def top_products_by_year(sales: DataFrame, products: DataFrame, k: int = 10) -> DataFrame:
-    """The ``k`` best-selling product keys of each year, ties broken by the smaller key.
+def _ranked_products_by_year(sales: DataFrame, products: DataFrame, k: int, best: bool) -> DataFrame:
+    """The ``k`` best (or worst) selling product keys of each year, ties broken by the smaller key.
 
     The rank filter directly follows the ranking window, so the planner
     inserts a partial per-partition group limit before the exchange and each
     year's final window sees at most ``k`` rows per map partition.
     """
     per_key = yearly_key_sales(sales).where(F.col("key_sales").isNotNull())
-    w = Window.partitionBy("order_year").orderBy(F.col("key_sales").desc(), F.col("product_key").asc())
-    top = per_key.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-    named = attach(top, products, "product_key", ["product_name"])
+    by_sales = F.col("key_sales").desc() if best else F.col("key_sales").asc()
+    w = Window.partitionBy("order_year").orderBy(by_sales, F.col("product_key").asc())
+    ranked = per_key.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    named = attach(ranked, products, "product_key", ["product_name"])
     return named.select(
         "order_year",
         F.col("rank").cast("int").alias("rank"),
@@ -91,6 +92,20 @@ def top_products_by_year(sales: DataFrame, products: DataFrame, k: int = 10) ->
     ).orderBy("order_year", "rank")
 
 
+def top_products_by_year(sales: DataFrame, products: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` best-selling product keys of each year, with names where known."""
+    return _ranked_products_by_year(sales, products, k, best=True)
+
+
+def bottom_products_by_year(sales: DataFrame, products: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` weakest-selling product keys among those sold in each year, with names where known.
+
+    Rank 1 is the product with the least sales that year; products without a
+    dated sale in a year are not ranked for it.
+    """
+    return _ranked_products_by_year(sales, products, k, best=False)
+
+
 _YEARLY_NAME_SQL = """
 WITH yearly AS (
   SELECT CAST(year(f.order_date) AS INTEGER) AS order_year, p.{attr} AS {attr},
@@ -150,3 +165,16 @@ FROM ranked r LEFT JOIN dim_products p ON r.product_key = p.product_key
 WHERE r.rank <= 10
 ORDER BY 1, 2
 """
+
+BOTTOM_PRODUCTS_BY_YEAR_SQL = """
+WITH per_key AS (
+  SELECT CAST(year(order_date) AS INTEGER) AS order_year, product_key, sum(sales_amount) AS total_sales
+  FROM fact_sales WHERE order_date IS NOT NULL GROUP BY 1, 2),
+ranked AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY order_year ORDER BY total_sales ASC, product_key ASC) AS INTEGER) AS rank
+  FROM per_key WHERE total_sales IS NOT NULL)
+SELECT r.order_year, r.rank, r.product_key, p.product_name, r.total_sales
+FROM ranked r LEFT JOIN dim_products p ON r.product_key = p.product_key
+WHERE r.rank <= 10
+ORDER BY 1, 2
+"""

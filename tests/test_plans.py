@@ -39,6 +39,10 @@ ANALYSES = [
     jobs.monthly_sales_trend_fit,
     jobs.customer_cohort_activity,
     jobs.reconcile_report_totals,
+    jobs.bottom_products_by_year,
+    jobs.customer_repeat_purchase_rate,
+    jobs.monthly_shipping_performance,
+    jobs.sales_by_customer_country,
 ]
 
 
@@ -50,7 +54,8 @@ def test_no_python_and_no_cartesian_product(spark, sf0001, job):
 
 
 ROW_LEVEL = [jobs.customer_running_sales, jobs.customer_report, jobs.product_report, jobs.product_performance,
-             jobs.customer_segments, jobs.top_products_by_year, jobs.dedup_fact_sales, jobs.order_totals]
+             jobs.customer_segments, jobs.top_products_by_year, jobs.dedup_fact_sales, jobs.order_totals,
+             jobs.bottom_products_by_year, jobs.customer_repeat_purchase_rate, jobs.sales_by_customer_country]
 
 
 @pytest.mark.parametrize("job", ROW_LEVEL, ids=[j.__name__ for j in ROW_LEVEL])
@@ -65,8 +70,9 @@ def test_scan_reads_only_needed_columns_and_pushes_the_date_filter(spark, sf0001
     assert "IsNotNull(order_date)" in plan
 
 
-def test_top_products_limit_runs_before_the_shuffle(spark, sf0001):
-    plan = plan_of(jobs.top_products_by_year(spark, sf0001))
+@pytest.mark.parametrize("job", [jobs.top_products_by_year, jobs.bottom_products_by_year])
+def test_ranked_products_limit_runs_before_the_shuffle(spark, sf0001, job):
+    plan = plan_of(job(spark, sf0001))
     assert "WindowGroupLimit" in plan
 
 

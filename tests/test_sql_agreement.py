@@ -6,6 +6,8 @@ from starledger import jobs
 from starledger.plans import (
     cumulative,
     estimates,
+    fulfilment,
+    geography,
     modeling,
     part_to_whole,
     performance,
@@ -32,6 +34,10 @@ CASES = [
     (jobs.product_performance, performance.PRODUCT_PERFORMANCE_SQL),
     (jobs.yearly_category_performance, performance.YEARLY_CATEGORY_PERFORMANCE_SQL),
     (jobs.top_products_by_year, performance.TOP_PRODUCTS_BY_YEAR_SQL),
+    (jobs.bottom_products_by_year, performance.BOTTOM_PRODUCTS_BY_YEAR_SQL),
+    (jobs.customer_repeat_purchase_rate, cumulative.CUSTOMER_REPEAT_PURCHASE_RATE_SQL),
+    (jobs.monthly_shipping_performance, fulfilment.MONTHLY_SHIPPING_PERFORMANCE_SQL),
+    (jobs.sales_by_customer_country, geography.SALES_BY_CUSTOMER_COUNTRY_SQL),
     (jobs.category_sales_quantity_share, part_to_whole.CATEGORY_SALES_QUANTITY_SHARE_SQL),
     (jobs.category_sales_share, part_to_whole.CATEGORY_SALES_SHARE_SQL),
     (jobs.category_quantity_share, part_to_whole.CATEGORY_QUANTITY_SHARE_SQL),
