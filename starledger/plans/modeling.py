@@ -9,13 +9,14 @@ standardised recency, frequency and spend.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starledger.functions.calendar import as_of_date, completed_months, month_index, month_start
 from starledger.operators.dimensions import attach, regroup_by_dimension
 from starledger.plans.trends import dated
+from starledger.session import shared_root
 
 EXACT = T.DecimalType(38, 2)
 
@@ -86,21 +87,26 @@ def customer_rfm_clusters(
     """Behaviour clusters of customers by recency, order frequency and spend (k-means).
 
     Features are log-scaled (spend and frequency are heavy-tailed) and
-    standardised so that no single measure dominates the distance.  Returns
-    the RFM measures, the cluster id and the cluster's size-independent rank
-    by mean spend (0 = highest spending cluster).
+    standardised so that no single measure dominates the distance.  The
+    per-customer features are checkpointed to the shared checkpoint folder
+    first: scaling, every k-means pass and the final assignment then read that
+    one row per customer instead of rescanning and rejoining the order lines,
+    and a lost executor recomputes from the checkpoint, not from the scan.
+    Returns the RFM measures, the cluster id and ``spend_rank``, the cluster's
+    rank by mean spend (1 = highest spending cluster).
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import StandardScaler, VectorAssembler
 
     rfm = customer_rfm(sales, customers, as_of)
+    shared_root(rfm.sparkSession)
     feats = rfm.select(
         "*",
         F.log1p(F.greatest(F.col("recency"), F.lit(0)).cast("double")).alias("_r"),
         F.log1p(F.col("frequency").cast("double")).alias("_f"),
         F.log1p(F.greatest(F.col("monetary"), F.lit(0)).cast("double")).alias("_m"),
-    )
+    ).checkpoint(eager=True)
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=["_r", "_f", "_m"], outputCol="_raw"),
@@ -110,7 +116,14 @@ def customer_rfm_clusters(
     )
     model = pipeline.fit(feats)
     assigned = model.transform(feats).select("customer_key", "recency", "frequency", "monetary", "cluster")
-    return assigned
+    # At most k rows: one per cluster, so the window and the broadcast are bounded by k.
+    per_cluster = assigned.groupBy("cluster").agg(F.avg("monetary").alias("_mean_spend"))
+    ranks = per_cluster.select(
+        "cluster", F.row_number().over(Window.orderBy(F.col("_mean_spend").desc(), "cluster")).alias("spend_rank")
+    )
+    return assigned.join(F.broadcast(ranks), "cluster").select(
+        "customer_key", "recency", "frequency", "monetary", "cluster", "spend_rank"
+    )
 
 
 MONTHLY_SALES_TREND_FIT_SQL = """

@@ -68,5 +68,8 @@ def test_rfm_clusters_cover_every_customer_once(star):
     assert {r["cluster"] for r in got} <= set(range(4))
     again = {r["customer_key"]: r["cluster"] for r in modeling.customer_rfm_clusters(star.sales, star.customers, k=4).collect()}
     assert again == {r["customer_key"]: r["cluster"] for r in got}
-    means = clusters.groupBy("cluster").agg(F.avg("monetary").alias("m")).collect()
+    means = clusters.groupBy("cluster", "spend_rank").agg(F.avg("monetary").alias("m")).collect()
     assert len({round(float(r["m"]), 2) for r in means}) == len(means)
+    by_rank = [float(r["m"]) for r in sorted(means, key=lambda r: r["spend_rank"])]
+    assert [r["spend_rank"] for r in sorted(means, key=lambda r: r["spend_rank"])] == list(range(1, len(means) + 1))
+    assert by_rank == sorted(by_rank, reverse=True)
