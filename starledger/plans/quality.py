@@ -70,25 +70,27 @@ def is_late(days: int = LATE_AFTER_DAYS) -> Column:
 
 
 def validate_fact_sales(sales: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    """One row per check with the number of failing lines and the total number of lines."""
-    lines = with_membership(sales, customers, products)
-    flags = row_check_flags(lines)
-    flags["late_arrival"] = is_late()
-    counts = lines.agg(
-        F.count(F.lit(1)).alias("total_rows"),
-        *[F.count(F.when(flag, True)).alias(name) for name, flag in flags.items()],
+    """One row per check with the number of failing lines and the total number of lines.
+
+    The lines are read once and grouped on the columns that identify a line,
+    which the repeated-delivery check needs anyway; each group keeps its number
+    of copies and of late copies.  Every row-level check depends only on those
+    columns, so it is evaluated once per group and weighted by the copies.
+    """
+    copies = sales.groupBy(*LINE_IDENTITY).agg(
+        F.count(F.lit(1)).alias("_copies"),
+        F.count(F.when(is_late(), True)).alias("_late_copies"),
     )
-    per_row = counts.unpivot("total_rows", list(flags), "check", "failing_rows")
-    repeats = (
-        sales.groupBy(*LINE_IDENTITY)
-        .agg(F.count(F.lit(1)).alias("n"))
-        .agg(
-            F.lit("repeated_delivery").alias("check"),
-            F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("long").alias("failing_rows"),
-            F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("total_rows"),
-        )
+    groups = with_membership(copies, customers, products)
+    flags = row_check_flags(groups)
+    counts = groups.agg(
+        F.coalesce(F.sum("_copies"), F.lit(0)).cast("long").alias("total_rows"),
+        *[F.coalesce(F.sum(F.when(flag, F.col("_copies"))), F.lit(0)).cast("long").alias(name)
+          for name, flag in flags.items()],
+        F.coalesce(F.sum(F.col("_copies") - 1), F.lit(0)).cast("long").alias("repeated_delivery"),
+        F.coalesce(F.sum("_late_copies"), F.lit(0)).cast("long").alias("late_arrival"),
     )
-    out = per_row.select("check", "failing_rows", "total_rows").unionByName(repeats)
+    out = counts.unpivot("total_rows", ALL_CHECKS, "check", "failing_rows")
     order = F.array_position(F.array(*[F.lit(c) for c in ALL_CHECKS]), F.col("check"))
     return out.orderBy(order).select("check", "failing_rows", "total_rows")
 
