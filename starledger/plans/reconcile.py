@@ -18,13 +18,17 @@ CHECKS = ["monthly_sales", "yearly_running", "customer_report", "product_report"
 
 def reconcile_report_totals(sales: DataFrame, customers: DataFrame, products: DataFrame, as_of=None) -> DataFrame:
     """One row per check: expected from raw lines, actual from the result, and whether they match."""
-    dated_total = F.sum("sales_amount")
+    # Both raw totals come from one aggregate, whose exchange every check reuses: one scan of the lines.
+    raw = sales.agg(
+        money(F.sum(F.when(F.col("order_date").isNotNull(), F.col("sales_amount")))).alias("dated"),
+        money(F.sum("sales_amount")).alias("all_lines"),
+    )
     expected = {
-        "monthly_sales": trends.dated(sales).agg(money(dated_total).alias("expected")),
-        "yearly_running": trends.dated(sales).agg(money(dated_total).alias("expected")),
-        "customer_report": trends.dated(sales).agg(money(dated_total).alias("expected")),
-        "product_report": sales.agg(money(F.sum("sales_amount")).alias("expected")),
-        "category_share": sales.agg(money(F.sum("sales_amount")).alias("expected")),
+        "monthly_sales": raw.select(F.col("dated").alias("expected")),
+        "yearly_running": raw.select(F.col("dated").alias("expected")),
+        "customer_report": raw.select(F.col("dated").alias("expected")),
+        "product_report": raw.select(F.col("all_lines").alias("expected")),
+        "category_share": raw.select(F.col("all_lines").alias("expected")),
         "cost_ranges": products.agg(F.count(F.lit(1)).cast("decimal(28,2)").alias("expected")),
     }
     yearly = cumulative.yearly_cumulative_sales(sales)
