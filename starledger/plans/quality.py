@@ -138,32 +138,35 @@ def clean_fact_sales(sales: DataFrame, customers: DataFrame, products: DataFrame
 def orphan_sales_keys(sales: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Customer and product keys used by lines but missing from their dimension, with lines and sales.
 
-    Lines are aggregated per key before the anti-join, so the join sees one
-    row per distinct key.
+    The lines are read once: each line yields its customer key and its product
+    key, tagged by kind, and is aggregated per kind and key on the map side
+    before the shuffle.  One anti-join against both dimensions' keys, tagged
+    the same way, then keeps the missing ones; it sees one row per distinct key.
     """
-
-    def orphans(key: str, dim: DataFrame, kind: str) -> DataFrame:
-        per_key = (
-            sales.where(F.col(key).isNotNull())
-            .groupBy(key)
-            .agg(
-                F.count(F.lit(1)).alias("lines"),
-                F.sum("sales_amount").alias("total_sales"),
-                F.min("order_date").alias("first_order_date"),
-                F.max("order_date").alias("last_order_date"),
-            )
+    keys = F.explode(
+        F.array(
+            F.struct(F.lit("customer").alias("key_kind"), F.col("customer_key").alias("key")),
+            F.struct(F.lit("product").alias("key_kind"), F.col("product_key").alias("key")),
         )
-        missing = per_key.join(dim.select(key), key, "left_anti")
-        return missing.select(
-            F.lit(kind).alias("key_kind"),
-            F.col(key).alias("key"),
-            "lines",
-            "total_sales",
-            "first_order_date",
-            "last_order_date",
+    )
+    tagged = sales.select(keys.alias("k"), "sales_amount", "order_date").select(
+        "k.key_kind", "k.key", "sales_amount", "order_date"
+    )
+    per_key = (
+        tagged.where(F.col("key").isNotNull())
+        .groupBy("key_kind", "key")
+        .agg(
+            F.count(F.lit(1)).alias("lines"),
+            F.sum("sales_amount").alias("total_sales"),
+            F.min("order_date").alias("first_order_date"),
+            F.max("order_date").alias("last_order_date"),
         )
-
-    return orphans("customer_key", customers, "customer").unionByName(orphans("product_key", products, "product"))
+    )
+    known = customers.select(F.lit("customer").alias("key_kind"), F.col("customer_key").alias("key")).unionByName(
+        products.select(F.lit("product").alias("key_kind"), F.col("product_key").alias("key"))
+    )
+    missing = per_key.join(known, ["key_kind", "key"], "left_anti")
+    return missing.select("key_kind", "key", "lines", "total_sales", "first_order_date", "last_order_date")
 
 
 def product_name_conflicts(products: DataFrame) -> DataFrame:
