@@ -51,3 +51,19 @@ def round_half_away_ratio(numerator, denominator, scale: int, places: int) -> Co
     sign = F.signum(n) * F.signum(d)
     # An integer divided by a power of ten is correctly rounded in double.
     return F.when(d != 0, rounded.cast("double") * sign / F.lit(float(unit)))
+
+
+def unit_price(amount: str = "sales_amount", quantity: str = "quantity") -> Column:
+    """A line's price per unit to 20 decimals; null for a null or zero quantity."""
+    return F.col(amount).cast("decimal(38,20)") / F.nullif(F.col(quantity).cast("decimal(10,0)"), F.lit(0).cast("decimal(10,0)"))
+
+
+def mean_price(total, lines) -> Column:
+    """The mean of a sum of unit prices, rounded to one place with halves away from zero, as a double.
+
+    Prices such as a third are cut at 20 decimals, which can put a mean that is
+    exactly a half just below it.  The rounding therefore allows for 18 decimals.
+    """
+    mean = _col(total) / F.nullif(_col(lines), F.lit(0))
+    allowance = F.signum(mean).cast("decimal(1,0)") * F.lit("0.000000000000000001").cast("decimal(18,18)")
+    return F.round(mean.cast("decimal(38,20)") + allowance, 1).cast("double")

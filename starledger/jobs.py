@@ -34,7 +34,6 @@ from starledger.plans import (
 from starledger.session import job_folder
 from starledger.streaming import crossing, dedup, runner, totals
 from starledger.streaming import reports as stream_reports
-from starledger.sources.schemas import FACT_SALES_SCHEMA
 from starledger.sources.tables import (
     load_star,
     read_dim_customers,
@@ -43,7 +42,6 @@ from starledger.sources.tables import (
     table_path,
 )
 
-FACT_DDL = [f"{f.name} {f.dataType.simpleString()}" for f in FACT_SALES_SCHEMA.fields]
 
 
 def sales_by_year_month(spark: SparkSession, folder: str) -> DataFrame:
@@ -215,19 +213,21 @@ def product_report_by_category(spark: SparkSession, folder: str) -> DataFrame:
 # Quality, keys and orders.
 
 
-def validate_fact_sales(spark: SparkSession, folder: str) -> DataFrame:
+def validate_fact_sales(
+    spark: SparkSession, folder: str, most_lines: dict | None = None, most_share: dict | None = None, action: str = "fail"
+) -> DataFrame:
+    """The validation report; with limits, the job fails (or warns) where a check breaches one."""
     star = load_star(spark, folder)
-    return quality.validate_fact_sales(star.sales, star.customers, star.products)
+    report = quality.validate_fact_sales(star.sales, star.customers, star.products)
+    if most_lines or most_share:
+        quality.enforce_limits(report, most_lines, most_share, action)
+    return report
 
 
 def quarantine_fact_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Write clean and quarantined lines to a new folder; return the quarantined lines."""
     star = load_star(spark, folder)
-    _, quarantined = publish.split_fact_sales(
-        star.sales, star.customers, star.products, job_folder(spark, "fact_sales_split")
-    )
-    schema = ", ".join([*FACT_DDL, "reasons array<string>"])
-    return spark.read.schema(schema).parquet(quarantined)
+    return publish.split_fact_sales(star.sales, star.customers, star.products, job_folder(spark, "fact_sales_split"))[1]
 
 
 def orphan_sales_keys(spark: SparkSession, folder: str) -> DataFrame:
@@ -261,7 +261,7 @@ def join_sales_customers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_fact_sales_job(spark: SparkSession, folder: str) -> DataFrame:
-    return read_fact_sales(spark, table_path(folder, "fact_sales"))
+    return read_fact_sales(spark, table_path(folder, "fact_sales"), check_columns=True)
 
 
 def read_dim_customers_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -301,9 +301,9 @@ def customer_rfm_clusters(spark: SparkSession, folder: str) -> DataFrame:
 # Materialised results.
 
 
-def write_fact_sales_by_month(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the lines partitioned by order month to a new folder and return them read back."""
-    path = job_folder(spark, "fact_sales_by_month")
+def write_fact_sales_by_month(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Write the lines partitioned by order month to the target (a new folder if none) and return them read back."""
+    path = target or job_folder(spark, "fact_sales_by_month")
     publish.write_fact_sales_by_month(load_star(spark, folder).sales, path)
     return publish.read_fact_sales_by_month(spark, path)
 
@@ -320,74 +320,90 @@ def publish_product_report(spark: SparkSession, folder: str) -> DataFrame:
     return publish.publish_product_report(spark, star.sales, star.products, root)
 
 
-def customer_report_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    """Snapshot today's customer report into a history table and return that snapshot."""
+def customer_report_snapshot(spark: SparkSession, folder: str, target: str | None = None, as_of=None) -> DataFrame:
+    """Add the customer report of a day (today by default) to the history in target, and return that snapshot.
+
+    Without a target, a new history begins.
+    """
     star = load_star(spark, folder)
-    history = job_folder(spark, "customer_report_history")
-    today = spark.range(1).select(F.current_date().alias("d")).first()["d"]
-    return publish.append_customer_report_snapshot(spark, star.sales, star.customers, history, today)
+    history = target or job_folder(spark, "customer_report_history")
+    day = as_of or spark.range(1).select(F.current_date().alias("d")).first()["d"]
+    return publish.append_customer_report_snapshot(spark, star.sales, star.customers, history, day)
 
 
 # Incremental merges.
 
 
-def incremental_customer_totals_merge(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge every load day into a new customer totals table (catching up a year per merge)."""
-    target = job_folder(spark, "customer_totals")
+def incremental_customer_totals_merge(
+    spark: SparkSession, folder: str, target: str | None = None, days: list | None = None, days_per_merge: int = 366
+) -> DataFrame:
+    """Merge the load days (all by default) that the customer totals in target lack, and return the totals.
+
+    Without a target, a new table begins.  A long backlog is caught up with
+    several days in one merge; the result is the same.
+    """
+    target = target or job_folder(spark, "customer_totals")
     sales = load_star(spark, folder).sales
-    incremental.merge_load_days(spark, sales, target, incremental.customer_totals_spec(), days_per_merge=366)
+    incremental.merge_load_days(spark, sales, target, incremental.customer_totals_spec(), days, days_per_merge)
     return incremental.read_customer_totals(spark, target)
 
 
-def incremental_product_totals_merge(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge every load day into a new product totals table (catching up a year per merge)."""
-    target = job_folder(spark, "product_totals")
+def incremental_product_totals_merge(
+    spark: SparkSession, folder: str, target: str | None = None, days: list | None = None, days_per_merge: int = 366
+) -> DataFrame:
+    """Merge the load days (all by default) that the product totals in target lack, and return the totals.
+
+    Without a target, a new table begins.  A long backlog is caught up with
+    several days in one merge; the result is the same.
+    """
+    target = target or job_folder(spark, "product_totals")
     sales = load_star(spark, folder).sales
-    incremental.merge_load_days(spark, sales, target, incremental.product_totals_spec(), days_per_merge=366)
+    incremental.merge_load_days(spark, sales, target, incremental.product_totals_spec(), days, days_per_merge)
     return incremental.read_product_totals(spark, target)
 
 
 # Streams over the order lines, read as a file stream and run to completion.
+# A job that is given the target of an earlier run resumes where that one stopped.
 
 
 def _lines_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Order-line files in ``folder`` named ``fact_sales*.parquet``, read as a stream."""
-    return runner.read_fact_stream(spark, os.path.join(folder, "fact_sales*.parquet"))
+    """The order lines of ``folder``, and no files beside them, read as a stream."""
+    return runner.read_fact_stream(spark, os.path.join(folder, "fact_sales.parque[t]"))
 
 
-def stream_sales_by_month(spark: SparkSession, folder: str) -> DataFrame:
-    return totals.stream_sales_by_month(spark, _lines_stream(spark, folder), job_folder(spark, "stream_sales_by_month"))
+def stream_sales_by_month(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    return totals.stream_sales_by_month(spark, _lines_stream(spark, folder), target or job_folder(spark, "stream_sales_by_month"))
 
 
-def stream_customer_totals(spark: SparkSession, folder: str) -> DataFrame:
+def stream_customer_totals(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     return totals.stream_customer_totals(
-        spark, _lines_stream(spark, folder), job_folder(spark, "stream_customer_totals")
+        spark, _lines_stream(spark, folder), target or job_folder(spark, "stream_customer_totals")
     )
 
 
-def stream_late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
-    return totals.stream_late_arrivals(spark, _lines_stream(spark, folder), job_folder(spark, "stream_late_arrivals"))
+def stream_late_arrivals(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    return totals.stream_late_arrivals(spark, _lines_stream(spark, folder), target or job_folder(spark, "stream_late_arrivals"))
 
 
-def stream_dedup_fact_sales(spark: SparkSession, folder: str) -> DataFrame:
-    return dedup.stream_dedup_fact_sales(spark, _lines_stream(spark, folder), job_folder(spark, "stream_dedup"))
+def stream_dedup_fact_sales(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    return dedup.stream_dedup_fact_sales(spark, _lines_stream(spark, folder), target or job_folder(spark, "stream_dedup"))
 
 
-def stream_customer_threshold_crossing(spark: SparkSession, folder: str) -> DataFrame:
+def stream_customer_threshold_crossing(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     return crossing.stream_customer_threshold_crossing(
-        spark, _lines_stream(spark, folder), job_folder(spark, "stream_threshold_crossing")
+        spark, _lines_stream(spark, folder), target or job_folder(spark, "stream_threshold_crossing")
     )
 
 
-def stream_customer_report(spark: SparkSession, folder: str) -> DataFrame:
+def stream_customer_report(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     star = load_star(spark, folder)
     return stream_reports.stream_customer_report(
-        spark, _lines_stream(spark, folder), star.customers, job_folder(spark, "stream_customer_report")
+        spark, _lines_stream(spark, folder), star.customers, target or job_folder(spark, "stream_customer_report")
     )
 
 
-def stream_product_report(spark: SparkSession, folder: str) -> DataFrame:
+def stream_product_report(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     star = load_star(spark, folder)
     return stream_reports.stream_product_report(
-        spark, _lines_stream(spark, folder), star.products, job_folder(spark, "stream_product_report")
+        spark, _lines_stream(spark, folder), star.products, target or job_folder(spark, "stream_product_report")
     )

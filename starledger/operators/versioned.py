@@ -31,6 +31,10 @@ COMMIT_SCHEMA = "unit string, seq long, version string, lo timestamp, hi timesta
 MERGERS = {"sum": F.sum, "min": F.min, "max": F.max}
 
 
+class PartlyMergedError(ValueError):
+    """Some units of a merge are in the table already, others are not."""
+
+
 class VersionedTable:
     """Version folders plus an append-only commit log under one root folder."""
 
@@ -50,7 +54,9 @@ class VersionedTable:
             try:
                 log = self.spark.read.schema(COMMIT_SCHEMA).parquet(self.log_path)
                 self._log = log.orderBy("seq").collect()
-            except AnalysisException:
+            except AnalysisException as error:
+                if error.getCondition() != "PATH_NOT_FOUND":
+                    raise
                 self._log = []
         return self._log
 
@@ -125,12 +131,17 @@ def merge_unit(
     lo=None,
     hi=None,
 ) -> bool:
-    """Merge ``rows`` (the input of ``units``) into ``table``; False when already merged.
+    """Merge ``rows`` (the input of ``units``) into ``table``; False when all units were merged before.
+
+    If only some of them were, it fails: the rows can't be told apart here.
 
     ``derive`` may add more parts to the new version, computed from the new
     state (read back from its folder) before the commit.
     """
-    if set(units) & table.committed_units():
+    merged = set(units) & table.committed_units()
+    if merged and merged != set(units):
+        raise PartlyMergedError(f"already merged: {', '.join(sorted(merged))}; pass only the rows of the other units")
+    if merged:
         return False
     spark = table.spark
     version = table.new_version()

@@ -95,11 +95,11 @@ def merge_load_days(
     return merged
 
 
-def read_customer_totals(spark: SparkSession, target: str) -> DataFrame | None:
-    """The customer totals table as merged so far."""
+def read_customer_totals(spark: SparkSession, target: str) -> DataFrame:
+    """The customer totals table as merged so far; without rows before the first merge."""
     state = VersionedTable(spark, target).read("state")
     if state is None:
-        return None
+        return spark.createDataFrame([], "customer_key long, lines long, total_quantity long, total_sales decimal(28,2), first_order_date date, last_order_date date")
     return state.select(
         "customer_key",
         F.col("lines").cast("long").alias("lines"),
@@ -110,11 +110,11 @@ def read_customer_totals(spark: SparkSession, target: str) -> DataFrame | None:
     )
 
 
-def read_product_totals(spark: SparkSession, target: str) -> DataFrame | None:
-    """The product totals table as merged so far."""
+def read_product_totals(spark: SparkSession, target: str) -> DataFrame:
+    """The product totals table as merged so far; without rows before the first merge."""
     state = VersionedTable(spark, target).read("state")
     if state is None:
-        return None
+        return spark.createDataFrame([], "product_key long, lines long, total_quantity long, total_sales decimal(28,2), last_sale_date date")
     return state.select(
         "product_key",
         F.col("lines").cast("long").alias("lines"),

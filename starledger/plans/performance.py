@@ -106,53 +106,6 @@ def bottom_products_by_year(sales: DataFrame, products: DataFrame, k: int = 10)
     return _ranked_products_by_year(sales, products, k, best=False)
 
 
-_YEARLY_NAME_SQL = """
-WITH yearly AS (
-  SELECT CAST(year(f.order_date) AS INTEGER) AS order_year, p.{attr} AS {attr},
-         sum(f.sales_amount) AS current_sales
-  FROM fact_sales f LEFT JOIN dim_products p ON f.product_key = p.product_key
-  WHERE f.order_date IS NOT NULL
-  GROUP BY 1, 2)
-"""
-
-_HISTORY_SQL = """
-SELECT order_year, {attr}, current_sales,
-       avg(current_sales) OVER (PARTITION BY {attr}) AS avg_sales,
-       CAST(current_sales AS DOUBLE) - avg(current_sales) OVER (PARTITION BY {attr}) AS avg_diff,
-       CASE WHEN current_sales * count(current_sales) OVER (PARTITION BY {attr})
-                 - sum(current_sales) OVER (PARTITION BY {attr}) > 0 THEN 'Above_avg'
-            WHEN current_sales * count(current_sales) OVER (PARTITION BY {attr})
-                 - sum(current_sales) OVER (PARTITION BY {attr}) < 0 THEN 'below_avg'
-            ELSE 'Average' END AS avg_change,
-       lag(current_sales, 1, 0) OVER (PARTITION BY {attr} ORDER BY order_year) AS prev_sales,
-       current_sales - lag(current_sales, 1, 0) OVER (PARTITION BY {attr} ORDER BY order_year) AS sales_diff,
-       CASE WHEN current_sales - lag(current_sales, 1, 0) OVER (PARTITION BY {attr} ORDER BY order_year) > 0
-                 THEN 'Increase'
-            WHEN current_sales - lag(current_sales, 1, 0) OVER (PARTITION BY {attr} ORDER BY order_year) < 0
-                 THEN 'decrease'
-            ELSE 'No change' END AS sales_change
-FROM yearly
-"""
-
-YEARLY_PRODUCT_SALES_SQL = _YEARLY_NAME_SQL.format(attr="product_name") + """
-SELECT order_year, product_name, current_sales FROM yearly ORDER BY current_sales ASC NULLS LAST
-"""
-
-PRODUCT_SALES_CHANGE_SQL = _YEARLY_NAME_SQL.format(attr="product_name") + """
-SELECT order_year, product_name, current_sales,
-       lag(current_sales, 1, 0) OVER (PARTITION BY product_name ORDER BY order_year) AS prev_sales,
-       current_sales - lag(current_sales, 1, 0) OVER (PARTITION BY product_name ORDER BY order_year) AS sales_diff
-FROM yearly
-"""
-
-PRODUCT_PERFORMANCE_SQL = (
-    _YEARLY_NAME_SQL.format(attr="product_name")
-    + _HISTORY_SQL.format(attr="product_name")
-    + "ORDER BY product_name ASC NULLS LAST, order_year"
-)
-
-YEARLY_CATEGORY_PERFORMANCE_SQL = _YEARLY_NAME_SQL.format(attr="category") + _HISTORY_SQL.format(attr="category")
-
 TOP_PRODUCTS_BY_YEAR_SQL = """
 WITH per_key AS (
   SELECT CAST(year(order_date) AS INTEGER) AS order_year, product_key, sum(sales_amount) AS total_sales

@@ -5,7 +5,6 @@ reports, the report history, and the clean and quarantined lines.
 from __future__ import annotations
 
 import datetime as dt
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,9 +25,11 @@ def write_fact_sales_by_month(sales: DataFrame, path: str) -> None:
     """Store the lines partitioned by order month; undated lines get their own partition.
 
     Rerunning replaces the partitions written again and leaves the rest, so
-    the same input never doubles rows.
+    the same input never doubles rows.  Lines are first brought together by
+    month, and large months are split, so a month has few files of useful size.
     """
-    write_replacing_partitions(with_order_month(sales), path, ["order_month"])
+    by_month = with_order_month(sales).hint("rebalance", F.col("order_month"))
+    write_replacing_partitions(by_month, path, ["order_month"])
 
 
 def read_fact_sales_by_month(spark: SparkSession, path: str) -> DataFrame:
@@ -81,21 +82,28 @@ def append_customer_report_snapshot(
     rep = reports.customer_report(sales, customers, day)
     snap = rep.select(F.lit(day).alias("snapshot_date"), *reports.CUSTOMER_REPORT_COLUMNS)
     write_replacing_partitions(snap, history_path, ["snapshot_date"])
-    history = spark.read.parquet(history_path)
+    history = spark.read.schema(snap.schema).parquet(history_path)
     cols = ["snapshot_date", *reports.CUSTOMER_REPORT_COLUMNS]
     return history.where(F.col("snapshot_date") == F.lit(day)).select(*cols)
 
 
-def split_fact_sales(sales: DataFrame, customers: DataFrame, products: DataFrame, path: str) -> tuple[str, str]:
-    """Write clean and quarantined lines in one pass; return the two table folders.
+def split_fact_sales(
+    sales: DataFrame, customers: DataFrame, products: DataFrame, path: str
+) -> tuple[DataFrame, DataFrame]:
+    """Write clean and quarantined lines in one pass; return the two tables.
 
     The lines are written once, partitioned by status, so every line lands in
-    exactly one of the two tables and their counts add up to the input's.
+    exactly one of the two and their counts add up to the input's.  The clean
+    table has the columns of the order lines, the other one also the reasons.
+    Either may be empty.
     """
     flagged = quality.with_reasons(sales, customers, products)
     status = F.when(F.size("reasons") == 0, "clean").otherwise("quarantine")
-    write_new(flagged.withColumn("status", status), path, ["status"])
-    return os.path.join(path, "status=clean"), os.path.join(path, "status=quarantine")
+    split = flagged.withColumn("status", status)
+    write_new(split, path, ["status"])
+    written = sales.sparkSession.read.schema(split.schema).parquet(path)
+    quarantined = written.where("status = 'quarantine'").select(*FACT_COLUMNS, "reasons")
+    return written.where("status = 'clean'").select(*FACT_COLUMNS), quarantined
 
 
 def write_dedup_fact_sales(sales: DataFrame, path: str) -> None:
@@ -106,11 +114,3 @@ def write_dedup_fact_sales(sales: DataFrame, path: str) -> None:
 FACT_SALES_BY_MONTH_SQL = """
 SELECT *, CAST(date_trunc('month', order_date) AS DATE) AS order_month FROM fact_sales
 """
-
-PUBLISHED_CUSTOMER_REPORT_SQL = (
-    "SELECT *, current_date AS as_of FROM (" + reports.CUSTOMER_REPORT_SQL + ") report"
-)
-
-PUBLISHED_PRODUCT_REPORT_SQL = reports.PRODUCT_REPORT_SQL
-
-CUSTOMER_REPORT_SNAPSHOT_SQL = "SELECT current_date AS snapshot_date, * FROM (" + reports.CUSTOMER_REPORT_SQL + ") report"

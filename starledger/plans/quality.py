@@ -95,21 +95,20 @@ def validate_fact_sales(sales: DataFrame, customers: DataFrame, products: DataFr
     return out.orderBy(order).select("check", "failing_rows", "total_rows")
 
 
-def enforce_limits(report: DataFrame, limits: Mapping[str, float], action: str = "fail") -> list[str]:
+def enforce_limits(
+    report: DataFrame, most_lines: Mapping[str, int] | None = None, most_share: Mapping[str, float] | None = None, action: str = "fail"
+) -> list[str]:
     """Compare a validation report with per-check limits and fail or warn.
 
-    A limit below 1 is a largest allowed fraction of all lines, otherwise a
-    largest allowed number of lines.  The report has one row per check, so
-    only those rows reach the driver.  Returns the breached checks.
+    ``most_lines`` allows a check that number of failing lines, ``most_share``
+    that share of all lines (1.0 allows all).  The report has one row per check,
+    so only those rows reach the driver.  Returns the breached checks.
     """
     breaches = []
     for row in report.collect():
-        limit = limits.get(row["check"])
-        if limit is None:
-            continue
-        allowed = limit * row["total_rows"] if limit < 1 else limit
-        if row["failing_rows"] > allowed:
-            breaches.append(f"{row['check']}: {row['failing_rows']} of {row['total_rows']} lines (limit {limit})")
+        lines, share = (most_lines or {}).get(row["check"]), (most_share or {}).get(row["check"])
+        if (lines is not None and row["failing_rows"] > lines) or (share is not None and row["failing_rows"] > share * row["total_rows"]):
+            breaches.append(f"{row['check']}: {row['failing_rows']} of {row['total_rows']} lines")
     if breaches and action == "fail":
         raise QualityLimitError("; ".join(breaches))
     for message in breaches:

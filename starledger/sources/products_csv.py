@@ -13,7 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starledger.sources.schemas import DIM_PRODUCTS_SCHEMA
 
-CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "dateFormat": "yyyy-MM-dd"}
+CSV_OPTIONS = {
+    "header": "true", "quote": '"', "escape": '"', "dateFormat": "yyyy-MM-dd",
+    "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+}
 
 
 def read_products_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -43,14 +43,15 @@ def _quoted(name: str) -> str:
 
 
 def register_view(spark: SparkSession, view: str, table: str, replace: bool = True) -> None:
-    """A session view over ``table``; fails if ``view`` exists unless ``replace``."""
-    df = spark.table(table)
-    if replace:
-        df.createOrReplaceTempView(view)
-        return
-    if spark.catalog.tableExists(view):
+    """A view over ``table`` in the catalog, so that other sessions see it; fails if ``view`` exists unless ``replace``."""
+    refuse_existing_view(spark, view, replace)
+    spark.sql(f"CREATE {'OR REPLACE ' if replace else ''}VIEW {_quoted(view)} AS SELECT * FROM {_quoted(table)}")
+
+
+def refuse_existing_view(spark: SparkSession, view: str, replace: bool) -> None:
+    """Raise ``ViewExistsError`` if ``view`` exists and may not be replaced."""
+    if not replace and spark.catalog.tableExists(view):
         raise ViewExistsError(f"view {view} exists")
-    df.createTempView(view)
 
 
 def publish_table(
@@ -64,8 +65,11 @@ def publish_table(
     """Write ``df`` as a new version under ``root`` and make ``table`` (and ``view``) point to it.
 
     The version folder is written completely before the table's location is
-    switched, so a failed write leaves the published version unchanged.
+    switched, so a failed write leaves the published version unchanged.  A view
+    that exists and may not be replaced is refused before anything is written.
     """
+    if view:
+        refuse_existing_view(spark, view, replace_view)
     version = os.path.join(root, table, f"version={uuid.uuid4().hex}")
     write_new(df, version)
     if spark.catalog.tableExists(table):

@@ -12,7 +12,7 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starledger.sources.schemas import (
@@ -31,8 +31,19 @@ def table_path(folder: str, name: str) -> str:
     return os.path.join(folder, f"{name}.parquet")
 
 
-def read_fact_sales(spark: SparkSession, path: str) -> DataFrame:
-    """All order lines exactly as stored, typed by the declared schema."""
+class MissingColumnError(ValueError):
+    """A stored table lacks declared columns."""
+
+
+def read_fact_sales(spark: SparkSession, path: str, check_columns: bool = False) -> DataFrame:
+    """All order lines exactly as stored, typed by the declared schema.
+
+    A column that the files lack reads as null; with ``check_columns`` it fails.
+    """
+    if check_columns:
+        missing = set(FACT_SALES_SCHEMA.names) - set(spark.read.parquet(path).columns)
+        if missing:
+            raise MissingColumnError(f"{path} lacks {', '.join(sorted(missing))}")
     return spark.read.schema(FACT_SALES_SCHEMA).parquet(path)
 
 
@@ -92,8 +103,3 @@ def load_star(spark: SparkSession, folder: str) -> StarSchema:
         customers=read_dim_customers(spark, table_path(folder, "dim_customers")),
         products=read_dim_products(spark, table_path(folder, "dim_products")),
     )
-
-
-def null_safe_equal(left: Column, right: Column) -> Column:
-    """Equality in which null equals null, as grouping compares keys."""
-    return left.eqNullSafe(right)

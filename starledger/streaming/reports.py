@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starledger.functions.calendar import as_of_date
-from starledger.functions.ratios import round_half_away_ratio
+from starledger.functions.ratios import mean_price, unit_price
 from starledger.operators.dimensions import attach
 from starledger.operators.versioned import MergeSpec, VersionedTable, merge_unit
 from starledger.plans.reports import finish_customer_report, finish_product_report
@@ -71,7 +71,6 @@ def stream_customer_report(
 
 
 def product_report_spec() -> MergeSpec:
-    unit = F.col("sales_amount") / F.nullif(F.col("quantity"), F.lit(0))
     return MergeSpec(
         key=["dim_product_key"],
         measures={
@@ -79,8 +78,8 @@ def product_report_spec() -> MergeSpec:
             "total_quantity": (F.sum("quantity"), "sum"),
             "first_sale_date": (F.min("order_date"), "min"),
             "last_sale_date": (F.max("order_date"), "max"),
-            "unit_price_sum": (F.sum(unit), "sum"),
-            "unit_price_lines": (F.count(unit), "sum"),
+            "unit_price_sum": (F.sum(unit_price()), "sum"),
+            "unit_price_lines": (F.count(unit_price()), "sum"),
         },
         distinct={"total_orders": "order_number", "total_customers": "customer_key"},
     )
@@ -105,7 +104,7 @@ def stream_product_report(
             changed = rows.select(F.col("dim_product_key").alias("_changed")).distinct()
             touched = state.join(changed, state["dim_product_key"].eqNullSafe(changed["_changed"]), "left_semi")
             per_product = touched.withColumn(
-                "avg_selling_price", round_half_away_ratio("unit_price_sum", "unit_price_lines", 1, 1)
+                "avg_selling_price", mean_price("unit_price_sum", "unit_price_lines")
             )
             fresh = finish_product_report(per_product, products, high_above, mid_below)
             return {"report": _upsert_report(tbl, changed, "product_key", fresh)}

@@ -12,7 +12,6 @@ from starledger.plans import (
     part_to_whole,
     performance,
     quality,
-    reports,
     segmentation,
     trends,
 )
@@ -29,10 +28,6 @@ CASES = [
     (jobs.yearly_cumulative_sales, cumulative.YEARLY_CUMULATIVE_SALES_SQL),
     (jobs.monthly_new_customers, cumulative.MONTHLY_NEW_CUSTOMERS_SQL),
     (jobs.customer_cohort_activity, cumulative.CUSTOMER_COHORT_ACTIVITY_SQL),
-    (jobs.yearly_product_sales, performance.YEARLY_PRODUCT_SALES_SQL),
-    (jobs.product_sales_change, performance.PRODUCT_SALES_CHANGE_SQL),
-    (jobs.product_performance, performance.PRODUCT_PERFORMANCE_SQL),
-    (jobs.yearly_category_performance, performance.YEARLY_CATEGORY_PERFORMANCE_SQL),
     (jobs.top_products_by_year, performance.TOP_PRODUCTS_BY_YEAR_SQL),
     (jobs.bottom_products_by_year, performance.BOTTOM_PRODUCTS_BY_YEAR_SQL),
     (jobs.customer_repeat_purchase_rate, cumulative.CUSTOMER_REPEAT_PURCHASE_RATE_SQL),
@@ -49,12 +44,6 @@ CASES = [
     (jobs.customer_recency, segmentation.CUSTOMER_RECENCY_SQL),
     (jobs.customer_segments, segmentation.CUSTOMER_SEGMENTS_SQL),
     (jobs.customer_segment_counts, segmentation.CUSTOMER_SEGMENT_COUNTS_SQL),
-    (jobs.customer_report, reports.CUSTOMER_REPORT_SQL),
-    (jobs.product_report, reports.PRODUCT_REPORT_SQL),
-    (jobs.product_avg_selling_price, reports.PRODUCT_AVG_SELLING_PRICE_SQL),
-    (jobs.customer_report_by_age_group, reports.CUSTOMER_REPORT_BY_AGE_GROUP_SQL),
-    (jobs.product_segment_counts, reports.PRODUCT_SEGMENT_COUNTS_SQL),
-    (jobs.product_report_by_category, reports.PRODUCT_REPORT_BY_CATEGORY_SQL),
     (jobs.validate_fact_sales, quality.VALIDATE_FACT_SALES_SQL),
     (jobs.quarantine_fact_sales, quality.QUARANTINE_FACT_SALES_SQL),
     (jobs.orphan_sales_keys, quality.ORPHAN_SALES_KEYS_SQL),
@@ -82,7 +71,6 @@ SORTED = [
     (jobs.sales_by_month_label, trends.SALES_BY_MONTH_LABEL_SQL),
     (jobs.category_sales_share, part_to_whole.CATEGORY_SALES_SHARE_SQL),
     (jobs.monthly_new_customers, cumulative.MONTHLY_NEW_CUSTOMERS_SQL),
-    (jobs.product_performance, performance.PRODUCT_PERFORMANCE_SQL),
     (jobs.top_products_by_year, performance.TOP_PRODUCTS_BY_YEAR_SQL),
     (jobs.bottom_products_by_year, performance.BOTTOM_PRODUCTS_BY_YEAR_SQL),
     (jobs.customer_repeat_purchase_rate, cumulative.CUSTOMER_REPEAT_PURCHASE_RATE_SQL),

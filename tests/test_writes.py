@@ -67,8 +67,8 @@ def test_snapshots_replace_their_own_date_only(spark):
 
 def test_split_adds_up(spark, star):
     clean, quarantined = publish.split_fact_sales(star.sales, star.customers, star.products, _fresh("split"))
-    n_clean = spark.read.parquet(clean).count()
-    n_bad = spark.read.parquet(quarantined).count()
+    assert clean.columns == star.sales.columns
+    n_clean, n_bad = clean.count(), quarantined.count()
     assert n_clean + n_bad == star.sales.count()
     assert n_bad == quality.quarantine_fact_sales(star.sales, star.customers, star.products).count()
 
@@ -77,9 +77,9 @@ def test_quality_limits_fail_or_warn(spark, star):
     report = quality.validate_fact_sales(star.sales, star.customers, star.products)
     assert [r["check"] for r in report.collect()] == quality.ALL_CHECKS
     with pytest.raises(quality.QualityLimitError):
-        quality.enforce_limits(report, {"missing_order_date": 0})
+        quality.enforce_limits(report, {"missing_order_date": 0}, {"unknown_product": 1.0})
     with warnings.catch_warnings(record=True) as caught:
         warnings.simplefilter("always")
-        breached = quality.enforce_limits(report, {"missing_order_date": 0, "unknown_product": 0.99}, action="warn")
+        breached = quality.enforce_limits(report, {"missing_order_date": 0}, {"unknown_product": 0.99}, action="warn")
     assert len(breached) == 1
     assert len([w for w in caught if "missing_order_date" in str(w.message)]) == 1
