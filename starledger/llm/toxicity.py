@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from array import array
 from collections import Counter, defaultdict
 from dataclasses import dataclass
 from string import punctuation
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from .samples import labelled_sample
 
 #: Labelled documents that the field is fitted on, at most, by label; words of them used for the weights.
-SAMPLE_DOCUMENTS, SAMPLE_WORDS = {1: 1500, 0: 4500}, 400_000
+SAMPLE_DOCUMENTS, SAMPLE_WORDS = {1: 1000, 0: 3000}, 300_000
 #: Lengths of the word beginnings that count as features beside the word itself.
 BEGINNINGS = (4, 5, 6)
 #: Evidence (log-likelihood ratio) and purity that make a feature a sign of toxic words.
@@ -114,14 +115,13 @@ def fit(texts: list[str], labels: np.ndarray, rounds: int = 40, rate: float = 0.
     """
     if not len(texts) or labels.min() == labels.max():
         return ToxicField({}, -6.0, 0.0)
-    known: dict[str, list[str]] = {}
-    documents = [[w.strip(punctuation).lower() for w in WORD.findall(t)] for t in texts]
-    for word in set().union(*documents):
-        known[word] = features(word)
+    shared: dict[str, str] = {}  # equal words are one object, as most words are repeated
+    documents = [[shared.setdefault(w, w) for w in (w.strip(punctuation).lower() for w in WORD.findall(t))] for t in texts]
+    known = {word: features(word) for word in shared}
     signs = toxic_signs(documents, known, labels)
     order = np.random.default_rng(5).permutation(len(documents))
     index: dict[str, int] = {}
-    rows, columns, truth, first = [], [], [], []
+    rows, columns, truth, first = array("l"), array("l"), [], []
     for d in order:
         if len(truth) >= SAMPLE_WORDS:
             break
