@@ -11,6 +11,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .samples import bounded_sample
+
 KINDS = ("email", "ip", "card", "phone")
 #: Documents with digits or an @ that the field is fitted on, at most.
 SAMPLE_DOCUMENTS = 4000
@@ -211,7 +213,7 @@ def with_personal_data(documents: DataFrame, text: str = "text") -> DataFrame:
     bounded sample of the documents themselves.  Null and empty texts have none.
     """
     sample = documents.where(F.col(text).rlike("[0-9@]")).select(F.col(text).alias("text"))
-    model = fit(sample.orderBy(F.xxhash64("text"), "text").limit(SAMPLE_DOCUMENTS).toPandas()["text"].tolist())
+    model = fit(bounded_sample(sample, SAMPLE_DOCUMENTS, "text").toPandas()["text"].tolist())
 
     @F.pandas_udf("array<struct<start: int, end: int, kind: string, pattern: boolean>>")
     def tagged(texts: pd.Series) -> pd.Series:

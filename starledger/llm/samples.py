@@ -13,11 +13,24 @@ def held_out(doc_id: str = "doc_id") -> Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5 == 0, F.lit(False))
 
 
+def bounded_sample(rows: DataFrame, at_most: int, *columns: str) -> DataFrame:
+    """All rows if there are no more than at_most, else nearly that many, chosen by a hash of the columns.
+
+    The share of the hash range stays three standard deviations below the bound,
+    so the final limit hardly ever cuts, and reruns agree.  No row is sorted, and
+    only chosen rows leave their task.
+    """
+    count = rows.count()
+    if count <= at_most:
+        return rows
+    share = at_most / count * (1 - 3 / at_most**0.5)
+    return rows.where(F.shiftrightunsigned(F.xxhash64(*columns), 1) < int(share * 2**63)).limit(at_most)
+
+
 def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, at_most: dict[int, int]):
     """Texts and labels, as a pandas frame, of at most at_most[v] training documents with label v.
 
-    Takes the documents whose hashed ids are smallest, so that reruns agree.
-    Only ids inside the bound are broadcast to the scan of the documents.
+    Only the chosen ids, which are bounded, are broadcast to the scan of the documents.
     Ids with contradicting labels, and documents without text, are left out.
     """
     known = (
@@ -25,7 +38,7 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, at_most
         .groupBy("doc_id").agg(F.min(label).alias("label"), F.max(label).alias("most")).where("label = most").drop("most")
     )
     chosen = reduce(DataFrame.union, (
-        known.where(F.col("label") == value).orderBy(F.xxhash64("doc_id"), "doc_id").limit(n) for value, n in at_most.items()
+        bounded_sample(known.where(F.col("label") == value), n, "doc_id") for value, n in at_most.items()
     ))
     texts = documents.where("text is not null").select("doc_id", "text")
     rows = texts.join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"]).select("doc_id", "text", "label").toPandas()

@@ -7,6 +7,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .samples import bounded_sample
+
 
 def comparable(vector: str) -> Column:
     """Whether a vector can be compared: not null, empty or zero, and without null or non-finite components."""
@@ -50,6 +52,6 @@ def spherical_kmeans(sample: np.ndarray, cells: int, rounds: int = 8, seed: int
 
 
 def sampled_vectors(vectors: DataFrame, key: str, vector: str, at_most: int) -> np.ndarray:
-    """Unit vectors of at most that many rows, the ones whose hashed keys are smallest."""
-    rows = vectors.orderBy(F.xxhash64(key), key).limit(at_most).select(vector).toPandas()
+    """Unit vectors of at most that many rows."""
+    rows = bounded_sample(vectors.select(key, vector), at_most, key).select(vector).toPandas()
     return unit(matrix(rows[vector])) if len(rows) else np.empty((0, 1))
