@@ -42,6 +42,8 @@ from starledger.sources.tables import (
     table_path,
 )
 
+#: Files that one micro-batch of a stream takes at most.
+FILES_PER_BATCH = 1000
 
 
 def sales_by_year_month(spark: SparkSession, folder: str) -> DataFrame:
@@ -368,7 +370,7 @@ def incremental_product_totals_merge(
 
 def _lines_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The order lines of ``folder``, and no files beside them, read as a stream."""
-    return runner.read_fact_stream(spark, os.path.join(folder, "fact_sales.parque[t]"))
+    return runner.read_fact_stream(spark, os.path.join(folder, "fact_sales.parque[t]"), FILES_PER_BATCH)
 
 
 def stream_sales_by_month(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:

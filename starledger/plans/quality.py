@@ -72,24 +72,31 @@ def is_late(days: int = LATE_AFTER_DAYS) -> Column:
 def validate_fact_sales(sales: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """One row per check with the number of failing lines and the total number of lines.
 
-    The lines are read once and grouped on the columns that identify a line,
-    which the repeated-delivery check needs anyway; each group keeps its number
-    of copies and of late copies.  Every row-level check depends only on those
-    columns, so it is evaluated once per group and weighted by the copies.
+    The lines are grouped on the columns that identify a line, which the
+    repeated-delivery check needs; each group keeps its number of copies and of
+    late copies, and the checks of a line's own values are weighted by the copies.
+    Lines with unknown keys are counted from per-key totals, so only one row per
+    key meets a dimension.
     """
     copies = sales.groupBy(*LINE_IDENTITY).agg(
         F.count(F.lit(1)).alias("_copies"),
         F.count(F.when(is_late(), True)).alias("_late_copies"),
     )
-    groups = with_membership(copies, customers, products)
-    flags = row_check_flags(groups)
-    counts = groups.agg(
-        F.coalesce(F.sum("_copies"), F.lit(0)).cast("long").alias("total_rows"),
-        *[F.coalesce(F.sum(F.when(flag, F.col("_copies"))), F.lit(0)).cast("long").alias(name)
-          for name, flag in flags.items()],
-        F.coalesce(F.sum(F.col("_copies") - 1), F.lit(0)).cast("long").alias("repeated_delivery"),
-        F.coalesce(F.sum("_late_copies"), F.lit(0)).cast("long").alias("late_arrival"),
+    unknown = {"unknown_customer": "customer", "unknown_product": "product"}
+    flags = {name: flag for name, flag in row_check_flags(copies).items() if name not in unknown}
+    flags["unknown_product"] = F.col("product_key").isNull()
+    failing = lambda name: F.sum(F.when(flags[name], F.col("_copies"))) if name in flags else F.lit(0)
+    own = copies.agg(
+        F.sum("_copies").alias("total_rows"),
+        *[failing(name).cast("long").alias(name) for name in ROW_CHECKS],
+        F.sum(F.col("_copies") - 1).alias("repeated_delivery"),
+        F.sum("_late_copies").alias("late_arrival"),
     )
+    orphans = orphan_sales_keys(sales, customers, products).agg(
+        *[F.sum(F.when(F.col("key_kind") == kind, F.col("lines"))).alias(name) for name, kind in unknown.items()]
+    )
+    both = own.unionByName(orphans, allowMissingColumns=True)
+    counts = both.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in ["total_rows", *ALL_CHECKS]])
     out = counts.unpivot("total_rows", ALL_CHECKS, "check", "failing_rows")
     order = F.array_position(F.array(*[F.lit(c) for c in ALL_CHECKS]), F.col("check"))
     return out.orderBy(order).select("check", "failing_rows", "total_rows")

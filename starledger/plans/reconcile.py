@@ -7,6 +7,8 @@ they agree.  Each side is a single global aggregate, a one-row result.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,8 +18,14 @@ from starledger.plans import cumulative, part_to_whole, reports, segmentation, t
 CHECKS = ["monthly_sales", "yearly_running", "customer_report", "product_report", "category_share", "cost_ranges"]
 
 
-def reconcile_report_totals(sales: DataFrame, customers: DataFrame, products: DataFrame, as_of=None) -> DataFrame:
-    """One row per check: expected from raw lines, actual from the result, and whether they match."""
+def reconcile_report_totals(
+    sales: DataFrame, customers: DataFrame, products: DataFrame, as_of=None, finished: Mapping[str, DataFrame] | None = None
+) -> DataFrame:
+    """One row per check: expected from raw lines, actual from the result, and whether they match.
+
+    ``finished`` may hold results about to be published, under the names of their
+    checks; they are read as they are.  Results that it lacks are computed here.
+    """
     # Both raw totals come from one aggregate, whose exchange every check reuses: one scan of the lines.
     raw = sales.agg(
         money(F.sum(F.when(F.col("order_date").isNotNull(), F.col("sales_amount")))).alias("dated"),
@@ -31,20 +39,27 @@ def reconcile_report_totals(sales: DataFrame, customers: DataFrame, products: Da
         "category_share": raw.select(F.col("all_lines").alias("expected")),
         "cost_ranges": products.agg(F.count(F.lit(1)).cast("decimal(28,2)").alias("expected")),
     }
-    yearly = cumulative.yearly_cumulative_sales(sales)
+    results = {
+        "monthly_sales": trends.sales_by_month(sales),
+        "yearly_running": cumulative.yearly_cumulative_sales(sales),
+        "customer_report": reports.customer_report(sales, customers, as_of),
+        "product_report": reports.product_report(sales, products),
+        "category_share": part_to_whole.category_sales_share(sales, products),
+        "cost_ranges": segmentation.product_cost_ranges(products),
+    } | dict(finished or {})
     actual = {
-        "monthly_sales": trends.sales_by_month(sales).agg(money(F.sum("total_sales")).alias("actual")),
-        "yearly_running": yearly.agg(
+        "monthly_sales": results["monthly_sales"].agg(money(F.sum("total_sales")).alias("actual")),
+        "yearly_running": results["yearly_running"].agg(
             money(F.max_by("running_total_sales", "order_date")).alias("actual")
         ),
-        "customer_report": reports.customer_report(sales, customers, as_of).agg(
+        "customer_report": results["customer_report"].agg(
             money(F.sum("total_sales")).alias("actual")
         ),
-        "product_report": reports.product_report(sales, products).agg(money(F.sum("total_sales")).alias("actual")),
-        "category_share": part_to_whole.category_sales_share(sales, products).agg(
+        "product_report": results["product_report"].agg(money(F.sum("total_sales")).alias("actual")),
+        "category_share": results["category_share"].agg(
             money(F.max("overall_sales")).alias("actual")
         ),
-        "cost_ranges": segmentation.product_cost_ranges(products).agg(
+        "cost_ranges": results["cost_ranges"].agg(
             F.sum("total_products").cast("decimal(28,2)").alias("actual")
         ),
     }

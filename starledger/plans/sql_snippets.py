@@ -7,14 +7,6 @@ def completed_months_sql(start: str, end: str) -> str:
     return f"CAST(trunc(({key.format(d=end)} - {key.format(d=start)}) / 32.0) AS INTEGER)"
 
 
-def age_group_sql(age: str) -> str:
-    return (
-        f"CASE WHEN {age} < 20 THEN 'Under 20' WHEN {age} BETWEEN 20 AND 29 THEN '20-29' "
-        f"WHEN {age} BETWEEN 30 AND 39 THEN '30-39' WHEN {age} BETWEEN 40 AND 49 THEN '40-49' "
-        "ELSE '50 and above' END"
-    )
-
-
 def customer_segment_sql(life_span: str, spend: str, min_months: int = 12, vip_spend: int = 5000) -> str:
     return (
         f"CASE WHEN {life_span} >= {min_months} AND {spend} > {vip_spend} THEN 'VIP' "

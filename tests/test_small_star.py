@@ -2,7 +2,7 @@
 
 import pytest
 
-from starledger.plans import cumulative, part_to_whole, performance, quality, reports
+from starledger.plans import cumulative, part_to_whole, performance, quality, reconcile, reports
 from tests.fixtures import AS_OF, edge_star
 from tests.values import assert_rows, by_key, rows
 
@@ -71,3 +71,12 @@ def test_checks_and_orphans(star):
     ]))
     conflict = quality.product_name_conflicts(star.products).collect()
     assert [tuple(r) for r in conflict] == [("Frame", 2, [10, 11], ["Bikes"])]
+
+
+def test_reconciliation_reads_finished_results(star):
+    short = reports.product_report(star.sales, star.products).where("product_key <> 13")
+    checks = reconcile.reconcile_report_totals(star.sales, star.customers, star.products, AS_OF, {"product_report": short})
+    assert {r["check"]: (r["actual"], r["matches"]) for r in checks.collect()} == {
+        "monthly_sales": (109110, True), "yearly_running": (109110, True), "customer_report": (109110, True),
+        "product_report": (118001, False), "category_share": (119110, True), "cost_ranges": (6, True),
+    }
