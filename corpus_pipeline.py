@@ -42,7 +42,8 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that the mix of sources takes, as often as it takes them."""
-    return mix(docs).withColumn("copy", F.explode(F.array_repeat(F.lit(1), F.col("repeats")))).select(docs.columns)
+    copies = F.explode(F.array_repeat(F.lit(1), F.col("repeats"))).alias("mixed copy")
+    return mix(docs).select("*", copies).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -91,5 +91,5 @@ def mix(documents: DataFrame, weights: tuple[int, ...] = (5, 2, 1), most_repeats
     joined = documents.drop("size", "source_size", "target", "repeats").withColumns({"size": word_count(text), "__hash": hashed}).alias("d").join(
         near(edges).alias("e"), F.expr(f"d.`{source}` <=> e.source"), "left"
     )
-    repeats = F.least(F.col("whole") + (F.col("__hash") < F.col("threshold")).cast("int"), F.lit(most_repeats))
-    return joined.select("d.*", "source_size", "target", repeats.alias("repeats")).drop("__hash")
+    repeats = F.least(F.col("e.whole") + (F.col("d.__hash") < F.col("e.threshold")).cast("int"), F.lit(most_repeats))
+    return joined.select("d.*", "e.source_size", "e.target", repeats.alias("repeats")).drop("__hash")

@@ -4,12 +4,14 @@ import os
 from collections import Counter, defaultdict
 
 import numpy as np
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from starledger.llm.jobs import vocabulary
 from starledger.llm.mixing import mix, mixing_targets
 from starledger.llm.packing import cut_lengths, pack
 from starledger.llm.sharding import shuffle_into_shards
+from starledger.llm.simhash import drop_near_duplicates
 from starledger.session import job_folder
 
 from .helpers import documents, odd_rows
@@ -79,3 +81,11 @@ def test_mix_comes_near_every_target_and_agrees_with_itself(spark):
     assert abs(sum(target.values()) - sum(r.size for r in mixed)) < 1e-3
     assert Counter(map(str, mixed)) == Counter(map(str, mix(documents(spark, rows).repartition(5)).collect()))
     assert mix(documents(spark, [])).count() == 0
+
+
+def test_columns_with_clashing_names_are_kept(spark):
+    names = ["bucket", "position", "row", "place", "start", "whole", "threshold", "left", "at_edge", "hash", "words", "component_id", "copies"]
+    table = documents(spark).withColumns({name: F.lit(name) for name in names})
+    for found in (mix(table), shuffle_into_shards(table, job_folder(spark, "test")), drop_near_duplicates(table, 3, 3)):
+        assert set(table.columns) <= set(found.columns)
+        assert found.where(" and ".join(f"`{name}` = '{name}'" for name in names)).count() == found.count() > 0
