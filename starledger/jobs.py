@@ -9,6 +9,7 @@ written result read back.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,20 +17,26 @@ from pyspark.sql import functions as F
 
 from starledger.operators import dimensions
 from starledger.plans import (
+    baskets,
+    cube,
     cumulative,
     estimates,
     fulfilment,
     geography,
     incremental,
+    migration,
     modeling,
     part_to_whole,
     performance,
+    profit,
     publish,
     quality,
     reconcile,
     reports,
+    repurchase,
     segmentation,
     trends,
+    warehouse,
 )
 from starledger.session import job_folder
 from starledger.streaming import crossing, dedup, runner, totals
@@ -212,6 +219,25 @@ def product_report_by_category(spark: SparkSession, folder: str) -> DataFrame:
     return reports.product_report_by_category(star.sales, star.products)
 
 
+def product_profitability(spark: SparkSession, folder: str) -> DataFrame:
+    star = load_star(spark, folder)
+    return profit.product_profitability(star.sales, star.products)
+
+
+def sales_cube(spark: SparkSession, folder: str) -> DataFrame:
+    star = load_star(spark, folder)
+    return cube.sales_cube(star.sales, star.customers, star.products)
+
+
+def customer_segment_migration(spark: SparkSession, folder: str, min_months: int = 12, vip_spend=5000) -> DataFrame:
+    return migration.customer_segment_migration(load_star(spark, folder).sales, min_months, vip_spend)
+
+
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    star = load_star(spark, folder)
+    return baskets.products_bought_together(star.sales, star.products)
+
+
 # Quality, keys and orders.
 
 
@@ -300,6 +326,17 @@ def customer_rfm_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return modeling.customer_rfm_clusters(star.sales, star.customers)
 
 
+def customer_repurchase_scores(
+    spark: SparkSession, folder: str, cutoff: dt.date = dt.date(2014, 4, 1), horizon: int = 90
+) -> DataFrame:
+    return repurchase.customer_repurchase_scores(load_star(spark, folder).sales, cutoff, horizon)
+
+
+def customer_product_recommendations(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    star = load_star(spark, folder)
+    return baskets.customer_product_recommendations(star.sales, star.products, k)
+
+
 # Materialised results.
 
 
@@ -333,6 +370,17 @@ def customer_report_snapshot(spark: SparkSession, folder: str, target: str | Non
     return publish.append_customer_report_snapshot(spark, star.sales, star.customers, history, day)
 
 
+def refresh_sales_warehouse(
+    spark: SparkSession, folder: str, target: str | None = None, as_of: dt.date | None = None
+) -> DataFrame:
+    """Bring new load days into the warehouse in target and publish its reports as of a day (today by default).
+
+    Without a target, a new warehouse begins.
+    """
+    target = target or job_folder(spark, "sales_warehouse")
+    return warehouse.refresh_sales_warehouse(spark, load_star(spark, folder), target, as_of or dt.date.today())
+
+
 # Incremental merges.
 
 

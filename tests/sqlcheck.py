@@ -44,8 +44,13 @@ def _norm(v):
     return v
 
 
+def _sort_text(v):
+    # Whole numbers are keys and counts: all their digits count.
+    return f"{v:.6g}" if isinstance(v, float) and not v.is_integer() else repr(v)
+
+
 def _sort_key(row):
-    return tuple((0, "") if v is None else (1, f"{v:.6g}" if isinstance(v, float) else repr(v)) for v in row)
+    return tuple((0, "") if v is None else (1, _sort_text(v)) for v in row)
 
 
 def _close(a, b) -> bool:

@@ -4,13 +4,17 @@ import pytest
 
 from starledger import jobs
 from starledger.plans import (
+    baskets,
+    cube,
     cumulative,
     estimates,
     fulfilment,
     geography,
+    migration,
     modeling,
     part_to_whole,
     performance,
+    profit,
     quality,
     segmentation,
     trends,
@@ -51,6 +55,10 @@ CASES = [
     (jobs.dedup_fact_sales, quality.DEDUP_FACT_SALES_SQL),
     (jobs.order_totals, quality.ORDER_TOTALS_SQL),
     (jobs.monthly_sales_trend_fit, modeling.MONTHLY_SALES_TREND_FIT_SQL),
+    (jobs.product_profitability, profit.PRODUCT_PROFITABILITY_SQL),
+    (jobs.sales_cube, cube.SALES_CUBE_SQL),
+    (jobs.customer_segment_migration, migration.CUSTOMER_SEGMENT_MIGRATION_SQL),
+    (jobs.products_bought_together, baskets.PRODUCTS_BOUGHT_TOGETHER_SQL),
 ]
 
 
