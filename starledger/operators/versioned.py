@@ -2,16 +2,19 @@
 
 A target folder holds immutable version folders and a commit log.  Merging
 a unit of input (a load day, a micro-batch) computes the unit's partial
-aggregates per key, combines them with the current version, writes the
-result to a new version folder and only then appends the unit to the commit
-log.  A unit already in the log is skipped, so rerunning a day or replaying
-a micro-batch after a failure changes nothing, and a stop before the log
-append leaves the previous version in force.  Nothing is ever overwritten or
-deleted.
+aggregates per key, combines them with the current rows of the same keys,
+writes only these keys to a new version folder and then appends the unit to
+the commit log.  The current row of a key is the one in the latest version
+that has it, so what a merge writes depends on the unit, not on the history.
+
+A unit already in the log is skipped, so rerunning a day or replaying a
+micro-batch after a failure changes nothing, and a stop before the log append
+leaves the earlier rows in force.  Nothing is ever overwritten or deleted.
 
 Exact distinct counts per key are kept by storing, per version, only the
-(key, value) pairs first seen in that unit; a unit's new pairs are found
-with an anti-join against the committed ones and added to the counts.
+(key, value) pairs first seen in that unit.  Wherever the history is read, it
+is first narrowed down to the unit's keys, which spares it a shuffle while
+the unit is small enough to broadcast.
 """
 
 from __future__ import annotations
@@ -81,18 +84,36 @@ class VersionedTable:
         version = self.latest()
         return None if version is None else self.spark.read.parquet(os.path.join(version, part))
 
-    def read_all(self, part: str) -> DataFrame | None:
-        """The union of ``part`` over every committed version (append-only side tables)."""
-        paths = [os.path.join(v, part) for v in self.versions()]
-        return self.spark.read.parquet(*paths) if paths else None
+    def read_all(self, part: str, only: DataFrame | None = None, extra: Sequence[str] = ()) -> DataFrame | None:
+        """The union of ``part`` over every committed version, and over ``extra`` ones.
+
+        With ``only``, just the rows that agree with one of its rows in all its columns.
+        """
+        paths = [os.path.join(v, part) for v in [*self.versions(), *extra]]
+        if not paths:
+            return None
+        rows = self.spark.read.parquet(*paths)
+        return rows if only is None else rows.join(only, _key_match(rows, only, only.columns), "left_semi")
+
+    def current(self, part: str, key: Sequence[str], only: DataFrame | None = None, extra: Sequence[str] = ()) -> DataFrame | None:
+        """The latest row of each key in ``part``, or None before the first commit; see ``read_all``."""
+        rows = self.read_all(part, only, extra)
+        if rows is None:
+            return None
+        others = [c for c in rows.columns if c not in key]
+        latest = rows.groupBy(*key).agg(F.max_by(F.struct(*others), "seq").alias("row")).select(*key, "row.*")
+        return latest.select(*[c for c in rows.columns if c != "seq"])
+
+    def next_seq(self) -> int:
+        commits = self.commits()
+        return commits[-1]["seq"] + 1 if commits else 0
 
     def new_version(self) -> str:
         return os.path.join(self.root, "data", f"version={uuid.uuid4().hex}")
 
     def commit(self, units: Sequence[str], version: str, lo=None, hi=None) -> None:
         """Record ``units`` as merged into ``version``; one small file appended to the log."""
-        commits = self.commits()
-        seq = (commits[-1]["seq"] + 1) if commits else 0
+        commits, seq = self.commits(), self.next_seq()
         now = dt.datetime.now(dt.timezone.utc)
         rows = [(u, seq, version, lo, hi, now) for u in units]
         entry = self.spark.createDataFrame(rows, COMMIT_SCHEMA)
@@ -135,8 +156,8 @@ def merge_unit(
 
     If only some of them were, it fails: the rows can't be told apart here.
 
-    ``derive`` may add more parts to the new version, computed from the new
-    state (read back from its folder) before the commit.
+    ``derive`` may add more parts to the new version, computed before the commit
+    from the new state of the unit's keys, read back from its folder.
     """
     merged = set(units) & table.committed_units()
     if merged and merged != set(units):
@@ -144,7 +165,7 @@ def merge_unit(
     if merged:
         return False
     spark = table.spark
-    version = table.new_version()
+    version, seq = table.new_version(), F.lit(table.next_seq())
     measure_cols = list(spec.measures)
     distinct_cols = list(spec.distinct)
     all_cols = [*spec.key, *measure_cols, *distinct_cols]
@@ -154,7 +175,7 @@ def merge_unit(
 
     for name, col in spec.distinct.items():
         pairs = rows.where(F.col(col).isNotNull()).select(*spec.key, col).distinct()
-        seen = table.read_all(f"seen_{name}")
+        seen = table.read_all(f"seen_{name}", pairs)
         if seen is not None:
             pairs = pairs.join(seen, _key_match(pairs, seen, [*spec.key, col]), "left_anti")
         seen_path = os.path.join(version, f"seen_{name}")
@@ -169,7 +190,7 @@ def merge_unit(
             )
         )
 
-    old = table.read("state")
+    old = table.current("state", spec.key, rows.select(*spec.key).distinct())
     if old is not None:
         parts.append(old.select(*all_cols))
     combined = parts[0]
@@ -178,10 +199,10 @@ def merge_unit(
     merges = [MERGERS[how](F.col(name)).alias(name) for name, (_, how) in spec.measures.items()]
     merges += [F.coalesce(F.sum(d), F.lit(0)).cast("long").alias(d) for d in distinct_cols]
     state = combined.groupBy(*spec.key).agg(*merges)
-    state.write.mode("errorifexists").parquet(os.path.join(version, "state"))
+    state.withColumn("seq", seq).write.mode("errorifexists").parquet(os.path.join(version, "state"))
     if derive is not None:
-        new_state = spark.read.parquet(os.path.join(version, "state"))
+        new_state = spark.read.parquet(os.path.join(version, "state")).drop("seq")
         for part, df in derive(new_state, table, version).items():
-            df.write.mode("errorifexists").parquet(os.path.join(version, part))
+            df.withColumn("seq", seq).write.mode("errorifexists").parquet(os.path.join(version, part))
     table.commit(units, version, lo, hi)
     return True

@@ -97,7 +97,7 @@ def merge_load_days(
 
 def read_customer_totals(spark: SparkSession, target: str) -> DataFrame:
     """The customer totals table as merged so far; without rows before the first merge."""
-    state = VersionedTable(spark, target).read("state")
+    state = VersionedTable(spark, target).current("state", ["customer_key"])
     if state is None:
         return spark.createDataFrame([], "customer_key long, lines long, total_quantity long, total_sales decimal(28,2), first_order_date date, last_order_date date")
     return state.select(
@@ -112,7 +112,7 @@ def read_customer_totals(spark: SparkSession, target: str) -> DataFrame:
 
 def read_product_totals(spark: SparkSession, target: str) -> DataFrame:
     """The product totals table as merged so far; without rows before the first merge."""
-    state = VersionedTable(spark, target).read("state")
+    state = VersionedTable(spark, target).current("state", ["product_key"])
     if state is None:
         return spark.createDataFrame([], "product_key long, lines long, total_quantity long, total_sales decimal(28,2), last_sale_date date")
     return state.select(

@@ -44,15 +44,10 @@ def stream_customer_threshold_crossing(
         rows = batch.select("customer_key", "order_date", "sales_amount")
 
         def derive(state: DataFrame, tbl: VersionedTable, version: str):
-            touched = rows.select(F.col("customer_key").alias("_t")).distinct()
-            daily = state.join(touched, state["customer_key"].eqNullSafe(touched["_t"]), "left_semi")
-            new = crossing_dates(daily, threshold)
-            old = tbl.read("crossings")
-            if old is None:
-                kept = before = new.where(F.lit(False))
-            else:
-                kept = old.join(touched, old["customer_key"].eqNullSafe(touched["_t"]), "left_anti")
-                before = old.join(touched, old["customer_key"].eqNullSafe(touched["_t"]), "left_semi")
+            touched = rows.select("customer_key").distinct()
+            new = crossing_dates(tbl.current("state", spec.key, touched, [version]), threshold)
+            old = tbl.current("crossings", ["customer_key"], touched)
+            before = new.where(F.lit(False)) if old is None else old.where("reached").drop("reached")
             in_before = F.col("b._present").isNotNull()
             in_new = F.col("n._present").isNotNull()
             b = before.withColumn("_present", F.lit(True)).alias("b")
@@ -70,7 +65,9 @@ def stream_customer_threshold_crossing(
                 F.col("n.min_date").alias("min_date"),
                 F.lit(batch_id).cast("long").alias("batch_id"),
             ).where(F.col("alert").isNotNull())
-            return {"crossings": kept.unionByName(new), "alerts": alerts}
+            theirs = touched.alias("t").join(n, F.col("t.customer_key").eqNullSafe(F.col("n.customer_key")), "left")
+            crossings = theirs.select("t.customer_key", "n.min_date", in_new.alias("reached"))
+            return {"crossings": crossings, "alerts": alerts}
 
         merge_unit(table, rows, [f"batch={batch_id}"], spec, derive)
 
@@ -79,10 +76,10 @@ def stream_customer_threshold_crossing(
 
 
 def read_crossings(spark: SparkSession, target: str) -> DataFrame:
-    return VersionedTable(spark, target).read("crossings").select("customer_key", "min_date").orderBy(
+    return VersionedTable(spark, target).current("crossings", ["customer_key"]).where("reached").drop("reached").orderBy(
         F.col("min_date").asc_nulls_last()
     )
 
 
 def read_alerts(spark: SparkSession, target: str) -> DataFrame:
-    return VersionedTable(spark, target).read_all("alerts")
+    return VersionedTable(spark, target).read_all("alerts").drop("seq")

@@ -2,8 +2,7 @@
 
 Each micro-batch is joined to the static dimension's key, merged into
 per-key totals (with exact distinct counts of orders, products or customers),
-and the report rows of the keys it touched are rebuilt and upserted into the
-report table.
+and new report rows of the keys it touched take the place of their earlier ones.
 """
 
 from __future__ import annotations
@@ -19,14 +18,6 @@ from starledger.plans.reports import finish_customer_report, finish_product_repo
 from starledger.streaming.runner import run_available
 
 
-def _upsert_report(table: VersionedTable, changed_keys: DataFrame, key: str, fresh: DataFrame) -> DataFrame:
-    old = table.read("report")
-    if old is None:
-        return fresh
-    kept = old.join(changed_keys, old[key].eqNullSafe(changed_keys["_changed"]), "left_anti")
-    return kept.unionByName(fresh)
-
-
 def customer_report_spec() -> MergeSpec:
     return MergeSpec(
         key=["dim_customer_key"],
@@ -59,15 +50,12 @@ def stream_customer_report(
         rows = attach(batch.where(F.col("order_date").isNotNull()), customers, "customer_key", (), "dim_customer_key")
 
         def derive(state: DataFrame, tbl: VersionedTable, version: str):
-            changed = rows.select(F.col("dim_customer_key").alias("_changed")).distinct()
-            touched = state.join(changed, state["dim_customer_key"].eqNullSafe(changed["_changed"]), "left_semi")
-            fresh = finish_customer_report(touched, customers, fixed, min_months, vip_spend)
-            return {"report": _upsert_report(tbl, changed, "customer_key", fresh)}
+            return {"report": finish_customer_report(state, customers, fixed, min_months, vip_spend)}
 
         merge_unit(table, rows, [f"batch={batch_id}"], spec, derive)
 
     run_available(lines, target, on_batch)
-    return VersionedTable(spark, target).read("report")
+    return VersionedTable(spark, target).current("report", ["customer_key"])
 
 
 def product_report_spec() -> MergeSpec:
@@ -101,15 +89,10 @@ def stream_product_report(
         rows = attach(batch, products, "product_key", (), "dim_product_key")
 
         def derive(state: DataFrame, tbl: VersionedTable, version: str):
-            changed = rows.select(F.col("dim_product_key").alias("_changed")).distinct()
-            touched = state.join(changed, state["dim_product_key"].eqNullSafe(changed["_changed"]), "left_semi")
-            per_product = touched.withColumn(
-                "avg_selling_price", mean_price("unit_price_sum", "unit_price_lines")
-            )
-            fresh = finish_product_report(per_product, products, high_above, mid_below)
-            return {"report": _upsert_report(tbl, changed, "product_key", fresh)}
+            per_product = state.withColumn("avg_selling_price", mean_price("unit_price_sum", "unit_price_lines"))
+            return {"report": finish_product_report(per_product, products, high_above, mid_below)}
 
         merge_unit(table, rows, [f"batch={batch_id}"], spec, derive)
 
     run_available(lines, target, on_batch)
-    return VersionedTable(spark, target).read("report")
+    return VersionedTable(spark, target).current("report", ["product_key"])

@@ -41,7 +41,7 @@ def stream_sales_by_month(spark: SparkSession, lines: DataFrame, target: str) ->
 
 
 def read_sales_by_month(spark: SparkSession, target: str) -> DataFrame:
-    state = VersionedTable(spark, target).read("state")
+    state = VersionedTable(spark, target).current("state", ["order_date"])
     return state.select(
         "order_date",
         money("total_sales").alias("total_sales"),
@@ -76,7 +76,7 @@ def stream_customer_totals(spark: SparkSession, lines: DataFrame, target: str) -
 
 
 def read_customer_totals(spark: SparkSession, target: str) -> DataFrame:
-    state = VersionedTable(spark, target).read("state")
+    state = VersionedTable(spark, target).current("state", ["customer_key"])
     return state.select(
         "customer_key",
         F.col("lines").cast("long").alias("lines"),

@@ -136,6 +136,21 @@ def test_crossing_is_revised_by_late_lines(spark):
     assert alerts == [("crossed", dt.date(2020, 1, 20)), ("revised", dt.date(2020, 1, 10)), ("revised", dt.date(2020, 1, 20))]
 
 
+def test_a_batch_writes_only_what_it_changes(spark, star):
+    target = os.path.join(tempfile.mkdtemp(prefix="starledger-small-"), "t")
+    table, spec = VersionedTable(spark, target), totals.customer_totals_spec()
+    assert merge_unit(table, star.sales, ["batch=0"], spec)
+    one = spark.createDataFrame([star.sales.where("customer_key is not null").first()], star.sales.schema)
+    customer = one.first()["customer_key"]
+    lines = lambda: {r["customer_key"]: (r["lines"], r["total_orders"]) for r in totals.read_customer_totals(spark, target).collect()}
+    before = lines()
+    for number in range(1, 6):
+        assert merge_unit(table, one, [f"batch={number}"], spec)
+        assert [r["customer_key"] for r in table.read("state").collect()] == [customer]
+        assert table.read("seen_total_orders").count() == 0
+    assert lines() == before | {customer: (before[customer][0] + 5, before[customer][1])}
+
+
 def test_replayed_batch_changes_nothing(spark, star):
     target = os.path.join(tempfile.mkdtemp(prefix="starledger-replay-"), "t")
     table = VersionedTable(spark, target)
