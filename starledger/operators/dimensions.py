@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -67,3 +67,19 @@ def regroup_by_dimension(per_key: DataFrame, dim: DataFrame, key: str, merges: d
     alias = f"dim_{key}"
     joined = attach(per_key, dim, key, (), alias)
     return joined.groupBy(alias).agg(*[expr.alias(name) for name, expr in merges.items()])
+
+
+def aggregate_by_dimension(lines: DataFrame, dim: DataFrame, key: str, measures: Sequence[Column]) -> DataFrame:
+    """``measures`` of the lines by the dimension's key, exact distinct counts included.
+
+    Known keys are aggregated before they meet the dimension, as one row each.
+    All null and unknown keys form one row with a null ``dim_<key>``; distinct
+    counts don't merge, so the lines of these few keys are read once more.
+    """
+    alias, known = f"dim_{key}", dimension_columns(dim, key, (), "_known")
+    found = lines.groupBy(F.col(key).alias(alias)).agg(*measures)
+    found = found.join(known, found[alias] == known["_known"], "left_semi")
+    keys = lines.select(F.col(key).alias("_lost")).distinct()
+    lost = keys.join(known, keys["_lost"] == known["_known"], "left_anti")
+    rest = lines.join(lost, lines[key].eqNullSafe(lost["_lost"]), "left_semi")
+    return found.union(rest.groupBy(F.lit(None).cast(dim.schema[key].dataType).alias(alias)).agg(*measures))

@@ -64,17 +64,13 @@ def monthly_sales_trend_fit(sales: DataFrame, products: DataFrame, base_year: in
 
 def customer_rfm(sales: DataFrame, customers: DataFrame, as_of=None) -> DataFrame:
     """Per dimension customer with dated sales: recency in months, distinct orders and spend."""
-    lines = dated(sales)
-    joined = attach(lines, customers, "customer_key", (), "dim_customer_key").where(
-        F.col("dim_customer_key").isNotNull()
-    )
-    per = joined.groupBy("dim_customer_key").agg(
+    per = dated(sales).groupBy("customer_key").agg(
         F.max("order_date").alias("last_order_date"),
         F.count_distinct("order_number").alias("frequency"),
         F.sum("sales_amount").alias("monetary"),
     )
-    return per.select(
-        F.col("dim_customer_key").alias("customer_key"),
+    return per.join(customers.select("customer_key"), "customer_key", "left_semi").select(
+        "customer_key",
         completed_months("last_order_date", as_of_date(as_of)).alias("recency"),
         "frequency",
         F.coalesce(F.col("monetary"), F.lit(0)).cast("decimal(28,2)").alias("monetary"),

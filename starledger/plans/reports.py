@@ -1,10 +1,10 @@
 """The customer and product reports and their roll-ups.
 
-Each report joins the order lines to its dimension's key only, aggregates by
-that key (exact distinct counts of orders, products or customers need the
-line-level join, since all unknown keys merge into one null-key group), and
-joins the descriptive attributes afterwards to the one-row-per-key result,
-so wide text columns never travel through the big shuffle.
+Each report aggregates the order lines by their key before it meets the
+dimension.  Only the lines of null and unknown keys, which form one group, are
+read again for their distinct counts.  The descriptive attributes are joined to
+the one-row-per-key result, so wide text columns never travel through the big
+shuffle.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from starledger.functions.calendar import age_years, as_of_date, completed_month
 from starledger.functions.labels import age_group, customer_segment, product_segment
 from starledger.functions.names import full_name
 from starledger.functions.ratios import guarded_ratio, mean_price, money, unit_price
-from starledger.operators.dimensions import attach, dimension_columns
+from starledger.operators.dimensions import aggregate_by_dimension, dimension_columns
 from starledger.plans.trends import dated
 
 CUSTOMER_REPORT_COLUMNS = [
@@ -58,15 +58,14 @@ PRODUCT_REPORT_COLUMNS = [
 def customer_aggregates(sales: DataFrame, customers: DataFrame) -> DataFrame:
     """Per dimension customer key (null for unknown customers) over dated lines: the report's totals."""
     lines = dated(sales).select("order_number", "product_key", "customer_key", "order_date", "sales_amount", "quantity")
-    joined = attach(lines, customers, "customer_key", (), "dim_customer_key")
-    return joined.groupBy("dim_customer_key").agg(
+    return aggregate_by_dimension(lines, customers, "customer_key", [
         F.count_distinct("order_number").alias("total_orders"),
         F.sum("sales_amount").alias("total_sales"),
         F.sum("quantity").alias("total_quantity"),
         F.count_distinct("product_key").alias("total_products"),
         F.min("order_date").alias("first_order_date"),
         F.max("order_date").alias("last_order_date"),
-    )
+    ])
 
 
 def finish_customer_report(
@@ -125,8 +124,7 @@ def customer_report(
 def product_aggregates(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Per dimension product key (null for unknown products) over all lines: the report's totals."""
     lines = sales.select("order_number", "product_key", "customer_key", "order_date", "sales_amount", "quantity")
-    joined = attach(lines, products, "product_key", (), "dim_product_key")
-    return joined.groupBy("dim_product_key").agg(
+    return aggregate_by_dimension(lines, products, "product_key", [
         F.max("order_date").alias("last_sale_date"),
         F.min("order_date").alias("first_sale_date"),
         F.count_distinct("order_number").alias("total_orders"),
@@ -134,7 +132,7 @@ def product_aggregates(sales: DataFrame, products: DataFrame) -> DataFrame:
         F.sum("quantity").alias("total_quantity"),
         F.count_distinct("customer_key").alias("total_customers"),
         mean_price(F.sum(unit_price()), F.count(unit_price())).alias("avg_selling_price"),
-    )
+    ])
 
 
 def finish_product_report(

@@ -43,6 +43,10 @@ ANALYSES = [
     jobs.customer_repeat_purchase_rate,
     jobs.monthly_shipping_performance,
     jobs.sales_by_customer_country,
+    jobs.product_profitability,
+    jobs.sales_cube,
+    jobs.customer_segment_migration,
+    jobs.products_bought_together,
 ]
 
 
@@ -81,3 +85,18 @@ def test_merged_aggregates_shuffle_keys_not_lines(spark, sf0001):
     # The fact side is aggregated per product before any join.
     first_join = plan.index("Join")
     assert "HashAggregate" in plan[:first_join] or "partial_sum" in plan
+
+
+@pytest.mark.parametrize("job,key", [(jobs.customer_report, "dim_customer_key"), (jobs.product_report, "dim_product_key")])
+def test_reports_aggregate_before_they_meet_a_large_dimension(spark, sf0001, job, key):
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")
+    try:
+        out = io.StringIO()
+        with contextlib.redirect_stdout(out):
+            job(spark, sf0001).explain()
+    finally:
+        spark.conf.set(limit, before)
+    joined = rf"SortMergeJoin \[{key}#\d+L\], \[_known#\d+L\], LeftSemi\n[^\n]* Sort [^\n]*\n([^\n]* Project [^\n]*\n)?[^\n]* HashAggregate"
+    assert re.search(joined, out.getvalue())
