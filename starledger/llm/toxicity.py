@@ -22,7 +22,9 @@ BEGINNINGS = (4, 5, 6)
 #: Evidence (log-likelihood ratio) and purity that make a feature a sign of toxic words.
 EVIDENCE, PURITY = 13.0, 0.97
 #: Words in one lane of the message passing; words scored at a time.
-LANE, BLOCK_WORDS = 256, 1_000_000
+LANE, BLOCK_WORDS = 256, 250_000
+#: Words whose own score a task remembers, at most.
+CACHED_WORDS = 100_000
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
@@ -160,7 +162,7 @@ def score_texts(texts: pd.Series, field: ToxicField) -> pd.DataFrame:
     weights, known = field.weights, {}
 
     def own_score(word: str) -> float:
-        if len(known) > 1_000_000:
+        if len(known) >= CACHED_WORDS:
             known.clear()
         known[word] = score = field.bias + sum(weights.get(f, 0.0) for f in features(word))
         return score
