@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from starledger.llm import vector_duplicates, vector_search
 from starledger.llm.vector_duplicates import near_duplicate_vectors
@@ -67,6 +68,28 @@ def test_nearest_vectors_reach_their_recall(spark, monkeypatch, block):
     assert set(found) == {i for i, _ in good if i % 10 == 0}
 
 
+def test_copies_of_one_vector_are_dealt_to_bounded_blocks(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "QUERY_ROWS", 64)
+    plain = vector_search.scan
+
+    def bounded_scan(queries, rows, *others):
+        assert len(queries) <= 128 and len(np.unique(rows.round(9), axis=0)) == len(rows)
+        return plain(queries, rows, *others)
+
+    monkeypatch.setattr(vector_search, "scan", bounded_scan)
+    points = np.random.default_rng(4).standard_normal((700, 24)).round(3)
+    points[100:] = points[100]
+    # Key 3 occurs seven more times on the common vector, and must neither answer itself nor push others out.
+    rows = [(i, p.tolist(), 0) for i, p in enumerate(points)] + [(3, points[100].tolist(), 0)] * 7
+    table = spark.createDataFrame(rows, SCHEMA.replace("float", "double"))
+    found = {}
+    for r in nearest(table, table.where("vec_id >= 100")).orderBy("query_id", "rank").collect():
+        found.setdefault(r.query_id, []).append(r.vec_id)
+    assert found == {i: [3] * 5 for i in range(100, 700)}
+    own = nearest(table, table.where((F.col("vec_id") == 3) & (F.col("embedding")[0] == float(points[100][0]))))
+    assert [r.vec_id for r in own.orderBy("rank").collect()] == [100, 101, 102, 103, 104]
+
+
 def test_fewer_rows_than_asked_are_all_found(spark):
     table = spark.createDataFrame(vectors()[:3], SCHEMA)
     assert [r.rank for r in nearest(table, table.where("vec_id = 0")).orderBy("rank").collect()] == [1, 2]
