@@ -231,17 +231,22 @@ def without_repeats(documents: DataFrame, length: int = 50, key: str = "doc_id",
         return pa.Table.from_pylist(list(rows), schema=SENT)
 
     def triggers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each block's triggers, to their buckets; of those that documents of the block share, one document's."""
+        """Each block's triggers, to their buckets; of those that documents of the block share, those of the smallest id.
+
+        Several documents can have that id, or none.  Each of them is sent, as a
+        smaller one may lie in another block.
+        """
         for rows in batches:
             for block in blocks(rows):
                 phrases = parse(block, length)[0]
                 found = np.zeros(len(phrases), dtype=TRIGGER)
                 for name in ("doc", "check", "trigger"):
                     found[name] = phrases[name]
-                first = first_of(np.lexsort((found["check"], found["doc"], found["trigger"])), found["trigger"])
+                order = np.lexsort((found["check"], found["doc"], found["trigger"]))
+                first = first_of(order, found["trigger"])
                 other = found["doc"] != found["doc"][first]
+                own = ~other & (first_of(order, found) == np.arange(len(found)))
                 found["shared"][first[other]] = True
-                own = first == np.arange(len(found))
                 yield from table(send(found[own], found["trigger"][own] % buckets, "records")).to_batches()
                 yield from table({"to": int(found["trigger"][0] % buckets), "settled": pack(found[other])} for _ in range(bool(other.any()))).to_batches()
 

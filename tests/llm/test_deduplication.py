@@ -6,6 +6,7 @@ from collections import defaultdict
 import pytest
 import xxhash
 
+from starledger.llm import repeated_passages
 from starledger.llm.repeated_passages import without_repeats
 from starledger.llm.simhash import drop_near_duplicates, fingerprint_links, near_duplicates
 
@@ -101,5 +102,18 @@ def test_repeated_passages_match_brute_force(spark, length):
     assert sorted(digest, key=str) == plain_repeats(rows, length)
 
 
+@pytest.mark.parametrize("key", [None, 7])
+def test_passages_of_another_partition_leave_all_documents_that_share_an_id(spark, monkeypatch, key):
+    monkeypatch.setattr(repeated_passages, "SLICE_BYTES", 64)
+    rng = random.Random(12)
+    passage = words(rng, 30)
+    holder = [(1, words(rng, 5) + " " + passage, None, None, 0)]
+    others = [(key, f"{words(rng, 8)} {passage} {words(rng, 8)}", None, None, 0) for _ in range(12)]
+    table = documents(spark, spark.sparkContext.parallelize([holder, others], 2).flatMap(list))
+    found = without_repeats(table).collect()
+    digest = [(r.doc_id, r.n_bytes, sum(x.end - x.start for x in r.removed), len(r.removed), bytes(r.kept)) for r in found]
+    assert sorted(digest, key=str) == plain_repeats(holder + others, 50)
+
+
 def test_repeated_passages_of_an_empty_table(spark):
     assert without_repeats(documents(spark, [])).count() == 0
