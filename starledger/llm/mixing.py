@@ -56,7 +56,8 @@ def mix(documents: DataFrame, weights: tuple[int, ...] = (5, 2, 1), most_repeats
     text share a hash, so they are taken or left together.
 
     Null sources form a source of their own, null texts have size 0, and null
-    ids are hashed like any other.  Columns of the documents named like one of
+    ids are hashed like any other.  A source without words has target 0, which
+    all its documents fit into, so each is taken once.  Columns of the documents named like one of
     the four added are replaced.
     """
     hashed = F.shiftrightunsigned(F.xxhash64(F.lit(seed), key, text), 64 - BITS * LEVELS)
@@ -82,9 +83,9 @@ def mix(documents: DataFrame, weights: tuple[int, ...] = (5, 2, 1), most_repeats
             F.coalesce(F.max(F.when(~beyond, F.col("upto"))), F.lit(0)).alias("used"),
             F.min_by("words", F.when(beyond, F.col("bucket"))).alias("at_edge"),
         )
-        edges = edges.alias("e").join(ends.alias("n"), F.expr("e.source <=> n.source")).select(
-            "e.source", "source_size", "target", "whole", (F.col("left") - F.col("used")).alias("left"), "n.at_edge",
-            F.shiftleft("edge", rest).alias("threshold"),
+        edges = edges.alias("e").join(ends.alias("n"), F.expr("e.source <=> n.source"), "left").select(
+            "e.source", "source_size", "target", "whole", (F.col("left") - F.coalesce("used", F.lit(0))).alias("left"), "n.at_edge",
+            F.coalesce(F.shiftleft("edge", rest), "e.threshold").alias("threshold"),
         ).checkpoint()
     # The last bucket is one document: it is taken if that brings the source nearer to its target.
     edges = edges.withColumn("threshold", F.col("threshold") + F.coalesce(F.col("at_edge") < 2 * F.col("left"), F.lit(False)).cast("int"))

@@ -83,6 +83,12 @@ def test_mix_comes_near_every_target_and_agrees_with_itself(spark):
     assert mix(documents(spark, [])).count() == 0
 
 
+def test_a_source_without_words_keeps_its_target(spark):
+    rows = [(i, t, "en", "blank", 0) for i, t in enumerate([None, "", " \t\n", None])] + [(i, "some words " * i, "en", "full", 0) for i in range(10, 20)]
+    found = mix(documents(spark, rows)).where("source = 'blank'").select("size", "source_size", "target", "repeats").collect()
+    assert [tuple(r) for r in found] == [(0, 0, 0.0, 1)] * 4
+
+
 def test_columns_with_clashing_names_are_kept(spark):
     names = ["bucket", "position", "row", "place", "start", "whole", "threshold", "left", "at_edge", "hash", "words", "component_id", "copies"]
     table = documents(spark).withColumns({name: F.lit(name) for name in names})
