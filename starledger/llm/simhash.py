@@ -119,6 +119,20 @@ def fingerprint_links(fingerprints: DataFrame, max_bits: int) -> DataFrame:
     )
 
 
+def fingerprint_groups(documents: DataFrame, shingle_words: int, max_bits: int, text: str, key: str) -> tuple[DataFrame, DataFrame]:
+    """(key, fingerprint) of every document, and (fingerprint, least, root) of every fingerprint.
+
+    least is the smallest key with that fingerprint.  root, the smallest
+    fingerprint reachable over links, tells the groups apart whatever their keys.
+    """
+    prints = with_fingerprint(documents.select(key, text), shingle_words, text).select(key, "fingerprint").checkpoint()
+    distinct = prints.groupBy("fingerprint").agg(F.min(key).alias("least")).checkpoint()
+    roots = connected_components(fingerprint_links(distinct.select("fingerprint"), max_bits))
+    return prints, distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
+        "fingerprint", "least", F.coalesce("component", "fingerprint").alias("root")
+    )
+
+
 def near_duplicates(documents: DataFrame, shingle_words: int, max_bits: int, text: str = "text", key: str = "doc_id") -> DataFrame:
     """One row per document: key, fingerprint (long) and component_id.
 
@@ -129,12 +143,7 @@ def near_duplicates(documents: DataFrame, shingle_words: int, max_bits: int, tex
     fingerprint 0 and are linked like any others; repeated rows are returned
     as often as they occur.  An empty table gives no rows.
     """
-    prints = with_fingerprint(documents.select(key, text), shingle_words, text).select(key, "fingerprint").checkpoint()
-    distinct = prints.groupBy("fingerprint").agg(F.min(key).alias("least")).checkpoint()
-    roots = connected_components(fingerprint_links(distinct.select("fingerprint"), max_bits))
-    grouped = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
-        "fingerprint", "least", F.coalesce("component", "fingerprint").alias("root")
-    )
+    prints, grouped = fingerprint_groups(documents, shingle_words, max_bits, text, key)
     least = grouped.groupBy("root").agg(F.min("least").alias("component_id"))
     return prints.join(grouped.join(least, "root").select("fingerprint", "component_id"), "fingerprint").select(
         key, "fingerprint", "component_id"
@@ -142,21 +151,23 @@ def near_duplicates(documents: DataFrame, shingle_words: int, max_bits: int, tex
 
 
 def drop_near_duplicates(documents: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:
-    """The documents less all but one of each near-duplicate component: the one with the smallest doc_id stays.
+    """The documents less all but one of each near-duplicate group: one with the smallest doc_id stays.
 
-    Of the rows that repeat a doc_id, one stays at most.  Where a whole
-    component lacks ids, one row of each fingerprint stays.
+    Exactly one row of each group stays, also where groups share a doc_id, a
+    doc_id is repeated within a group, or a whole group lacks ids.
     """
-    rows = near_duplicates(documents, shingle_words, max_bits).checkpoint()
-    first = F.min(F.when(F.col("doc_id") == F.col("component_id"), F.col("fingerprint"))).alias("fingerprint")
-    kept = rows.where("doc_id is not null").groupBy("doc_id").agg(F.count("*").alias("copies"), first).where("fingerprint is not null")
+    prints, grouped = fingerprint_groups(documents, shingle_words, max_bits, "text", "doc_id")
+    first = F.min(F.struct(F.col("least").isNull(), F.col("least").alias("doc_id"), "fingerprint")).alias("first")
+    kept = grouped.groupBy("root").agg(first).select("first.doc_id", "first.fingerprint").checkpoint()
+    copies = prints.where("doc_id is not null").groupBy("doc_id").agg(F.count("*").alias("copies"))
+    lacking = kept.where("doc_id is null").withColumn("copies", F.lit(None).cast("long"))
+    kept = kept.join(copies, "doc_id").select("doc_id", "fingerprint", "copies").union(lacking).checkpoint()
     found = documents.join(kept.where("copies = 1"), "doc_id", "left_semi").select(documents.columns)
-    repeated = kept.where("copies > 1").select("doc_id", "fingerprint").union(
-        rows.where("doc_id is null and component_id is null").select("doc_id", "fingerprint").distinct()
-    )
-    if repeated.isEmpty():
+    # An id that several rows have, or none, doesn't tell which row to keep: the fingerprint does.
+    unclear = kept.where("copies is null or copies > 1").select("doc_id", "fingerprint")
+    if unclear.isEmpty():
         return found
-    rest = documents.alias("d").join(repeated.alias("r"), F.expr("d.doc_id <=> r.doc_id"), "left_semi")
+    rest = documents.join(unclear.select("doc_id"), "doc_id", "left_semi").select(documents.columns).union(documents.where("doc_id is null"))
     same = F.expr("d.doc_id <=> r.doc_id and d.fingerprint = r.fingerprint")
-    again = with_fingerprint(rest, shingle_words).alias("d").join(repeated.alias("r"), same, "left_semi")
+    again = with_fingerprint(rest, shingle_words).alias("d").join(unclear.alias("r"), same, "left_semi")
     return found.union(again.dropDuplicates(["doc_id", "fingerprint"]).select(documents.columns))

@@ -65,11 +65,23 @@ def test_links_connect_what_lies_within_the_distance(spark, max_bits):
 
 
 def test_one_document_of_each_group_stays(spark):
-    kept = drop_near_duplicates(documents(spark), 3, 3)
+    rng = random.Random(21)
+    rows = odd_rows()
+    # Unrelated texts under one id, and near copies without any id.
+    rows += [(7, words(rng, 50), "en", "s1", 0) for _ in range(3)]
+    long = words(rng, 3000)
+    rows += [(None, long + end, "en", "s1", 0) for end in ("", " a", " b", " c d", " e")]
+    prints = [plain_simhash(t) for _, t, *_ in rows]
+    values = sorted(set(prints))
+    root = groups(values, [(a, b) for i, a in enumerate(values) for b in values[i:] if (a ^ b).bit_count() <= 3])
+    assert len({root[p] for p in prints[-5:]}) == 1 < len(set(prints[-5:]))
+    least = {}
+    for (d, *_), p in zip(rows, prints):
+        least[root[p]] = min(float("inf") if d is None else d, least.get(root[p], float("inf")))
+    kept = drop_near_duplicates(documents(spark, rows), 3, 3)
     assert kept.columns == documents(spark).columns
-    ids = [r.doc_id for r in kept.collect() if r.doc_id is not None]
-    groups_ = {r.doc_id: r.component_id for r in near_duplicates(documents(spark), 3, 3).collect() if r.doc_id == r.component_id}
-    assert sorted(ids) == sorted(groups_)
+    found = [(root[plain_simhash(r.text)], float("inf") if r.doc_id is None else r.doc_id) for r in kept.collect()]
+    assert sorted(found) == sorted(least.items())
     assert drop_near_duplicates(documents(spark, []), 3, 3).count() == 0
 
 
