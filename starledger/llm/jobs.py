@@ -13,11 +13,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import job_folder, shared_root
+from . import personal_data, secret_scan
+from .fill_in_middle import infilled, restored
 from .mixing import mix
 from .packing import pack
-from .personal_data import KINDS, with_personal_data
 from .quality import with_quality
 from .repeated_passages import without_repeats
+from .resampling import importance_ranks
 from .samples import held_out
 from .sharding import shuffle_into_shards
 from .simhash import near_duplicates
@@ -33,8 +35,8 @@ def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
 
 
 def vocabulary() -> str:
-    """Ranks of the byte-level BPE vocabulary, in the folder that the environment variable TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    """The byte-level BPE tokenizer's file, in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -96,13 +98,39 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
-    """Number and places of the personal data in each document."""
-    found = with_personal_data(read(spark, folder, "documents")).select("doc_id", "personal_data")
+def span_digest(found: DataFrame, column: str, kinds: tuple[str, ...]) -> DataFrame:
+    """Number of spans of each kind that fixed patterns found, a checksum of these, and the list of all spans."""
     listed = lambda spans: F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])))
-    fixed = F.filter("personal_data", lambda s: s["pattern"])
+    fixed = F.filter(column, lambda s: s["pattern"])
     count = lambda kind: F.size(F.filter(fixed, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
-    return found.select("doc_id", *map(count, KINDS), F.sha2(listed(fixed).cast("binary"), 256).alias("base_sha256"), listed("personal_data").alias("spans"))
+    return found.select("doc_id", *map(count, kinds), F.sha2(listed(fixed).cast("binary"), 256).alias("base_sha256"), listed(column).alias("spans"))
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Number and places of the personal data in each document."""
+    found = personal_data.with_personal_data(read(spark, folder, "documents")).select("doc_id", "personal_data")
+    return span_digest(found, "personal_data", personal_data.KINDS)
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Number and places of the secrets in each document."""
+    found = secret_scan.with_secrets(read(spark, folder, "documents")).select("doc_id", "secrets")
+    return span_digest(found, "secrets", secret_scan.KINDS)
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How much each document resembles the benchmark's texts, and the twentieth of all documents drawn by that."""
+    return importance_ranks(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+
+
+def infilled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How each document is cut for filling in the middle, with checksums of the result and of the text restored from it."""
+    found = infilled(read(spark, folder, "documents")).select("doc_id", "infilled.*")
+    checksum = lambda text: F.sha2(text.cast("binary"), 256)
+    return found.select(
+        "doc_id", F.col("units").alias("n"), "form", "prefix_chars", "middle_chars",
+        checksum(F.col("text")).alias("output_sha256"), checksum(restored(F.col("text"), F.col("form"))).alias("restored_sha256"),
+    )
 
 
 def vector_groups(spark: SparkSession, folder: str) -> DataFrame:

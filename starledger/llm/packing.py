@@ -2,33 +2,57 @@
 
 from __future__ import annotations
 
-import os
+import json
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 #: How the vocabulary splits text before merging: contractions, words, numbers, symbols, white space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Bytes that the tokenizer's file writes as themselves; the others follow from character 256 on.
+VISIBLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
 #: Pieces that the rest of a document, after its full sequences, is cut into at most.
 REST_PIECES = 3
-#: Characters tokenized at a time.
-BATCH_CHARS = 4_000_000
+#: Tokens of finished sequences that a task holds before it passes them on.
+HELD_TOKENS = 1_000_000
 
 
-def load_encoding(ranks_file: str):
-    """The byte-level BPE encoding of a file of base64 tokens and ranks; special tokens in a text are ordinary text."""
-    import base64
+class Encoder:
+    """Token ids of texts by a byte-level BPE tokenizer's JSON file, special tokens in a text included.
+
+    The ids are those of the tokenizers library.  A faster one with the same
+    vocabulary gives them, except for texts with more white space in a row than
+    that can take.
+    """
+
+    def __init__(self, tokenizer_file: str):
+        with open(tokenizer_file, encoding="utf-8") as lines:
+            content = json.load(lines)
+        hidden = sorted(set(range(256)) - set(VISIBLE))
+        byte = {chr(b): b for b in VISIBLE} | {chr(256 + i): b for i, b in enumerate(hidden)}
+        ranks = {bytes(byte[c] for c in token): rank for token, rank in content["model"]["vocab"].items()}
+        special = {token["content"]: token["id"] for token in content["added_tokens"]}
+        self.file, self.fast = tokenizer_file, tiktoken.Encoding(tokenizer_file, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
+
+    def ids(self, text: str) -> np.ndarray:
+        try:
+            return self.fast.encode_to_numpy(text, allowed_special="all")
+        except ValueError:
+            return np.array(Tokenizer.from_file(self.file).encode(text, add_special_tokens=False).ids, dtype=np.uint32)
 
-    import tiktoken
 
-    with open(ranks_file, "rb") as lines:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding(os.path.basename(ranks_file), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+@lru_cache(maxsize=1)
+def load_encoder(tokenizer_file: str) -> Encoder:
+    """The encoder of this file, read once by each Python worker."""
+    return Encoder(tokenizer_file)
 
 
 def cut_lengths(tokens: int, capacity: int) -> list[int]:
@@ -88,7 +112,7 @@ class HarmonicPacker:
             yield from self.close(sequence)
 
 
-def pack(documents: DataFrame, ranks_file: str, capacity: int = 1024, end_token: int = 0, key: str = "doc_id", text: str = "text") -> DataFrame:
+def pack(documents: DataFrame, tokenizer_file: str, capacity: int = 1024, end_token: int = 0, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Pieces of all documents, placed in sequences of at most capacity tokens.
 
     Returns key, start (the document's tokens before the piece), length, tokens
@@ -106,16 +130,16 @@ def pack(documents: DataFrame, ranks_file: str, capacity: int = 1024, end_token:
         return pa.RecordBatch.from_arrays([pa.array(c, type=f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding, packer, out, held = load_encoding(ranks_file), HarmonicPacker(capacity, TaskContext.get().partitionId() << 40), [], 0
+        encoder, packer, out, held = load_encoder(tokenizer_file), HarmonicPacker(capacity, TaskContext.get().partitionId() << 40), [], 0
         for rows in batches:
             for doc, content in zip(rows.column(0).to_pylist(), rows.column(1)):
-                ids = np.append(encoding.encode_to_numpy(content.as_py() or ""), np.uint32(end_token)).astype("<u4")
+                ids = np.append(encoder.ids(content.as_py() or ""), np.uint32(end_token)).astype("<u4")
                 start = 0
                 for length in cut_lengths(len(ids), capacity):
                     out += packer.add((doc, start, length, ids[start : start + length].tobytes(), len(ids)))
                     start += length
                 held += len(ids)
-                if held > BATCH_CHARS and out:
+                if held > HELD_TOKENS and out:
                     yield batch(out)
                     out, held = [], 0
         out += packer.finish()

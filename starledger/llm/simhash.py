@@ -8,13 +8,15 @@ from math import ceil, log2
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .graphs import connected_components, local_components
 
 #: Distinct fingerprints that one region of the search should start from.
 REGION_SIZE = 4096
+#: Variants that one task compares at a time, about; variants made at a time.
+SLICE_VARIANTS, STEP = 2_000_000, 1 << 20
 
 
 def simhash(text: str | None, shingle_words: int) -> int:
@@ -38,14 +40,14 @@ def simhash(text: str | None, shingle_words: int) -> int:
     return int(np.packbits(counts * 2 > n, bitorder="little").view(np.int64)[0])
 
 
-def with_fingerprint(documents: DataFrame, shingle_words: int, text: str = "text") -> DataFrame:
-    """The documents with their SimHash in a column fingerprint (long)."""
+def with_fingerprint(documents: DataFrame, shingle_words: int, text: str = "text", into: str = "fingerprint") -> DataFrame:
+    """The documents with their SimHash in a column of longs."""
 
     @F.pandas_udf("long")
     def hashed(texts: pd.Series) -> pd.Series:
         return pd.Series([simhash(t, shingle_words) for t in texts], dtype="int64")
 
-    return documents.withColumn("fingerprint", hashed(text))
+    return documents.withColumn(into, hashed(text))
 
 
 def _flips(max_bits: int) -> tuple[np.ndarray, np.ndarray]:
@@ -62,6 +64,40 @@ def _flips(max_bits: int) -> tuple[np.ndarray, np.ndarray]:
     return np.array(near, dtype=np.uint64), np.array(far, dtype=np.uint64)
 
 
+def collisions(prints: np.ndarray, region: int, lead: int, part: int, parts: int, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Links between fingerprints that share a variant in this region, of those variants whose hash falls to this part.
+
+    The variants are made in steps, and those of other parts dropped at once, so
+    memory depends on the part's own variants, however many near copies there are.
+    """
+    near, far = _flips(max_bits)
+    shift, even = np.uint64(64 - lead), np.bitwise_count(prints) % 2 == 0
+    away = (prints >> shift) ^ np.uint64(region)
+    variants, members, outer = [np.empty(0, np.uint64)], [np.empty(0, np.int64)], [np.empty(0, bool)]
+    for flips, who, is_far in ((near, np.ones(len(prints), dtype=bool), False), (far, even, True)):
+        for pattern in np.unique(away[who]):
+            masks = flips[flips >> shift == pattern]
+            at = np.flatnonzero(who & (away == pattern))
+            step = max(1, STEP // max(1, len(masks)))
+            for some in (at[i : i + step] for i in range(0, len(at), step)):
+                made = (prints[some, None] ^ masks[None, :]).ravel()
+                mine = np.flatnonzero((made * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)) % np.uint64(parts) == part)
+                variants.append(made[mine])
+                members.append(some[mine // len(masks)])
+                outer.append(np.full(len(mine), is_far))
+    variants, members, outer = map(np.concatenate, (variants, members, outer))
+    order = np.lexsort((outer, variants))
+    variants, members, outer = variants[order], members[order], outer[order]
+    first = np.flatnonzero(np.r_[True, variants[1:] != variants[:-1]][: len(variants)])
+    centre = np.repeat(first, np.diff(np.r_[first, len(variants)]))
+    use = ~outer[centre] & (members[centre] != members)
+    a, b = members[centre][use], members[use]
+    close = np.bitwise_count(prints[a] ^ prints[b]) <= max_bits
+    root = local_components(len(prints), a[close], b[close])
+    linked = np.flatnonzero(root != np.arange(len(prints)))
+    return prints[linked], prints[root[linked]]
+
+
 def fingerprint_links(fingerprints: DataFrame, max_bits: int) -> DataFrame:
     """Links (a, b) that join all distinct fingerprints within max_bits of each other, directly or over others.
 
@@ -75,48 +111,30 @@ def fingerprint_links(fingerprints: DataFrame, max_bits: int) -> DataFrame:
 
     Variants are not shuffled one by one.  A region holds all variants with the
     same leading bits; a fingerprint is sent to the regions it reaches and its
-    variants are made there.  The number of regions grows with the number of
-    distinct fingerprints, so a region stays a bounded piece of work.
+    variants are made there.  A region crowded by near copies is dealt to several
+    tasks, by a hash of the variants, so that each has a bounded number of them.
     """
     count = fingerprints.count()
     lead = min(20, max(1, ceil(log2(max(2, count / REGION_SIZE)))))
     near, far = _flips(max_bits)
-    shift = np.uint64(64 - lead)
-    reach = [sorted({int(x) for x in np.unique(f >> shift)}) for f in (near, np.concatenate([near, far]))]
-    patterns = [F.array(*(F.lit(x) for x in r)) for r in reach]
+
+    def reach(flips: np.ndarray) -> Column:
+        """How the leading bits of variants differ from the fingerprint's, and how many variants do so."""
+        return F.array(*(F.struct(F.lit(int(x)).alias("away"), F.lit(int(n)).alias("variants")) for x, n in zip(*np.unique(flips >> np.uint64(64 - lead), return_counts=True))))
+
+    top = F.shiftrightunsigned("fingerprint", 64 - lead)
+    reached = F.when(F.bit_count("fingerprint") % 2 == 0, reach(np.concatenate([near, far]))).otherwise(reach(near))
+    sent = fingerprints.select("fingerprint", F.explode(reached).alias("to")).select("fingerprint", top.bitwiseXOR(F.col("to.away").cast("long")).alias("region"), "to.variants")
+    crowded = sent.groupBy("region").agg(F.ceil(F.sum("variants") / SLICE_VARIANTS).cast("int").alias("parts")).where("parts > 1")
+    parts = F.coalesce("parts", F.lit(1))
+    dealt = sent.join(F.broadcast(crowded), "region", "left").select("fingerprint", "region", parts.alias("parts"), F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"))
 
     def collide(rows: pd.DataFrame) -> pd.DataFrame:
         prints = rows["fingerprint"].to_numpy().view(np.uint64)
-        even = np.bitwise_count(prints) % 2 == 0
-        away = (prints >> shift) ^ np.uint64(rows["region"].iloc[0])
-        variants, members, outer = [], [], []
-        for flips, who, is_far in ((near, np.ones(len(prints), dtype=bool), False), (far, even, True)):
-            for pattern in np.unique(away[who]):
-                masks = flips[flips >> shift == pattern]
-                at = np.flatnonzero(who & (away == pattern))
-                variants.append((prints[at, None] ^ masks[None, :]).ravel())
-                members.append(np.repeat(at, len(masks)))
-                outer.append(np.full(len(at) * len(masks), is_far))
-        variants, members, outer = map(np.concatenate, (variants, members, outer))
-        order = np.lexsort((outer, variants))
-        variants, members, outer = variants[order], members[order], outer[order]
-        first = np.flatnonzero(np.r_[True, variants[1:] != variants[:-1]])
-        size = np.diff(np.r_[first, len(variants)])
-        centre = np.repeat(first, size)
-        use = ~outer[centre] & (members[centre] != members)
-        a, b = members[centre][use], members[use]
-        close = np.bitwise_count(prints[a] ^ prints[b]) <= max_bits
-        root = local_components(len(prints), a[close], b[close])
-        linked = np.flatnonzero(root != np.arange(len(prints)))
-        signed = prints.view(np.int64)
-        return pd.DataFrame({"a": signed[linked], "b": signed[root[linked]]})
+        a, b = collisions(prints, *(int(x) for x in (rows["region"].iloc[0], lead, rows["part"].iloc[0], rows["parts"].iloc[0], max_bits)))
+        return pd.DataFrame({"a": a.view(np.int64), "b": b.view(np.int64)})
 
-    top = F.shiftrightunsigned("fingerprint", 64 - lead)
-    reached = F.when(F.bit_count("fingerprint") % 2 == 0, patterns[1]).otherwise(patterns[0])
-    return (
-        fingerprints.select("fingerprint", F.explode(F.transform(reached, lambda x: top.bitwiseXOR(x.cast("long")))).alias("region"))
-        .groupBy("region").applyInPandas(collide, "a long, b long")
-    )
+    return dealt.groupBy("region", "part").applyInPandas(collide, "a long, b long")
 
 
 def fingerprint_groups(documents: DataFrame, shingle_words: int, max_bits: int, text: str, key: str) -> tuple[DataFrame, DataFrame]:
@@ -168,6 +186,6 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int, max_bits: int
     if unclear.isEmpty():
         return found
     rest = documents.join(unclear.select("doc_id"), "doc_id", "left_semi").select(documents.columns).union(documents.where("doc_id is null"))
-    same = F.expr("d.doc_id <=> r.doc_id and d.fingerprint = r.fingerprint")
-    again = with_fingerprint(rest, shingle_words).alias("d").join(unclear.alias("r"), same, "left_semi")
-    return found.union(again.dropDuplicates(["doc_id", "fingerprint"]).select(documents.columns))
+    same = F.expr("d.doc_id <=> r.doc_id and d.`its fingerprint` = r.fingerprint")
+    again = with_fingerprint(rest, shingle_words, into="its fingerprint").alias("d").join(unclear.alias("r"), same, "left_semi")
+    return found.union(again.dropDuplicates(["doc_id", "its fingerprint"]).select(documents.columns))

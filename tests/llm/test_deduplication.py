@@ -1,14 +1,17 @@
 """SimHash groups and repeated passages against brute force over small rows."""
 
 import random
+import tracemalloc
 from collections import defaultdict
 
+import numpy as np
 import pytest
 import xxhash
 
-from starledger.llm import repeated_passages
+from starledger.llm import repeated_passages, simhash
+from starledger.llm.graphs import local_components
 from starledger.llm.repeated_passages import without_repeats
-from starledger.llm.simhash import drop_near_duplicates, fingerprint_links, near_duplicates
+from starledger.llm.simhash import collisions, drop_near_duplicates, fingerprint_links, near_duplicates
 
 from .helpers import documents, odd_rows, words
 
@@ -64,6 +67,28 @@ def test_links_connect_what_lies_within_the_distance(spark, max_bits):
     assert groups(values, links) == near
 
 
+def test_crowded_regions_are_dealt_to_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(simhash, "SLICE_VARIANTS", 3000)
+    monkeypatch.setattr(simhash, "STEP", 700)
+    test_links_connect_what_lies_within_the_distance(spark, 3)
+
+
+def test_memory_stays_bounded_for_many_near_copies():
+    rng = np.random.default_rng(3)
+    flips = np.uint64(1) << rng.integers(0, 64, (20_000, 6)).astype(np.uint64)
+    prints = np.unique(np.uint64(0x0123456789ABCDEF) ^ np.bitwise_xor.reduce(flips[:, : 3], axis=1))
+    parts, found = 10, []
+    tracemalloc.start()
+    for part in range(parts):
+        found.append(np.array(collisions(prints, 0, 1, part, parts, 3)))
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(prints) > 14_000 and most < 200 << 20
+    # Nearly all copies lie in one half of the space, so the links of that region join nearly all.
+    a, b = np.searchsorted(prints, np.concatenate(found, axis=1))
+    assert np.bincount(local_components(len(prints), a, b)).max() > 0.9 * len(prints)
+
+
 def test_one_document_of_each_group_stays(spark):
     rng = random.Random(21)
     rows = odd_rows()

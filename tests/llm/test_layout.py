@@ -9,7 +9,7 @@ from tokenizers import Tokenizer
 
 from starledger.llm.jobs import vocabulary
 from starledger.llm.mixing import mix, mixing_targets
-from starledger.llm.packing import cut_lengths, pack
+from starledger.llm.packing import cut_lengths, load_encoder, pack
 from starledger.llm.sharding import shuffle_into_shards
 from starledger.llm.simhash import drop_near_duplicates
 from starledger.session import job_folder
@@ -95,3 +95,14 @@ def test_columns_with_clashing_names_are_kept(spark):
     for found in (mix(table), shuffle_into_shards(table, job_folder(spark, "test")), drop_near_duplicates(table, 3, 3)):
         assert set(table.columns) <= set(found.columns)
         assert found.where(" and ".join(f"`{name}` = '{name}'" for name in names)).count() == found.count() > 0
+
+
+def test_ids_are_those_of_the_tokenizers_library():
+    encoder, tokenizer = load_encoder(vocabulary()), Tokenizer.from_file(vocabulary())
+    rng = np.random.default_rng(1)
+    texts = ["hello <|endoftext|> world", "<|endoftext|><|endoftext|>", "a <|endoftext | >", "it's we'll  DON'T \n\n x ", " " * 2_000_000, "x" + "\n " * 700_000 + "y"]
+    for _ in range(300):
+        texts.append("".join(map(chr, rng.choice([*range(1, 0xD800), *range(0xE000, 0x11000), *range(0x1F300, 0x1F700)], 30))))
+        texts.append("".join(rng.choice(list("ab1 '\n\t é漢.,"), 40)))
+    for text in texts:
+        assert encoder.ids(text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids, text[:50]
