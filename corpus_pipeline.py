@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starledger.llm.jobs import read, vocabulary
@@ -24,9 +24,16 @@ from starledger.session import job_folder
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
+def set_aside(docs: DataFrame, *names: str) -> tuple[DataFrame, list[Column]]:
+    """The documents with their columns of these names renamed, and the columns that turn them back into what they were."""
+    aside = {c: f"document's {c}" for c in docs.columns if c.lower() in names}
+    return docs.withColumnsRenamed(aside), [F.col(f"`{aside.get(c, c)}`").alias(c) for c in docs.columns]
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents whose toxicity is below one half; columns as they were."""
-    return with_toxicity(docs, read(spark, sf_dir, "labels")).where("toxicity.score < 0.5").select(docs.columns)
+    docs, columns = set_aside(docs, "toxicity")
+    return with_toxicity(docs, read(spark, sf_dir, "labels")).where("toxicity.score < 0.5").select(columns)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,14 +43,16 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents with personal data replaced by its kind; n_chars follows."""
-    text = redacted("text", "personal_data")
-    return with_personal_data(docs).withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    docs, columns = set_aside(docs, "personal_data")
+    clean = with_personal_data(docs).withColumn("text", redacted("text", "personal_data"))
+    return clean.withColumn("n_chars", F.length("text").cast("long")).select(columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that the mix of sources takes, as often as it takes them."""
+    docs, columns = set_aside(docs, "size", "source_size", "target", "repeats")
     copies = F.explode(F.array_repeat(F.lit(1), F.col("repeats"))).alias("mixed copy")
-    return mix(docs).select("*", copies).select(docs.columns)
+    return mix(docs).select("*", copies).select(columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
