@@ -67,3 +67,25 @@ def mean_price(total, lines) -> Column:
     mean = _col(total) / F.nullif(_col(lines), F.lit(0))
     allowance = F.signum(mean).cast("decimal(1,0)") * F.lit("0.000000000000000001").cast("decimal(18,18)")
     return F.round(mean.cast("decimal(38,20)") + allowance, 1).cast("double")
+
+
+def cents_quotient(total, times, by) -> Column:
+    """``total * times / by`` in cents, to 18 decimals; ``total`` is money, the others are whole numbers.
+
+    Whole cents are divided exactly, so only the fraction of a cent is cut.
+    """
+    product = (_col(total) * 100).cast("decimal(24,0)") * _col(times).cast("decimal(14,0)")
+    divisor = _col(by).cast("decimal(14,0)")
+    whole = F.call_function("div", product, divisor).cast("decimal(19,0)")
+    return whole + (product % divisor).cast("decimal(20,5)") / divisor
+
+
+def cents_to_money(cents) -> Column:
+    """A sum of ``cents_quotient`` rounded to whole cents, halves away from zero, as money.
+
+    Fractions such as a third are cut, which can put a sum that is exactly a
+    half just below it.  The rounding allows for that.
+    """
+    c = _col(cents)
+    allowance = F.signum(c).cast("decimal(1,0)") * F.lit("0.000000000001").cast("decimal(12,12)")
+    return money(F.round(c + allowance, 0).cast("decimal(26,0)") / 100)

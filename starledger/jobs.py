@@ -17,24 +17,31 @@ from pyspark.sql import functions as F
 
 from starledger.operators import dimensions
 from starledger.plans import (
+    anomalies,
     baskets,
     cube,
     cumulative,
+    drivers,
     estimates,
     fulfilment,
     geography,
     incremental,
     migration,
     modeling,
+    overlap,
     part_to_whole,
     performance,
+    prices,
     profit,
     publish,
     quality,
     reconcile,
     reports,
     repurchase,
+    sampling,
     segmentation,
+    sequences,
+    spells,
     trends,
     warehouse,
 )
@@ -337,6 +344,60 @@ def customer_product_recommendations(spark: SparkSession, folder: str, k: int =
     return baskets.customer_product_recommendations(star.sales, star.products, k)
 
 
+def sales_change_drivers(spark: SparkSession, folder: str, base=drivers.BASE, current=drivers.CURRENT) -> DataFrame:
+    star = load_star(spark, folder)
+    return drivers.sales_change_drivers(star.sales, star.products, base, current)
+
+
+def open_orders_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    return fulfilment.open_orders_by_day(load_star(spark, folder).sales)
+
+
+def price_before_order(spark: SparkSession, folder: str) -> DataFrame:
+    return prices.price_before_order(load_star(spark, folder).sales)
+
+
+def customer_purchase_spells(spark: SparkSession, folder: str, gap: int = 90) -> DataFrame:
+    return spells.customer_purchase_spells(load_star(spark, folder).sales, gap)
+
+
+def repurchase_survival(spark: SparkSession, folder: str) -> DataFrame:
+    return spells.repurchase_survival(load_star(spark, folder).sales)
+
+
+def frequent_product_sequences(spark: SparkSession, folder: str, min_percent: float = 1.0) -> DataFrame:
+    star = load_star(spark, folder)
+    return sequences.frequent_product_sequences(star.sales, star.products, min_percent)
+
+
+def unusual_sales_days(spark: SparkSession, folder: str, factor: float = 5) -> DataFrame:
+    return anomalies.unusual_sales_days(load_star(spark, folder).sales, factor)
+
+
+def category_customer_overlap(
+    spark: SparkSession, folder: str, target: str | None = None, first_month: dt.date | None = None, last_month: dt.date | None = None
+) -> DataFrame:
+    """Customers that categories share in a range of months, from the summaries stored in target.
+
+    Without a target, summaries of the folder's order lines are stored first.
+    """
+    if target is None:
+        star, target = load_star(spark, folder), job_folder(spark, "customer_sketches")
+        overlap.monthly_customer_sketches(star.sales, star.products).write.parquet(target)
+    return overlap.category_customer_overlap(spark.read.parquet(target), first_month, last_month)
+
+
+def sampled_sales_totals(spark: SparkSession, folder: str, target: str | None = None, k: int = 10_000) -> DataFrame:
+    """Estimated sales per year and category from the sample stored in target.
+
+    Without a target, a sample of at most k of the folder's order lines is stored first.
+    """
+    if target is None:
+        star, target = load_star(spark, folder), job_folder(spark, "sales_sample")
+        sampling.priority_sample(star.sales, star.products, k).write.parquet(target)
+    return sampling.sampled_sales_totals(spark.read.parquet(target))
+
+
 # Materialised results.
 
 

@@ -1,15 +1,12 @@
-"""Order fulfilment: how fast dated order lines ship and how many ship late.
-
-One grouping per order month with mergeable aggregates only (counts, sums,
-maximum), so each map task sends one partial row per month to the shuffle.
-"""
+"""Order fulfilment: how fast dated order lines ship, how many ship late, and what is open on each day."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starledger.functions.calendar import month_start
+from starledger.functions.ratios import money
 from starledger.plans.trends import dated
 
 
@@ -50,3 +47,52 @@ WHERE order_date IS NOT NULL
 GROUP BY 1
 ORDER BY 1
 """
+
+
+def open_orders_by_day(sales: DataFrame) -> DataFrame:
+    """Per calendar day from the first to the last order date: orders and lines placed but not yet shipped.
+
+    A line is open from its order date until the day before it ships, and to the
+    end if it has no shipping date.  It is overdue from the day after its due
+    date.  An order with several open lines counts once a day.
+
+    Nothing is joined to the days that it spans.  Beginnings add one and ends take
+    one away, and running sums over the calendar give the days between.  For
+    orders, each line's span counts only where it reaches beyond the spans
+    that began before it.  An order has no more spans than there are days.
+    """
+    rows, day = dated(sales), F.col("order_date")
+    open_rows = rows.where("shipping_date is null or shipping_date > order_date")
+    step = lambda at, *signed: F.struct(at.alias("day"), *(value.alias(name) for name, value in signed))
+    line = [("open_lines", F.lit(1)), ("open_sales", F.coalesce("sales_amount", F.lit(0)))]
+    lines = open_rows.select(F.explode(F.array(step(day, *line), step(F.col("shipping_date"), *((n, -v) for n, v in line)))).alias("change"))
+    line_changes = lines.groupBy("change.day").agg(F.sum("change.open_lines").alias("open_lines"), F.sum("change.open_sales").alias("open_sales"))
+
+    overdue_from = F.when(F.col("due_date").isNotNull(), F.greatest(day, F.date_add("due_date", 1)))
+    kinds = F.array(F.struct(F.lit("open_orders").alias("kind"), day.alias("start")), F.struct(F.lit("overdue_orders").alias("kind"), overdue_from.alias("start")))
+    until = F.coalesce("shipping_date", F.lit("9999-12-31").cast("date"))
+    spans = (
+        open_rows.select("order_number", until.alias("until"), F.explode(kinds).alias("span")).where("order_number is not null and span.start < until")
+        .groupBy("order_number", "span.kind", "span.start").agg(F.max("until").alias("until"))
+    )
+    earlier = Window.partitionBy("order_number", "kind").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    pieces = spans.withColumn("start", F.greatest("start", F.max("until").over(earlier))).where("start < until")
+    changes = pieces.select("kind", F.explode(F.array(step(F.col("start"), ("n", F.lit(1))), step(F.col("until"), ("n", F.lit(-1))))).alias("change"))
+    order_changes = changes.groupBy("change.day").pivot("kind", ["open_orders", "overdue_orders"]).agg(F.sum("change.n"))
+
+    calendar = rows.agg(F.min("order_date").alias("a"), F.max("order_date").alias("b")).select(F.explode(F.sequence("a", "b")).alias("day"))
+    to_date = Window.orderBy("day")  # one row per calendar day
+    total = lambda c: F.coalesce(F.sum(c).over(to_date), F.lit(0))
+    return calendar.join(line_changes, "day", "left").join(order_changes, "day", "left").select(
+        "day", *(total(c).cast("long").alias(c) for c in ("open_orders", "overdue_orders", "open_lines")), money(total("open_sales")).alias("open_sales")
+    )
+
+
+OPEN_ORDERS_BY_DAY_SQL = """
+WITH f AS (SELECT * FROM fact_sales WHERE order_date IS NOT NULL),
+c AS (SELECT CAST(unnest(generate_series((SELECT min(order_date) FROM f), (SELECT max(order_date) FROM f), INTERVAL 1 DAY)) AS DATE) AS day)
+SELECT day, count(DISTINCT order_number) AS open_orders, count(DISTINCT order_number) FILTER (WHERE due_date < day) AS overdue_orders,
+       count(order_number) AS open_lines, coalesce(sum(sales_amount), 0) AS open_sales
+FROM c LEFT JOIN f ON order_date <= day AND (shipping_date > day OR shipping_date IS NULL)
+GROUP BY 1
+"""

@@ -4,19 +4,25 @@ import pytest
 
 from starledger import jobs
 from starledger.plans import (
+    anomalies,
     baskets,
     cube,
     cumulative,
+    drivers,
     estimates,
     fulfilment,
     geography,
     migration,
     modeling,
+    overlap,
     part_to_whole,
     performance,
+    prices,
     profit,
     quality,
     segmentation,
+    sequences,
+    spells,
     trends,
 )
 from tests.sqlcheck import assert_same_rows
@@ -59,6 +65,14 @@ CASES = [
     (jobs.sales_cube, cube.SALES_CUBE_SQL),
     (jobs.customer_segment_migration, migration.CUSTOMER_SEGMENT_MIGRATION_SQL),
     (jobs.products_bought_together, baskets.PRODUCTS_BOUGHT_TOGETHER_SQL),
+    (jobs.sales_change_drivers, drivers.SALES_CHANGE_DRIVERS_SQL),
+    (jobs.open_orders_by_day, fulfilment.OPEN_ORDERS_BY_DAY_SQL),
+    (jobs.price_before_order, prices.PRICE_BEFORE_ORDER_SQL),
+    (jobs.customer_purchase_spells, spells.CUSTOMER_PURCHASE_SPELLS_SQL),
+    (jobs.repurchase_survival, spells.REPURCHASE_SURVIVAL_SQL),
+    (jobs.category_customer_overlap, overlap.CATEGORY_CUSTOMER_OVERLAP_SQL),
+    (jobs.frequent_product_sequences, sequences.FREQUENT_PRODUCT_SEQUENCES_SQL),
+    (jobs.unusual_sales_days, anomalies.UNUSUAL_SALES_DAYS_SQL),
 ]
 
 
