@@ -197,9 +197,10 @@ def customer_segment_counts(spark: SparkSession, folder: str) -> DataFrame:
     return segmentation.customer_segment_counts(star.sales, star.customers)
 
 
-def customer_report(spark: SparkSession, folder: str) -> DataFrame:
+def customer_report(spark: SparkSession, folder: str, as_of=None, min_months: int = 12, vip_spend=5000) -> DataFrame:
+    """The customer report of a day (today by default)."""
     star = load_star(spark, folder)
-    return reports.customer_report(star.sales, star.customers)
+    return reports.customer_report(star.sales, star.customers, as_of, min_months, vip_spend)
 
 
 def product_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -408,10 +409,11 @@ def write_fact_sales_by_month(spark: SparkSession, folder: str, target: str | No
     return publish.read_fact_sales_by_month(spark, path)
 
 
-def publish_customer_report(spark: SparkSession, folder: str) -> DataFrame:
+def publish_customer_report(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+    """Publish the customer report of a day (today by default)."""
     star = load_star(spark, folder)
     root = job_folder(spark, "published")
-    return publish.publish_customer_report(spark, star.sales, star.customers, root)
+    return publish.publish_customer_report(spark, star.sales, star.customers, root, as_of)
 
 
 def publish_product_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -445,32 +447,25 @@ def refresh_sales_warehouse(
 # Incremental merges.
 
 
-def incremental_customer_totals_merge(
-    spark: SparkSession, folder: str, target: str | None = None, days: list | None = None, days_per_merge: int = 366
-) -> DataFrame:
-    """Merge the load days (all by default) that the customer totals in target lack, and return the totals.
+def _merged(spark: SparkSession, folder: str, totals: incremental.DailyTotals, target: str, days: list | None) -> DataFrame:
+    totals.merge_load_days(load_star(spark, folder).sales, target, days)
+    return totals.read(spark, target)
+
+
+def incremental_customer_totals_merge(spark: SparkSession, folder: str, target: str | None = None, days: list | None = None) -> DataFrame:
+    """Merge the load days that the customer totals in target lack, or the given ones anew, and return the totals.
 
-    Without a target, a new table begins.  A long backlog is caught up with
-    several days in one merge; the result is the same.
+    Without a target, a new table begins.
     """
-    target = target or job_folder(spark, "customer_totals")
-    sales = load_star(spark, folder).sales
-    incremental.merge_load_days(spark, sales, target, incremental.customer_totals_spec(), days, days_per_merge)
-    return incremental.read_customer_totals(spark, target)
+    return _merged(spark, folder, incremental.customer_totals(), target or job_folder(spark, "customer_totals"), days)
 
 
-def incremental_product_totals_merge(
-    spark: SparkSession, folder: str, target: str | None = None, days: list | None = None, days_per_merge: int = 366
-) -> DataFrame:
-    """Merge the load days (all by default) that the product totals in target lack, and return the totals.
+def incremental_product_totals_merge(spark: SparkSession, folder: str, target: str | None = None, days: list | None = None) -> DataFrame:
+    """Merge the load days that the product totals in target lack, or the given ones anew, and return the totals.
 
-    Without a target, a new table begins.  A long backlog is caught up with
-    several days in one merge; the result is the same.
+    Without a target, a new table begins.
     """
-    target = target or job_folder(spark, "product_totals")
-    sales = load_star(spark, folder).sales
-    incremental.merge_load_days(spark, sales, target, incremental.product_totals_spec(), days, days_per_merge)
-    return incremental.read_product_totals(spark, target)
+    return _merged(spark, folder, incremental.product_totals(), target or job_folder(spark, "product_totals"), days)
 
 
 # Streams over the order lines, read as a file stream and run to completion.
@@ -506,10 +501,13 @@ def stream_customer_threshold_crossing(spark: SparkSession, folder: str, target:
     )
 
 
-def stream_customer_report(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    star = load_star(spark, folder)
+def stream_customer_report(
+    spark: SparkSession, folder: str, target: str | None = None, as_of=None, min_months: int = 12, vip_spend=5000
+) -> DataFrame:
+    """The customer report of a day (today by default) over all lines streamed so far."""
+    target = target or job_folder(spark, "stream_customer_report")
     return stream_reports.stream_customer_report(
-        spark, _lines_stream(spark, folder), star.customers, target or job_folder(spark, "stream_customer_report")
+        spark, _lines_stream(spark, folder), load_star(spark, folder).customers, target, as_of, min_months, vip_spend
     )
 
 

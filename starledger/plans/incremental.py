@@ -1,50 +1,82 @@
 """Daily incremental totals: each load day's new order lines merged into a
 customer or product totals table, safe to rerun.
 
-Load days are UTC calendar days of ``loaded_at``.  A day is selected with a
-range predicate on ``loaded_at``, which reaches the Parquet scan as a pushed
-filter, so only row groups of that day are read.  Days are merged in date
-order and recorded in the target's commit log; a day already recorded is
-skipped, so a rerun, or a resume after a stop midway, leaves the target as a
-single aggregation over all lines would.
+Load days are UTC calendar days of ``loaded_at``.  A table has one partition per
+load day with that day's totals per key, and the current totals are their sums.
+A day whose partition exists is left out, so a rerun changes nothing; a day asked
+for by date is summed again and replaces its partition.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starledger.functions.calendar import utc_date
-from starledger.functions.ratios import money
-from starledger.operators.versioned import MergeSpec, VersionedTable, merge_unit
-
-def customer_totals_spec() -> MergeSpec:
+from starledger.sources.schemas import FACT_SALES_SCHEMA
+from starledger.sources.sinks import write_replacing_partitions
+from starledger.sources.tables import read_or_empty
+
+@dataclass
+class DailyTotals:
+    """A table of totals: its key, and aggregates by name that are added up, or whose least or greatest value counts."""
+
+    key: str
+    sums: Mapping[str, Column]
+    least: Mapping[str, Column]
+    greatest: Mapping[str, Column]
+
+    def per_day(self, lines: DataFrame) -> DataFrame:
+        """The totals of each load day and key."""
+        measures = {**self.sums, **self.least, **self.greatest}
+        return lines.groupBy(utc_date("loaded_at").alias("load_date"), self.key).agg(*(measure.alias(name) for name, measure in measures.items()))
+
+    def stored(self, spark: SparkSession, target: str) -> DataFrame:
+        """The totals in ``target``, by load day."""
+        columns = self.per_day(spark.createDataFrame([], FACT_SALES_SCHEMA)).schema.fields
+        return read_or_empty(spark, target, T.StructType([*columns[1:], columns[0]]))
+
+    def merge_load_days(self, sales: DataFrame, target: str, days: Iterable[dt.date] | None = None) -> int:
+        """Merge these load days, or all that ``target`` lacks; returns their number.
+
+        All of them are summed in one pass, and each is written to its own
+        partition: several side by side, a single one in as many files as it needs.
+        """
+        if days is None:
+            done = {row["load_date"] for row in self.stored(sales.sparkSession, target).select("load_date").distinct().collect()}
+            days = (day for day in load_days(sales) if day not in done)
+        wanted = sorted(days)
+        if wanted:
+            lines = lines_loaded_between(sales, wanted[0], wanted[-1]).where(F.array_contains(F.array(*map(F.lit, wanted)), utc_date("loaded_at")))
+            totals, cores = self.per_day(lines), sales.sparkSession.sparkContext.defaultParallelism
+            totals = totals.repartition(min(len(wanted), cores), "load_date") if len(wanted) > 1 else totals.hint("rebalance")
+            write_replacing_partitions(totals, target, ["load_date"])
+        return len(wanted)
+
+    def read(self, spark: SparkSession, target: str) -> DataFrame:
+        """The totals of each key over all merged load days; without rows before the first merge."""
+        merged = [(F.sum, self.sums), (F.min, self.least), (F.max, self.greatest)]
+        days = self.stored(spark, target)
+        return days.groupBy(self.key).agg(*(merge(name).cast(days.schema[name].dataType).alias(name) for merge, names in merged for name in names))
+
+
+def sums() -> dict[str, Column]:
+    return {"lines": F.count(F.lit(1)), "total_quantity": F.sum("quantity"), "total_sales": F.sum("sales_amount")}
+
+
+def customer_totals() -> DailyTotals:
     """Per fact customer key: lines, units, sales, first and last order date."""
-    return MergeSpec(
-        key=["customer_key"],
-        measures={
-            "lines": (F.count(F.lit(1)), "sum"),
-            "total_quantity": (F.sum("quantity"), "sum"),
-            "total_sales": (F.sum("sales_amount"), "sum"),
-            "first_order_date": (F.min("order_date"), "min"),
-            "last_order_date": (F.max("order_date"), "max"),
-        },
-    )
-
-def product_totals_spec() -> MergeSpec:
+    return DailyTotals("customer_key", sums(), {"first_order_date": F.min("order_date")}, {"last_order_date": F.max("order_date")})
+
+
+def product_totals() -> DailyTotals:
     """Per fact product key: lines, units, sales and last sale date."""
-    return MergeSpec(
-        key=["product_key"],
-        measures={
-            "lines": (F.count(F.lit(1)), "sum"),
-            "total_quantity": (F.sum("quantity"), "sum"),
-            "total_sales": (F.sum("sales_amount"), "sum"),
-            "last_sale_date": (F.max("order_date"), "max"),
-        },
-    )
+    return DailyTotals("product_key", sums(), {}, {"last_sale_date": F.max("order_date")})
 
 
 def load_days(sales: DataFrame) -> list[dt.date]:
@@ -53,75 +85,10 @@ def load_days(sales: DataFrame) -> list[dt.date]:
     return [r["d"] for r in days]
 
 
-def _utc_midnight(day: dt.date) -> dt.datetime:
-    return dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc)
-
-
 def lines_loaded_between(sales: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
-    """Lines loaded from midnight UTC of ``first`` up to midnight UTC after ``last``."""
-    start = _utc_midnight(first)
-    end = _utc_midnight(last) + dt.timedelta(days=1)
-    return sales.where((F.col("loaded_at") >= F.lit(start)) & (F.col("loaded_at") < F.lit(end)))
-
-
-def merge_load_days(
-    spark: SparkSession,
-    sales: DataFrame,
-    target: str,
-    spec: MergeSpec,
-    days: Iterable[dt.date] | None = None,
-    days_per_merge: int = 1,
-) -> int:
-    """Merge the given (default: all) load days not yet merged into ``target``, in date order.
-
-    ``days_per_merge`` > 1 merges several consecutive pending days in one
-    step, which catches up a long backlog with fewer versions and the same
-    result.  Returns the number of days merged.
-    """
-    table = VersionedTable(spark, target)
-    done = table.committed_units()
-    wanted = sorted(days) if days is not None else load_days(sales)
-    pending = [d for d in wanted if f"day={d.isoformat()}" not in done]
-    merged = 0
-    for i in range(0, len(pending), max(1, days_per_merge)):
-        chunk = pending[i : i + max(1, days_per_merge)]
-        units = [f"day={d.isoformat()}" for d in chunk]
-        day_set = F.array(*[F.lit(d) for d in chunk])
-        rows = lines_loaded_between(sales, chunk[0], chunk[-1]).where(
-            F.array_contains(day_set, utc_date("loaded_at"))
-        )
-        if merge_unit(table, rows, units, spec):
-            merged += len(chunk)
-    return merged
-
-
-def read_customer_totals(spark: SparkSession, target: str) -> DataFrame:
-    """The customer totals table as merged so far; without rows before the first merge."""
-    state = VersionedTable(spark, target).current("state", ["customer_key"])
-    if state is None:
-        return spark.createDataFrame([], "customer_key long, lines long, total_quantity long, total_sales decimal(28,2), first_order_date date, last_order_date date")
-    return state.select(
-        "customer_key",
-        F.col("lines").cast("long").alias("lines"),
-        F.col("total_quantity").cast("long").alias("total_quantity"),
-        money("total_sales").alias("total_sales"),
-        "first_order_date",
-        "last_order_date",
-    )
-
-
-def read_product_totals(spark: SparkSession, target: str) -> DataFrame:
-    """The product totals table as merged so far; without rows before the first merge."""
-    state = VersionedTable(spark, target).current("state", ["product_key"])
-    if state is None:
-        return spark.createDataFrame([], "product_key long, lines long, total_quantity long, total_sales decimal(28,2), last_sale_date date")
-    return state.select(
-        "product_key",
-        F.col("lines").cast("long").alias("lines"),
-        F.col("total_quantity").cast("long").alias("total_quantity"),
-        money("total_sales").alias("total_sales"),
-        "last_sale_date",
-    )
+    """Lines loaded from midnight UTC of ``first`` up to midnight UTC after ``last``; a range that reaches the scan."""
+    midnight = lambda day: F.lit(dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc))
+    return sales.where((F.col("loaded_at") >= midnight(first)) & (F.col("loaded_at") < midnight(last + dt.timedelta(days=1))))
 
 
 CUSTOMER_TOTALS_SQL = """

@@ -18,7 +18,6 @@ import os
 import uuid
 from functools import reduce
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,7 +27,7 @@ from starledger.functions.ratios import money
 from starledger.plans import publish, quality, trends
 from starledger.sources.schemas import FACT_COLUMNS, FACT_SALES_SCHEMA, LINE_IDENTITY
 from starledger.sources.sinks import publish_table
-from starledger.sources.tables import StarSchema
+from starledger.sources.tables import StarSchema, read_or_empty
 
 DAYS = (
     "load_date date, received_lines long, new_lines long, repeated_lines long, doubtful_lines long, "
@@ -39,12 +38,7 @@ LINES = T.StructType([*FACT_SALES_SCHEMA.fields, T.StructField("reasons", T.Arra
 
 def finished_days(spark: SparkSession, target: str) -> DataFrame:
     """One row per load day in the warehouse, with the run that brought it."""
-    try:
-        return spark.read.schema(DAYS).parquet(os.path.join(target, "days"))
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], DAYS)
+    return read_or_empty(spark, os.path.join(target, "days"), DAYS)
 
 
 def warehouse_lines(spark: SparkSession, target: str, part: str = "lines", runs: list[str] | None = None) -> DataFrame:

@@ -12,8 +12,10 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starledger.sources.schemas import (
     DIM_CUSTOMERS_SCHEMA,
@@ -103,3 +105,13 @@ def load_star(spark: SparkSession, folder: str) -> StarSchema:
         customers=read_dim_customers(spark, table_path(folder, "dim_customers")),
         products=read_dim_products(spark, table_path(folder, "dim_products")),
     )
+
+
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """The Parquet files under ``path`` with that schema; no rows before anything is written there."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)

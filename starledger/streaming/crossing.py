@@ -1,85 +1,72 @@
 """Alerts when a customer's cumulative spend reaches a threshold.
 
-The stream keeps per customer and order date the day's spend (a merge of
-each micro-batch).  After each batch the crossing date of every customer the
-batch touched is recomputed from that customer's daily sums, so a late line
-with an early order date moves the crossing earlier.  Changes are appended
-as alerts: ``crossed`` for a first crossing, ``revised`` when the date
-changes, ``withdrawn`` when returns take the customer back below the
-threshold.
+The state of a customer is the spend of each order day.  When lines arrive, the
+crossing date is found anew from these sums, so a late line with an early order
+date moves it earlier.  Changes are written as alerts: ``crossed`` for a first
+crossing, ``revised`` when the date changes, ``withdrawn`` when returns take
+the customer back below the threshold.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import datetime as dt
+from collections import Counter
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from starledger.operators.versioned import MergeSpec, VersionedTable, merge_unit
 from starledger.streaming.runner import run_available
-
-
-def daily_spend_spec() -> MergeSpec:
-    return MergeSpec(
-        key=["customer_key", "order_date"],
-        measures={"day_total": (F.sum("sales_amount"), "sum")},
+from starledger.streaming.state import latest, read_batches, write_batch
+
+ALERTS = T.StructType([
+    T.StructField("customer_key", T.LongType()), T.StructField("alert", T.StringType()),
+    T.StructField("previous_min_date", T.DateType()), T.StructField("min_date", T.DateType()),
+])
+#: Order day of undated lines, in days since 1970: after all others.
+UNDATED = 2**31 - 1
+
+
+def crossing_day(cents: dict[int, int], least: int) -> int | None:
+    """The first day up to which a customer has spent that much."""
+    total = 0
+    for day in sorted(cents):
+        total += cents[day]
+        if total >= least:
+            return day
+    return None
+
+
+def stream_customer_threshold_crossing(spark: SparkSession, lines: DataFrame, target: str, threshold=10000) -> DataFrame:
+    """Keep crossing dates and alerts in ``target`` current; return the customers who have reached the threshold, with the date."""
+    least = round(threshold * 100)
+    date = lambda day: None if day in (None, UNDATED) else dt.date(1970, 1, 1) + dt.timedelta(day)
+
+    def follow(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        days, cents, before = state.get if state.exists else ([], [], None)
+        spent = Counter(dict(zip(days, cents)))
+        for batch in batches:
+            spent.update({int(day): int(sum_) for day, sum_ in batch.groupby("day")["cents"].sum().items()})
+        now = crossing_day(spent, least)
+        state.update((list(spent), list(spent.values()), now))
+        if now != before:
+            alert = "crossed" if before is None else "withdrawn" if now is None else "revised"
+            customer = None if pd.isna(key[0]) else int(key[0])
+            yield pd.DataFrame({"customer_key": pd.Series([customer], dtype="Int64"), "alert": [alert], "previous_min_date": [date(before)], "min_date": [date(now)]})
+
+    spend = lines.select(
+        "customer_key", F.coalesce(F.unix_date("order_date"), F.lit(UNDATED)).alias("day"), (F.coalesce("sales_amount", F.lit(0)) * 100).cast("long").alias("cents")
     )
-
-
-def crossing_dates(daily: DataFrame, threshold) -> DataFrame:
-    """Per customer whose running spend reaches ``threshold``: the least such order date."""
-    w = Window.partitionBy("customer_key").orderBy(F.col("order_date").asc_nulls_last())
-    running = daily.withColumn("total", F.sum("day_total").over(w))
-    reached = running.where(F.col("total") >= F.lit(threshold))
-    return reached.groupBy("customer_key").agg(F.min("order_date").alias("min_date"))
-
-
-def stream_customer_threshold_crossing(
-    spark: SparkSession, lines: DataFrame, target: str, threshold=10000
-) -> DataFrame:
-    """Maintain crossing dates and alerts in ``target``; return the current crossing dates."""
-    table = VersionedTable(spark, target)
-    spec = daily_spend_spec()
-
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select("customer_key", "order_date", "sales_amount")
-
-        def derive(state: DataFrame, tbl: VersionedTable, version: str):
-            touched = rows.select("customer_key").distinct()
-            new = crossing_dates(tbl.current("state", spec.key, touched, [version]), threshold)
-            old = tbl.current("crossings", ["customer_key"], touched)
-            before = new.where(F.lit(False)) if old is None else old.where("reached").drop("reached")
-            in_before = F.col("b._present").isNotNull()
-            in_new = F.col("n._present").isNotNull()
-            b = before.withColumn("_present", F.lit(True)).alias("b")
-            n = new.withColumn("_present", F.lit(True)).alias("n")
-            cmp = b.join(n, F.col("b.customer_key").eqNullSafe(F.col("n.customer_key")), "full_outer")
-            kind = (
-                F.when(~in_before & in_new, "crossed")
-                .when(in_before & ~in_new, "withdrawn")
-                .when(~F.col("b.min_date").eqNullSafe(F.col("n.min_date")), "revised")
-            )
-            alerts = cmp.select(
-                F.coalesce(F.col("n.customer_key"), F.col("b.customer_key")).alias("customer_key"),
-                kind.alias("alert"),
-                F.col("b.min_date").alias("previous_min_date"),
-                F.col("n.min_date").alias("min_date"),
-                F.lit(batch_id).cast("long").alias("batch_id"),
-            ).where(F.col("alert").isNotNull())
-            theirs = touched.alias("t").join(n, F.col("t.customer_key").eqNullSafe(F.col("n.customer_key")), "left")
-            crossings = theirs.select("t.customer_key", "n.min_date", in_new.alias("reached"))
-            return {"crossings": crossings, "alerts": alerts}
-
-        merge_unit(table, rows, [f"batch={batch_id}"], spec, derive)
-
-    run_available(lines, target, on_batch)
-    return read_crossings(spark, target)
-
-
-def read_crossings(spark: SparkSession, target: str) -> DataFrame:
-    return VersionedTable(spark, target).current("crossings", ["customer_key"]).where("reached").drop("reached").orderBy(
-        F.col("min_date").asc_nulls_last()
+    alerts = spend.groupBy("customer_key").applyInPandasWithState(
+        follow, ALERTS, "days array<int>, cents array<long>, crossed int", "update", GroupStateTimeout.NoTimeout
     )
+    run_available({target: (alerts, lambda rows, batch_id: write_batch(rows, batch_id, target))}, "update")
+    return latest(read_alerts(spark, target), "customer_key").where("alert <> 'withdrawn'").select("customer_key", "min_date").orderBy(F.col("min_date").asc_nulls_last())
 
 
 def read_alerts(spark: SparkSession, target: str) -> DataFrame:
-    return VersionedTable(spark, target).read_all("alerts").drop("seq")
+    """All alerts so far, each with its batch."""
+    return read_batches(spark, target, ALERTS)

@@ -1,12 +1,11 @@
 """Dropping repeated deliveries from the incoming stream of order lines.
 
-Lines arrive in ``loaded_at`` order and a repeated delivery of a line
-arrives within ``lookback`` of the first.  Each micro-batch keeps the
-earliest delivery of each line it holds, removes lines already written by
-the batches of the lookback window (found from each committed batch's load
-time range, so only those batches' files are read), and appends the rest.
-The comparison never looks at the order date, so a line is never dropped
-for being late.
+Lines arrive in ``loaded_at`` order and a repeated delivery of a line arrives
+within ``lookback`` of the first.  Each micro-batch keeps the earliest
+delivery of each line it holds, removes lines that earlier batches have
+written in that time, and writes the rest to a partition of its own, which a
+replay replaces.  The comparison never looks at the order date, so a line is
+never dropped for being late.
 """
 
 from __future__ import annotations
@@ -16,52 +15,22 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starledger.operators.versioned import VersionedTable
-from starledger.plans.quality import dedup_fact_sales
-from starledger.sources.schemas import FACT_COLUMNS, LINE_IDENTITY
+from starledger.plans.warehouse import new_lines
+from starledger.sources.schemas import FACT_COLUMNS, FACT_SALES_SCHEMA
 from starledger.streaming.runner import run_available
+from starledger.streaming.state import read_batches, write_batch
 
 DEFAULT_LOOKBACK = dt.timedelta(days=10)
 
 
-def _same_line(left: DataFrame, right: DataFrame):
-    cond = None
-    for c in LINE_IDENTITY:
-        term = left[c].eqNullSafe(right[c])
-        cond = term if cond is None else cond & term
-    return cond
-
-
-def stream_dedup_fact_sales(
-    spark: SparkSession, lines: DataFrame, target: str, lookback: dt.timedelta = DEFAULT_LOOKBACK
-) -> DataFrame:
-    """Append each distinct line once, with its earliest loaded_at, to ``target``; return the table."""
-    table = VersionedTable(spark, target)
+def stream_dedup_fact_sales(spark: SparkSession, lines: DataFrame, target: str, lookback: dt.timedelta = DEFAULT_LOOKBACK) -> DataFrame:
+    """Write each distinct line once, with its earliest loaded_at, to ``target``; return all lines written."""
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        unit = f"batch={batch_id}"
-        if unit in table.committed_units():
-            return
-        firsts = dedup_fact_sales(batch)
-        bounds = firsts.agg(F.min("loaded_at").alias("lo"), F.max("loaded_at").alias("hi")).first()
-        version = table.new_version()
-        if bounds["lo"] is not None:
-            cutoff = bounds["lo"] - lookback
-            recent = [
-                f"{row['version']}/lines"
-                for row in table.commits()
-                if row["hi"] is not None and row["hi"] >= cutoff
-            ]
-            if recent:
-                written = spark.read.parquet(*recent)
-                firsts = firsts.join(written, _same_line(firsts, written), "left_anti")
-        firsts.select(*FACT_COLUMNS).write.mode("errorifexists").parquet(f"{version}/lines")
-        table.commit([unit], version, bounds["lo"], bounds["hi"])
-
-    run_available(lines, target, on_batch)
-    return read_dedup_lines(spark, target)
-
+        first = batch.agg(F.min("loaded_at")).first()[0]
+        if first is not None:
+            written = read_batches(spark, target, FACT_SALES_SCHEMA).where((F.col("batch") < batch_id) & (F.col("loaded_at") >= F.lit(first - lookback)))
+            write_batch(new_lines(batch, written), batch_id, target)
 
-def read_dedup_lines(spark: SparkSession, target: str) -> DataFrame:
-    """All lines written by committed micro-batches."""
-    return VersionedTable(spark, target).read_all("lines").select(*FACT_COLUMNS)
+    run_available({target: (lines, on_batch)})
+    return read_batches(spark, target, FACT_SALES_SCHEMA).select(*FACT_COLUMNS)

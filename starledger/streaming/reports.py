@@ -1,8 +1,8 @@
 """Streams that keep the customer and product reports current.
 
-Each micro-batch is joined to the static dimension's key, merged into
-per-key totals (with exact distinct counts of orders, products or customers),
-and new report rows of the keys it touched take the place of their earlier ones.
+Each line meets the static dimension's key and is added to that key's totals.
+Whatever depends on the day or on limits (age, recency, segment, averages) is
+worked out when the report is read, so all its rows have one evaluation date.
 """
 
 from __future__ import annotations
@@ -10,89 +10,39 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starledger.functions.calendar import as_of_date
 from starledger.functions.ratios import mean_price, unit_price
 from starledger.operators.dimensions import attach
-from starledger.operators.versioned import MergeSpec, VersionedTable, merge_unit
 from starledger.plans.reports import finish_customer_report, finish_product_report
-from starledger.streaming.runner import run_available
-
-
-def customer_report_spec() -> MergeSpec:
-    return MergeSpec(
-        key=["dim_customer_key"],
-        measures={
-            "total_sales": (F.sum("sales_amount"), "sum"),
-            "total_quantity": (F.sum("quantity"), "sum"),
-            "first_order_date": (F.min("order_date"), "min"),
-            "last_order_date": (F.max("order_date"), "max"),
-        },
-        distinct={"total_orders": "order_number", "total_products": "product_key"},
-    )
+from starledger.plans.trends import dated
+from starledger.streaming.state import keep_totals
 
 
 def stream_customer_report(
-    spark: SparkSession,
-    lines: DataFrame,
-    customers: DataFrame,
-    target: str,
-    as_of=None,
-    min_months: int = 12,
-    vip_spend=5000,
+    spark: SparkSession, lines: DataFrame, customers: DataFrame, target: str, as_of=None, min_months: int = 12, vip_spend=5000
 ) -> DataFrame:
-    """Keep the customer report for a fixed ``as_of`` current with the streamed lines; return it."""
-    when = as_of_date(as_of)
-    fixed = spark.range(1).select(when.alias("d")).first()["d"]  # one evaluation date for the whole run
-    table = VersionedTable(spark, target)
-    spec = customer_report_spec()
-
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = attach(batch.where(F.col("order_date").isNotNull()), customers, "customer_key", (), "dim_customer_key")
-
-        def derive(state: DataFrame, tbl: VersionedTable, version: str):
-            return {"report": finish_customer_report(state, customers, fixed, min_months, vip_spend)}
-
-        merge_unit(table, rows, [f"batch={batch_id}"], spec, derive)
-
-    run_available(lines, target, on_batch)
-    return VersionedTable(spark, target).current("report", ["customer_key"])
-
-
-def product_report_spec() -> MergeSpec:
-    return MergeSpec(
-        key=["dim_product_key"],
-        measures={
-            "total_sales": (F.sum("sales_amount"), "sum"),
-            "total_quantity": (F.sum("quantity"), "sum"),
-            "first_sale_date": (F.min("order_date"), "min"),
-            "last_sale_date": (F.max("order_date"), "max"),
-            "unit_price_sum": (F.sum(unit_price()), "sum"),
-            "unit_price_lines": (F.count(unit_price()), "sum"),
-        },
-        distinct={"total_orders": "order_number", "total_customers": "customer_key"},
-    )
+    """Bring the totals in ``target`` up to date with the streamed lines; return the customer report for ``as_of``."""
+    rows = attach(dated(lines), customers, "customer_key", (), "dim_customer_key")
+    totals = keep_totals(spark, rows, target, "dim_customer_key", {
+        "total_sales": F.sum("sales_amount"),
+        "total_quantity": F.sum("quantity"),
+        "first_order_date": F.min("order_date"),
+        "last_order_date": F.max("order_date"),
+    }, {"total_orders": "order_number", "total_products": "product_key"})
+    return finish_customer_report(totals, customers, as_of, min_months, vip_spend)
 
 
 def stream_product_report(
-    spark: SparkSession,
-    lines: DataFrame,
-    products: DataFrame,
-    target: str,
-    high_above=50000,
-    mid_below=500000,
+    spark: SparkSession, lines: DataFrame, products: DataFrame, target: str, high_above=50000, mid_below=500000
 ) -> DataFrame:
-    """Keep the product report current with the streamed lines; return it."""
-    table = VersionedTable(spark, target)
-    spec = product_report_spec()
-
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = attach(batch, products, "product_key", (), "dim_product_key")
-
-        def derive(state: DataFrame, tbl: VersionedTable, version: str):
-            per_product = state.withColumn("avg_selling_price", mean_price("unit_price_sum", "unit_price_lines"))
-            return {"report": finish_product_report(per_product, products, high_above, mid_below)}
-
-        merge_unit(table, rows, [f"batch={batch_id}"], spec, derive)
-
-    run_available(lines, target, on_batch)
-    return VersionedTable(spark, target).current("report", ["product_key"])
+    """Bring the totals in ``target`` up to date with the streamed lines; return the product report."""
+    rows = attach(lines, products, "product_key", (), "dim_product_key")
+    totals = keep_totals(spark, rows, target, "dim_product_key", {
+        "total_sales": F.sum("sales_amount"),
+        "total_quantity": F.sum("quantity"),
+        "first_sale_date": F.min("order_date"),
+        "last_sale_date": F.max("order_date"),
+        "unit_price_sum": F.sum(unit_price()),
+        "unit_price_lines": F.count(unit_price()),
+    }, {"total_orders": "order_number", "total_customers": "customer_key"})
+    priced = totals.withColumn("avg_selling_price", mean_price("unit_price_sum", "unit_price_lines"))
+    return finish_product_report(priced, products, high_above, mid_below)

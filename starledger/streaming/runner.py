@@ -1,9 +1,9 @@
-"""Reading order lines as a stream and running merge streams to completion."""
+"""Reading order lines as a stream and running streams to completion."""
 
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,28 +18,17 @@ def read_fact_stream(spark: SparkSession, path: str, max_files_per_trigger: int
     return reader.parquet(path)
 
 
-def checkpoint_path(target: str) -> str:
-    return os.path.join(target.rstrip("/"), "_checkpoint")
+def run_available(streams: Mapping[str, tuple[DataFrame, Callable[[DataFrame, int], None]]], output_mode: str = "append") -> None:
+    """Process everything available now, side by side, then stop.
 
-
-def run_available(
-    stream: DataFrame,
-    target: str,
-    on_batch: Callable[[DataFrame, int], None],
-    output_mode: str = "append",
-) -> None:
-    """Process everything available now through ``on_batch``, then stop.
-
-    Progress is kept in the target's checkpoint folder, so the next run
-    resumes after the last completed micro-batch.
+    Maps each stream's folder to the stream and what to do with its
+    micro-batches.  Progress is kept in a checkpoint in that folder, so the
+    next run resumes after the last completed micro-batch.
     """
-    query = (
-        stream.writeStream.outputMode(output_mode)
-        .foreachBatch(on_batch)
-        .option("checkpointLocation", checkpoint_path(target))
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
+    queries = [
+        stream.writeStream.outputMode(output_mode).foreachBatch(on_batch)
+        .option("checkpointLocation", os.path.join(folder, "_checkpoint")).trigger(availableNow=True).start()
+        for folder, (stream, on_batch) in streams.items()
+    ]
+    for query in queries:
+        query.awaitTermination()

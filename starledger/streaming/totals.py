@@ -1,6 +1,4 @@
-"""Streams of mergeable totals: the monthly sales trend, per-customer totals
-and the lateness of arriving lines per order month.
-"""
+"""Streams of totals: the monthly sales trend, per-customer totals and the lateness of arriving lines per order month."""
 
 from __future__ import annotations
 
@@ -9,118 +7,39 @@ from pyspark.sql import functions as F
 
 from starledger.functions.calendar import MICROS_PER_DAY, micros_since_utc_midnight, month_start
 from starledger.functions.ratios import money
-from starledger.operators.versioned import MergeSpec, VersionedTable, merge_unit
 from starledger.plans.quality import LATE_AFTER_DAYS
-from starledger.streaming.runner import run_available
-
-
-def sales_by_month_spec() -> MergeSpec:
-    return MergeSpec(
-        key=["order_date"],
-        measures={
-            "total_sales": (F.sum("sales_amount"), "sum"),
-            "total_quantity": (F.sum("quantity"), "sum"),
-        },
-        distinct={"total_customers": "customer_key"},
-    )
+from starledger.plans.trends import dated
+from starledger.streaming.state import keep_totals
 
 
 def stream_sales_by_month(spark: SparkSession, lines: DataFrame, target: str) -> DataFrame:
     """Keep the monthly sales trend in ``target`` current with the streamed lines; return it."""
-    table = VersionedTable(spark, target)
-    spec = sales_by_month_spec()
-
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.where(F.col("order_date").isNotNull()).select(
-            month_start("order_date").alias("order_date"), "customer_key", "sales_amount", "quantity"
-        )
-        merge_unit(table, rows, [f"batch={batch_id}"], spec)
-
-    run_available(lines, target, on_batch)
-    return read_sales_by_month(spark, target)
-
-
-def read_sales_by_month(spark: SparkSession, target: str) -> DataFrame:
-    state = VersionedTable(spark, target).current("state", ["order_date"])
-    return state.select(
-        "order_date",
-        money("total_sales").alias("total_sales"),
-        F.col("total_customers").cast("long").alias("total_customers"),
-        F.col("total_quantity").cast("long").alias("total_quantity"),
-    ).orderBy("order_date")
-
-
-def customer_totals_spec() -> MergeSpec:
-    return MergeSpec(
-        key=["customer_key"],
-        measures={
-            "lines": (F.count(F.lit(1)), "sum"),
-            "total_quantity": (F.sum("quantity"), "sum"),
-            "total_sales": (F.sum("sales_amount"), "sum"),
-            "last_order_date": (F.max("order_date"), "max"),
-        },
-        distinct={"total_orders": "order_number"},
-    )
+    rows = dated(lines).withColumn("order_date", month_start("order_date"))
+    measures = {"total_sales": F.sum("sales_amount"), "total_quantity": F.sum("quantity")}
+    months = keep_totals(spark, rows, target, "order_date", measures, {"total_customers": "customer_key"})
+    return months.select("order_date", money("total_sales").alias("total_sales"), "total_customers", "total_quantity").orderBy("order_date")
 
 
 def stream_customer_totals(spark: SparkSession, lines: DataFrame, target: str) -> DataFrame:
     """Keep per-customer lines, orders, units, sales and last order date current; return them."""
-    table = VersionedTable(spark, target)
-    spec = customer_totals_spec()
-
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        merge_unit(table, batch, [f"batch={batch_id}"], spec)
-
-    run_available(lines, target, on_batch)
-    return read_customer_totals(spark, target)
-
-
-def read_customer_totals(spark: SparkSession, target: str) -> DataFrame:
-    state = VersionedTable(spark, target).current("state", ["customer_key"])
-    return state.select(
-        "customer_key",
-        F.col("lines").cast("long").alias("lines"),
-        F.col("total_orders").cast("long").alias("total_orders"),
-        F.col("total_quantity").cast("long").alias("total_quantity"),
-        money("total_sales").alias("total_sales"),
-        "last_order_date",
-    )
+    totals = keep_totals(spark, lines, target, "customer_key", {
+        "lines": F.count(F.lit(1)),
+        "total_quantity": F.sum("quantity"),
+        "total_sales": F.sum("sales_amount"),
+        "last_order_date": F.max("order_date"),
+    }, {"total_orders": "order_number"})
+    return totals.select("customer_key", "lines", "total_orders", "total_quantity", money("total_sales").alias("total_sales"), "last_order_date")
 
 
 def stream_late_arrivals(spark: SparkSession, lines: DataFrame, target: str, late_after_days: int = LATE_AFTER_DAYS) -> DataFrame:
-    """Per order month: lines, late lines, greatest delay in days and latest arrival; return them.
-
-    The per-month totals live in the stream's own state store (a streaming
-    aggregation in update mode); each micro-batch's changed months are
-    upserted into the versioned result table.
-    """
+    """Per order month: lines, late lines, greatest delay in days and latest arrival; return them."""
     delay = micros_since_utc_midnight("loaded_at", "order_date")
-    monthly = (
-        lines.where(F.col("order_date").isNotNull())
-        .groupBy(month_start("order_date").alias("order_month"))
-        .agg(
-            F.count(F.lit(1)).alias("lines"),
-            F.count(F.when(delay > F.lit(late_after_days * MICROS_PER_DAY), True)).alias("late_lines"),
-            F.max(F.call_function("div", delay, F.lit(MICROS_PER_DAY))).alias("max_delay_days"),
-            F.max("loaded_at").alias("last_loaded_at"),
-        )
-    )
-    table = VersionedTable(spark, target)
-
-    def on_batch(changed: DataFrame, batch_id: int) -> None:
-        unit = f"batch={batch_id}"
-        if unit in table.committed_units():
-            return
-        version = table.new_version()
-        old = table.read("state")
-        merged = changed if old is None else old.join(changed.select("order_month"), "order_month", "left_anti").unionByName(changed)
-        merged.write.mode("errorifexists").parquet(f"{version}/state")
-        table.commit([unit], version)
-
-    run_available(monthly, target, on_batch, output_mode="update")
-    return VersionedTable(spark, target).read("state").select(
-        "order_month", "lines", "late_lines", F.col("max_delay_days").cast("long").alias("max_delay_days"), "last_loaded_at"
-    )
+    return keep_totals(spark, dated(lines).withColumn("order_month", month_start("order_date")), target, "order_month", {
+        "lines": F.count(F.lit(1)),
+        "late_lines": F.count(F.when(delay > F.lit(late_after_days * MICROS_PER_DAY), True)),
+        "max_delay_days": F.max(F.call_function("div", delay, F.lit(MICROS_PER_DAY))).cast("long"),
+        "last_loaded_at": F.max("loaded_at"),
+    })
 
 
 SALES_BY_MONTH_STREAM_SQL = """

@@ -1,5 +1,6 @@
 """Jobs that keep state: repeated runs on one target, and clean, empty or damaged input."""
 
+import datetime as dt
 import os
 import tempfile
 
@@ -7,8 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starledger import jobs
-from starledger.operators.versioned import PartlyMergedError, VersionedTable, merge_unit
-from starledger.plans import incremental, publish, quality, reports
+from starledger.plans import publish, quality, reports
 from starledger.sources.products_csv import CSV_OPTIONS, read_products_csv
 from starledger.sources.sinks import ViewExistsError
 from starledger.sources.tables import MissingColumnError, read_fact_sales
@@ -46,15 +46,19 @@ def test_streams_read_the_lines_once_and_resume(spark, star):
     assert lines() == 15
 
 
-def test_merges_skip_merged_days_and_refuse_a_partial_overlap(spark, star, folder):
+def test_merges_of_merged_days_change_nothing(spark, folder):
     target = fresh()
-    for _ in range(2):
-        totals = jobs.incremental_customer_totals_merge(spark, folder, target)
+    for days in (None, None, [dt.date(2015, 1, 1)]):
+        totals = jobs.incremental_customer_totals_merge(spark, folder, target, days)
         assert totals.agg(F.sum("lines")).first()[0] == 12
-    table, spec = VersionedTable(spark, fresh()), incremental.customer_totals_spec()
-    assert merge_unit(table, star.sales, ["a"], spec)
-    with pytest.raises(PartlyMergedError):
-        merge_unit(table, star.sales, ["a", "b"], spec)
+
+
+def test_reports_of_a_day(spark, star, folder):
+    day, target = dt.date(2014, 2, 28), fresh()
+    want = sorted(map(tuple, reports.customer_report(star.sales, star.customers, day, 12, 4000).collect()), key=str)
+    for job in (lambda: jobs.customer_report(spark, folder, day, 12, 4000), lambda: jobs.stream_customer_report(spark, folder, target, day, 12, 4000)):
+        assert sorted(map(tuple, job().collect()), key=str) == want
+    assert {r["as_of"] for r in jobs.publish_customer_report(spark, folder, day).collect()} == {day}
 
 
 def test_history_grows_by_day(spark, folder):

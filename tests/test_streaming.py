@@ -15,13 +15,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from starledger.operators.versioned import VersionedTable, merge_unit
 from starledger.plans import cumulative, quality, reports, trends
 from starledger.sources.tables import load_star, table_path
-from starledger.streaming import crossing, dedup, runner, totals
+from starledger.streaming import crossing, dedup, runner, state, totals
 from starledger.streaming import reports as stream_reports
 
-PIECES = 6
+PIECES = 4
 
 
 def landing_files(folder: str, pieces: int = PIECES) -> list[pa.Table]:
@@ -39,9 +38,9 @@ def run_in_two_halves(spark, folder, start_stream):
     chunks = landing_files(folder)
     landing = tempfile.mkdtemp(prefix="starledger-landing-")
     target = os.path.join(tempfile.mkdtemp(prefix="starledger-stream-"), "target")
-    feed(landing, chunks[:3], 0)
+    feed(landing, chunks[:2], 0)
     start_stream(runner.read_fact_stream(spark, landing, max_files_per_trigger=1), target)
-    feed(landing, chunks[3:], 3)
+    feed(landing, chunks[2:], 2)
     result = start_stream(runner.read_fact_stream(spark, landing, max_files_per_trigger=1), target)
     return result, target
 
@@ -59,7 +58,9 @@ def star(spark, sf0001):
 def test_sales_by_month_stream(spark, sf0001, star):
     result, target = run_in_two_halves(spark, sf0001, lambda s, t: totals.stream_sales_by_month(spark, s, t))
     same_bag(result, trends.sales_by_month(star.sales))
-    assert len(VersionedTable(spark, target).versions()) == PIECES
+    # Every micro-batch has left its own rows, and only of months that it changed.
+    written = spark.read.parquet(f"{target}/totals/rows")
+    assert written.select("batch").distinct().count() == PIECES and written.count() < PIECES * result.count()
 
 
 def test_customer_totals_stream(spark, sf0001, star):
@@ -89,11 +90,12 @@ def test_dedup_stream(spark, sf0001, star):
 
 
 def test_report_streams(spark, sf0001, star):
-    fixed = dt.date(2015, 1, 1)
+    # The stream is resumed on a later day: the report is that day's, for all customers.
+    days = iter([dt.date(2014, 7, 1), dt.date(2016, 7, 1)])
     result, _ = run_in_two_halves(
-        spark, sf0001, lambda s, t: stream_reports.stream_customer_report(spark, s, star.customers, t, as_of=fixed)
+        spark, sf0001, lambda s, t: stream_reports.stream_customer_report(spark, s, star.customers, t, as_of=next(days))
     )
-    same_bag(result, reports.customer_report(star.sales, star.customers, fixed))
+    same_bag(result, reports.customer_report(star.sales, star.customers, dt.date(2016, 7, 1)))
     result, _ = run_in_two_halves(
         spark, sf0001, lambda s, t: stream_reports.stream_product_report(spark, s, star.products, t)
     )
@@ -132,30 +134,28 @@ def test_crossing_is_revised_by_late_lines(spark):
     feed(landing, [lines(("D", "2020-01-01", "-3000.00", 3))], 2)
     out = crossing.stream_customer_threshold_crossing(spark, runner.read_fact_stream(spark, landing, 1), target)
     assert [tuple(r) for r in out.collect()] == [(7, dt.date(2020, 1, 20))]
-    alerts = [(r["alert"], r["min_date"]) for r in crossing.read_alerts(spark, target).orderBy("batch_id").collect()]
+    alerts = [(r["alert"], r["min_date"]) for r in crossing.read_alerts(spark, target).orderBy("batch").collect()]
     assert alerts == [("crossed", dt.date(2020, 1, 20)), ("revised", dt.date(2020, 1, 10)), ("revised", dt.date(2020, 1, 20))]
 
 
-def test_a_batch_writes_only_what_it_changes(spark, star):
-    target = os.path.join(tempfile.mkdtemp(prefix="starledger-small-"), "t")
-    table, spec = VersionedTable(spark, target), totals.customer_totals_spec()
-    assert merge_unit(table, star.sales, ["batch=0"], spec)
-    one = spark.createDataFrame([star.sales.where("customer_key is not null").first()], star.sales.schema)
-    customer = one.first()["customer_key"]
-    lines = lambda: {r["customer_key"]: (r["lines"], r["total_orders"]) for r in totals.read_customer_totals(spark, target).collect()}
-    before = lines()
-    for number in range(1, 6):
-        assert merge_unit(table, one, [f"batch={number}"], spec)
-        assert [r["customer_key"] for r in table.read("state").collect()] == [customer]
-        assert table.read("seen_total_orders").count() == 0
-    assert lines() == before | {customer: (before[customer][0] + 5, before[customer][1])}
+def test_undated_and_unnamed_spend_can_cross(spark, star):
+    rows = star.sales.where("order_number = 'none'")
+    line = lambda customer, day, amount: spark.createDataFrame([("A", 1, customer, day, None, None, Decimal(amount), 1, None, dt.datetime(2020, 1, 1))], star.sales.schema)
+    landing, target = (os.path.join(tempfile.mkdtemp(prefix="starledger-odd-"), "t") for _ in range(2))
+    for made in (line(None, dt.date(2020, 1, 1), "10000.00"), line(5, dt.date(2020, 1, 1), "9999.99"), line(5, None, "0.01")):
+        rows = rows.union(made)
+    rows.write.parquet(landing)
+    out = crossing.stream_customer_threshold_crossing(spark, runner.read_fact_stream(spark, landing), target)
+    assert {tuple(r) for r in out.collect()} == {(None, dt.date(2020, 1, 1)), (5, None)}
 
 
-def test_replayed_batch_changes_nothing(spark, star):
+def test_replayed_batch_changes_nothing(spark):
     target = os.path.join(tempfile.mkdtemp(prefix="starledger-replay-"), "t")
-    table = VersionedTable(spark, target)
-    spec = totals.customer_totals_spec()
-    assert merge_unit(table, star.sales, ["batch=0"], spec)
-    assert not merge_unit(table, star.sales, ["batch=0"], spec)
-    assert not merge_unit(VersionedTable(spark, target), star.sales, ["batch=0"], spec)
-    assert len(table.versions()) == 1
+    table = lambda *rows: spark.createDataFrame(rows, "k string, n long")
+    current = lambda: {tuple(r) for r in state.latest(state.read_batches(spark, target, table(("a", 1)).schema), "k").collect()}
+    assert current() == set()
+    state.write_batch(table(("a", 1), ("b", 1)), 0, target)
+    for _ in range(2):
+        state.write_batch(table(("b", 2), (None, 5)), 1, target)
+        assert current() == {("a", 1), ("b", 2), (None, 5)}
+        assert spark.read.parquet(f"{target}/rows").count() == 4
