@@ -11,7 +11,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .samples import bounded_sample
+from .samples import bounded_sample, piece
 
 KINDS = ("email", "ip", "card", "phone")
 #: Documents with digits or an @ that the field is fitted on, at most.
@@ -210,9 +210,9 @@ def with_personal_data(documents: DataFrame, text: str = "text") -> DataFrame:
     numbers as the fixed patterns define them.  The others are words that the
     field tags with certainty, outside these: what looks like them, stands where
     they stand, or repeats one of them in another form.  The field is fitted on a
-    bounded sample of the documents themselves.  Null and empty texts have none.
+    bounded sample of pieces of the documents themselves.  Null and empty texts have none.
     """
-    sample = documents.where(F.col(text).rlike("[0-9@]")).select(F.col(text).alias("text"))
+    sample = documents.where(F.col(text).rlike("[0-9@]")).select(piece(text).alias("text"))
     model = fit(bounded_sample(sample, SAMPLE_DOCUMENTS, "text").toPandas()["text"].tolist())
 
     @F.pandas_udf("array<struct<start: int, end: int, kind: string, pattern: boolean>>")
@@ -223,7 +223,10 @@ def with_personal_data(documents: DataFrame, text: str = "text") -> DataFrame:
 
 
 def redacted(text: str, spans: str) -> Column:
-    """The text with every span replaced by its kind in brackets; of spans that overlap, the first counts."""
+    """The text with every span replaced by its kind in brackets; of spans that overlap, the first counts.
+
+    Null texts stay null.
+    """
 
     @F.pandas_udf("string")
     def replace(texts: pd.Series, found: pd.Series) -> pd.Series:

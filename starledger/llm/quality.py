@@ -143,13 +143,19 @@ def with_quality(documents: DataFrame, labels: DataFrame, text: str = "text") ->
     """The documents with a column quality, the chance (0 to 1) that the text is of good quality.
 
     The model sees only the text.  It is fitted on a bounded sample of labelled
-    documents, never on held out ones, and scores every text as a whole.  Null
+    documents, never on held out ones, and scores every text as a whole.  Texts are
+    measured where they are: only the sample's features reach the driver.  Null
     texts and texts without words have all features at zero and are scored like
     any others.  Without bad labels all is good, and the other way round.
     """
-    sample = labelled_sample(documents, labels, "quality", SAMPLE_DOCUMENTS)
-    values = np.array([text_features(t) for t in sample["text"]]).reshape(-1, len(FEATURES))
-    model = fit(values, sample["label"].to_numpy(dtype=float))
+
+    @F.pandas_udf("array<double>")
+    def measured(texts: pd.Series) -> pd.Series:
+        return pd.Series([[float(v) for v in text_features(t)] for t in texts], dtype=object)
+
+    sample = labelled_sample(documents, labels, "quality", SAMPLE_DOCUMENTS, text).select("doc_id", measured("text").alias("values"), "label")
+    sample = sample.toPandas().sort_values("doc_id")
+    model = fit(np.array(sample["values"].tolist()).reshape(-1, len(FEATURES)), sample["label"].to_numpy(dtype=float))
 
     @F.pandas_udf("double")
     def scored(texts: pd.Series) -> pd.Series:

@@ -7,6 +7,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: Characters of one text that a model learns from, at most, where it learns from words.
+PIECE_CHARS = 20_000
+
 
 def held_out(doc_id: str = "doc_id") -> Column:
     """True for the fifth of all ids that no classifier may learn from; false for a null id."""
@@ -27,8 +30,14 @@ def bounded_sample(rows: DataFrame, at_most: int, *columns: str) -> DataFrame:
     return rows.where(F.shiftrightunsigned(F.xxhash64(*columns), 1) < int(share * 2**63)).limit(at_most)
 
 
-def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, at_most: dict[int, int]):
-    """Texts and labels, as a pandas frame, of at most at_most[v] training documents with label v.
+def piece(text: str, at_most: int = PIECE_CHARS) -> Column:
+    """The text, or so many characters of a longer one, from a place that its hash decides."""
+    places = F.greatest(F.length(text) - at_most + 1, F.lit(1))
+    return F.substr(text, (F.pmod(F.xxhash64(text), places) + 1).cast("int"), F.lit(at_most))
+
+
+def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, at_most: dict[int, int], text: str = "text") -> DataFrame:
+    """doc_id, text and label of at most at_most[v] training documents with label v.
 
     Only the chosen ids, which are bounded, are broadcast to the scan of the documents.
     Ids with contradicting labels, and documents without text, are left out.
@@ -40,6 +49,5 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, at_most
     chosen = reduce(DataFrame.union, (
         bounded_sample(known.where(F.col("label") == value), n, "doc_id") for value, n in at_most.items()
     ))
-    texts = documents.where("text is not null").select("doc_id", "text")
-    rows = texts.join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"]).select("doc_id", "text", "label").toPandas()
-    return rows.sort_values("doc_id", ignore_index=True)
+    texts = documents.select("doc_id", F.col(text).alias("text")).where("text is not null")
+    return texts.join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"])

@@ -13,9 +13,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .samples import labelled_sample
+from .samples import labelled_sample, piece
 
-#: Labelled documents that the field is fitted on, at most, by label; words of them used for the weights.
+#: Labelled documents that the field is fitted on, at most, by label; words that they share for the weights.
 SAMPLE_DOCUMENTS, SAMPLE_WORDS = {1: 1000, 0: 3000}, 300_000
 #: Lengths of the word beginnings that count as features beside the word itself.
 BEGINNINGS = (4, 5, 6)
@@ -121,15 +121,16 @@ def fit(texts: list[str], labels: np.ndarray, rounds: int = 40, rate: float = 0.
     documents = [[shared.setdefault(w, w) for w in (w.strip(punctuation).lower() for w in WORD.findall(t))] for t in texts]
     known = {word: features(word) for word in shared}
     signs = toxic_signs(documents, known, labels)
-    order = np.random.default_rng(5).permutation(len(documents))
+    share = max(1, SAMPLE_WORDS // len(documents))
     index: dict[str, int] = {}
     rows, columns, truth, first = array("l"), array("l"), [], []
-    for d in order:
-        if len(truth) >= SAMPLE_WORDS:
-            break
-        for k, word in enumerate(documents[d]):
+    for words, label in zip(documents, labels):
+        # Around the first toxic sign, so that every toxic document is learned from.
+        near = next((k for k, word in enumerate(words) if label and not signs.isdisjoint(known[word])), len(words) // 2)
+        begin = max(0, min(near - share // 2, len(words) - share))
+        for k, word in enumerate(words[begin : begin + share]):
             own = known[word]
-            truth.append(bool(labels[d]) and any(f in signs for f in own))
+            truth.append(bool(label) and not signs.isdisjoint(own))
             first.append(k == 0)
             for f in own:
                 rows.append(len(truth) - 1)
@@ -154,6 +155,10 @@ def fit(texts: list[str], labels: np.ndarray, rounds: int = 40, rate: float = 0.
         off = agree - (both / (both + either)).sum()
         agreement_seen += off**2
         agreement = min(4.0, max(0.0, agreement + 0.2 * rate * off / np.sqrt(agreement_seen)))
+    # Toxic words are rarer in whole documents than around toxic signs.
+    signal = sum(not signs.isdisjoint(known[word]) for words, label in zip(documents, labels) if label for word in words)
+    odds = lambda toxic, all_words: np.log((toxic + 1) / (all_words - toxic + 1))
+    bias += min(0.0, odds(signal, sum(map(len, documents))) - odds(truth.sum(), len(truth)))
     return ToxicField({f: float(weights[i]) for f, i in index.items() if abs(weights[i]) > 0.05}, float(bias), float(agreement))
 
 
@@ -202,12 +207,12 @@ def score_texts(texts: pd.Series, field: ToxicField) -> pd.DataFrame:
 def with_toxicity(documents: DataFrame, labels: DataFrame, text: str = "text") -> DataFrame:
     """The documents with a column toxicity: score (0 to 1) and spans of toxic words (start, end, score; in code points).
 
-    The field is fitted on a bounded sample of labelled documents, never on held
-    out ones, and then tags every word of every text.  A document's score is
+    The field is fitted on pieces of a bounded sample of labelled documents, never on
+    held out ones, and then tags every word of every text.  A document's score is
     that of its most certainly toxic word.  Null texts and texts without words
     score 0.  Without labels of both kinds nothing is toxic.
     """
-    sample = labelled_sample(documents, labels, "toxic", SAMPLE_DOCUMENTS)
+    sample = labelled_sample(documents, labels, "toxic", SAMPLE_DOCUMENTS, text).select("doc_id", piece("text").alias("text"), "label").toPandas().sort_values("doc_id")
     field = fit(sample["text"].tolist(), sample["label"].to_numpy())
 
     @F.pandas_udf("score double, spans array<struct<start: int, end: int, score: double>>")

@@ -2,13 +2,14 @@
 
 import os
 import re
+from itertools import product
 
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from starledger.llm import personal_data
+from starledger.llm import personal_data, quality
 from starledger.llm.personal_data import pattern_spans, redacted, with_personal_data
 from starledger.llm.quality import with_quality
 from starledger.llm.samples import held_out
@@ -117,3 +118,31 @@ def test_a_repeated_number_takes_the_label_of_its_other_place():
 
 def test_spans_are_given_for_every_text():
     assert personal_data.find_spans(pd.Series([None, ""]), personal_data.fit([])) == [[], []]
+
+
+def test_skips_and_chains_give_exact_chances_without_loops():
+    rng = np.random.default_rng(6)
+    words = personal_data.Words()
+    words.add(0, "a1 b2 and then c3 a1")
+    names = sorted({f for fs in words.features for f in fs})
+    model = personal_data.SkipChainField({f: rng.normal(0, 1, 5) for f in names}, rng.normal(0, 1, (5, 5)), 1.5)
+    words.skip = [(1, 2)]  # joins the two chains into one without a loop
+    own = np.array([sum(model.weights[f] for f in fs) for fs in words.features])
+    total = np.zeros((len(own), 5))
+    for state in product(range(5), repeat=len(own)):
+        weight = own[range(len(own)), state].sum() + sum(model.steps[state[a], state[b]] for a, b in words.chain) + sum(1.5 * (state[a] == state[b]) for a, b in words.skip)
+        total[range(len(own)), state] += np.exp(weight)
+    assert words.chain == [(0, 1), (2, 3)]
+    assert np.allclose(model.chances(words), total / total.sum(axis=1, keepdims=True), atol=0.01)
+
+
+def test_additive_scores_are_sums_of_table_entries():
+    rng = np.random.default_rng(9)
+    values = rng.normal(0, 1, (3000, 3))
+    labels = (values[:, 0] + values[:, 1] * values[:, 2] + rng.normal(0, 0.3, 3000) > 0).astype(float)
+    model = quality.fit(values, labels)
+    for row, score in zip(values[:200], model.score(values[:200])):
+        odds = model.base + sum(table[sum(row[c] >= edge for edge in edges)] for c, (edges, table) in enumerate(zip(model.edges, model.tables)))
+        odds += sum(table[sum(row[a] >= e for e in model.pair_edges[a]), sum(row[b] >= e for e in model.pair_edges[b])] for (a, b), table in model.pairs.items())
+        assert abs(1 / (1 + np.exp(-odds)) - score) < 1e-9
+    assert ((model.score(values) > 0.5) == labels).mean() > 0.8

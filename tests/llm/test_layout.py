@@ -68,6 +68,22 @@ def test_targets_share_by_weight_and_stop_at_the_limit(spark):
     assert found == {"a": 30.0, "d": 0.0, None: 270.0, "b": 1200.0, "c": 600.0}
 
 
+def test_targets_match_a_plain_loop(spark):
+    rng = np.random.default_rng(5)
+    for _ in range(6):
+        sizes = {f"s{i:02}": int(n) for i, n in enumerate(rng.integers(0, 10 ** rng.integers(1, 6), rng.integers(1, 12)))}
+        weights = {source: (5, 2, 1)[i % 3] for i, source in enumerate(sorted(sizes))}
+        target, free, rest = {}, set(sizes), float(sum(sizes.values()))
+        while free:
+            share = rest / sum(weights[s] for s in free)
+            full = {s for s in free if share * weights[s] >= 3 * sizes[s]}
+            target |= {s: 3.0 * sizes[s] for s in full} if full else {s: share * weights[s] for s in free}
+            rest -= sum(3 * sizes[s] for s in full)
+            free = free - full if full else set()
+        found = mixing_targets(spark.createDataFrame(list(sizes.items()), "source string, source_size long")).collect()
+        assert all(abs(r.target - target[r.source]) < 1e-6 for r in found) and len(found) == len(sizes)
+
+
 def test_mix_comes_near_every_target_and_agrees_with_itself(spark):
     rows = [(i, "w " * (1 + i * 7 % 40), "en", "big" if i % 3 else f"s{i % 5}", 0) for i in range(900)] + odd_rows()
     mixed = mix(documents(spark, rows)).collect()
