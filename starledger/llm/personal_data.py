@@ -203,17 +203,32 @@ def find_spans(texts: pd.Series, model: SkipChainField) -> list[list[dict]]:
     return [sorted(spans, key=lambda s: (s["start"], KINDS.index(s["kind"]))) for spans in out]
 
 
+def replace_spans(text: str | None, spans: list[dict]) -> str | None:
+    """The text with every span replaced by its kind in brackets; of spans that overlap, the first counts."""
+    parts, at = [], 0
+    for span in spans if text else ():
+        if span["start"] >= at:
+            parts += [text[at : span["start"]], f"[{span['kind'].upper()}]"]
+        at = max(at, span["end"])
+    return "".join([*parts, text[at:]]) if parts else text
+
+
+def fitted(documents: DataFrame, text: str) -> SkipChainField:
+    """The field, fitted on a bounded sample of pieces of the documents themselves."""
+    sample = documents.where(F.col(text).rlike("[0-9@]")).select(piece(text).alias("text"))
+    return fit(bounded_sample(sample, SAMPLE_DOCUMENTS, "text").toPandas()["text"].tolist())
+
+
 def with_personal_data(documents: DataFrame, text: str = "text") -> DataFrame:
     """The documents with a column personal_data: start, end (in code points), kind and pattern of each span.
 
     Spans with pattern true are e-mail and IP addresses, payment card and phone
     numbers as the fixed patterns define them.  The others are words that the
     field tags with certainty, outside these: what looks like them, stands where
-    they stand, or repeats one of them in another form.  The field is fitted on a
-    bounded sample of pieces of the documents themselves.  Null and empty texts have none.
+    they stand, or repeats one of them in another form.  Null and empty texts
+    have none.
     """
-    sample = documents.where(F.col(text).rlike("[0-9@]")).select(piece(text).alias("text"))
-    model = fit(bounded_sample(sample, SAMPLE_DOCUMENTS, "text").toPandas()["text"].tolist())
+    model = fitted(documents, text)
 
     @F.pandas_udf("array<struct<start: int, end: int, kind: string, pattern: boolean>>")
     def tagged(texts: pd.Series) -> pd.Series:
@@ -222,22 +237,25 @@ def with_personal_data(documents: DataFrame, text: str = "text") -> DataFrame:
     return documents.withColumn("personal_data", tagged(text))
 
 
-def redacted(text: str, spans: str) -> Column:
-    """The text with every span replaced by its kind in brackets; of spans that overlap, the first counts.
+def without_personal_data(documents: DataFrame, text: str = "text") -> DataFrame:
+    """The documents with all that with_personal_data finds replaced by its kind in brackets.
 
-    Null texts stay null.
+    Null texts stay null.  Finding and replacing is one step, so a task needs one Python worker.
     """
+    model = fitted(documents, text)
+
+    @F.pandas_udf("string")
+    def cleaned(texts: pd.Series) -> pd.Series:
+        return pd.Series([replace_spans(t, spans) for t, spans in zip(texts, find_spans(texts, model))], dtype=object)
+
+    return documents.withColumn(text, cleaned(text))
+
+
+def redacted(text: str, spans: str) -> Column:
+    """The text with every span of a column like personal_data replaced by its kind in brackets; null texts stay null."""
 
     @F.pandas_udf("string")
-    def replace(texts: pd.Series, found: pd.Series) -> pd.Series:
-        out = []
-        for text, spans in zip(texts, found):
-            parts, at = [], 0
-            for span in spans if text else ():
-                if span["start"] >= at:
-                    parts += [text[at : span["start"]], f"[{span['kind'].upper()}]"]
-                at = max(at, span["end"])
-            out.append("".join([*parts, text[at:]]) if parts else text)
-        return pd.Series(out, dtype=object)
-
-    return replace(text, spans)
+    def replaced(texts: pd.Series, found: pd.Series) -> pd.Series:
+        return pd.Series([replace_spans(t, s) for t, s in zip(texts, found)], dtype=object)
+
+    return replaced(text, spans)

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starledger.llm import personal_data, quality
-from starledger.llm.personal_data import pattern_spans, redacted, with_personal_data
+from starledger.llm.personal_data import pattern_spans, redacted, with_personal_data, without_personal_data
 from starledger.llm.quality import with_quality
 from starledger.llm.samples import held_out
 from starledger.llm.toxicity import chain_messages, with_toxicity
@@ -107,6 +107,7 @@ def test_personal_data_is_found_and_replaced(spark):
         assert fixed == (pattern_spans(row.text) if row.text else [])
     assert found[6].clean.startswith("mail [EMAIL], x@y and [EMAIL][EMAIL] or é@f.org")
     assert [found[i].clean for i in range(4)] == TEXTS[:4]
+    assert [r.text for r in without_personal_data(table).orderBy("doc_id").collect()] == [r.clean for r in found]
     assert with_personal_data(table.limit(0)).count() == 0
 
 
