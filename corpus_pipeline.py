@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from starledger.llm.jobs import read, vocabulary
 from starledger.llm.mixing import mix
 from starledger.llm.packing import pack
-from starledger.llm.personal_data import redacted, with_personal_data
+from starledger.llm.personal_data import without_personal_data
 from starledger.llm.simhash import drop_near_duplicates
 from starledger.llm.toxicity import with_toxicity
 from starledger.session import job_folder
@@ -43,9 +43,7 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents with personal data replaced by its kind; n_chars follows."""
-    docs, columns = set_aside(docs, "personal_data")
-    clean = with_personal_data(docs).withColumn("text", redacted("text", "personal_data"))
-    return clean.withColumn("n_chars", F.length("text").cast("long")).select(columns)
+    return without_personal_data(docs).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
