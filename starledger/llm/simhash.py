@@ -15,8 +15,9 @@ from .graphs import connected_components, local_components
 
 #: Distinct fingerprints that one region of the search should start from.
 REGION_SIZE = 4096
-#: Variants that one task compares at a time, about; variants made at a time.
-SLICE_VARIANTS, STEP = 2_000_000, 1 << 20
+#: Variants that one task compares at a time, at most about; variants made at a time.
+#: An ordinary region has up to 2.2 million (530 a fingerprint), so only crowded ones are dealt out.
+SLICE_VARIANTS, STEP = 3_000_000, 1 << 20
 
 
 def simhash(text: str | None, shingle_words: int) -> int:
