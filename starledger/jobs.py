@@ -21,6 +21,7 @@ from starledger.plans import (
     baskets,
     cube,
     cumulative,
+    demand,
     drivers,
     estimates,
     fulfilment,
@@ -38,6 +39,7 @@ from starledger.plans import (
     reconcile,
     reports,
     repurchase,
+    restatements,
     sampling,
     segmentation,
     sequences,
@@ -46,7 +48,7 @@ from starledger.plans import (
     warehouse,
 )
 from starledger.session import job_folder
-from starledger.streaming import crossing, dedup, runner, totals
+from starledger.streaming import crossing, dedup, runner, silence, totals
 from starledger.streaming import reports as stream_reports
 from starledger.sources.tables import (
     load_star,
@@ -375,6 +377,14 @@ def unusual_sales_days(spark: SparkSession, folder: str, factor: float = 5) -> D
     return anomalies.unusual_sales_days(load_star(spark, folder).sales, factor)
 
 
+def monthly_sales_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    return restatements.monthly_sales_restatements(load_star(spark, folder).sales)
+
+
+def product_demand_forecast(spark: SparkSession, folder: str, cutoff=dt.date(2014, 7, 1), months: int = 3) -> DataFrame:
+    return demand.product_demand_forecast(load_star(spark, folder).sales, cutoff, months)
+
+
 def category_customer_overlap(
     spark: SparkSession, folder: str, target: str | None = None, first_month: dt.date | None = None, last_month: dt.date | None = None
 ) -> DataFrame:
@@ -501,6 +511,12 @@ def stream_customer_threshold_crossing(spark: SparkSession, folder: str, target:
     )
 
 
+def stream_silent_customers(spark: SparkSession, folder: str, target: str | None = None, min_days: int = 3, factor: int = 3) -> DataFrame:
+    return silence.stream_silent_customers(
+        spark, _lines_stream(spark, folder), target or job_folder(spark, "stream_silent_customers"), min_days, factor
+    )
+
+
 def stream_customer_report(
     spark: SparkSession, folder: str, target: str | None = None, as_of=None, min_months: int = 12, vip_spend=5000
 ) -> DataFrame:

@@ -20,6 +20,7 @@ from starledger.plans import (
     prices,
     profit,
     quality,
+    restatements,
     segmentation,
     sequences,
     spells,
@@ -73,6 +74,7 @@ CASES = [
     (jobs.category_customer_overlap, overlap.CATEGORY_CUSTOMER_OVERLAP_SQL),
     (jobs.frequent_product_sequences, sequences.FREQUENT_PRODUCT_SEQUENCES_SQL),
     (jobs.unusual_sales_days, anomalies.UNUSUAL_SALES_DAYS_SQL),
+    (jobs.monthly_sales_restatements, restatements.MONTHLY_SALES_RESTATEMENTS_SQL),
 ]
 
 
