@@ -111,7 +111,7 @@ def nearest(table: DataFrame, queries: DataFrame, k: int = 5, recall: float = 0.
     rows = usable_vectors(table, key, vector)
     asked = usable_vectors(queries, key, vector).distinct().select(F.col(key).alias("query_id"), F.col(vector).alias("query"), F.xxhash64(key, vector).alias("query_hash"))
     distinct = distinct_vectors(rows, k, key, vector).checkpoint()
-    count, n_queries = distinct.count(), asked.count()
+    count = distinct.count()
     sample = sampled_vectors(distinct.withColumn("node", F.xxhash64(vector)), "node", vector, SAMPLE_ROWS)
     centres = spherical_kmeans(sample, min(MAX_CELLS, max(1, round(4 * (count / 100) ** 0.5))))
     probes = probes_needed(sample, centres, k, recall)
@@ -132,16 +132,14 @@ def nearest(table: DataFrame, queries: DataFrame, k: int = 5, recall: float = 0.
         enough = np.maximum(probes, (np.cumsum(held[order], axis=1) <= k).sum(axis=1) + 1)
         return pd.Series([cells[:n] for cells, n in zip(order, enough)])
 
-    blocks = F.array(*(F.lit(ceil(n / BLOCK_ROWS)) for n in vectors_held.tolist()))
-    chunks = max(1, ceil(n_queries / QUERY_ROWS))
-    dealt = celled.withColumn("block", F.pmod(F.xxhash64(vector, F.lit(1)), F.get(blocks, F.col("cell")))).withColumn(
-        "chunk", F.explode(F.sequence(F.lit(0), F.lit(chunks - 1)))
-    )
-    probing = (
-        asked.withColumn("cell", F.explode(probed_cells("query"))).where(F.get(blocks, F.col("cell")) > 0)
-        .withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.get(blocks, F.col("cell")).cast("long") - 1)))
-        .withColumn("chunk", F.pmod("query_hash", F.lit(chunks)).cast("int"))
-    )
+    probing = asked.withColumn("cell", F.explode(probed_cells("query"))).checkpoint()
+    probed = {r["cell"]: r["count"] for r in probing.groupBy("cell").count().collect()}
+    # Rows are copied only as often as the queries that probe their own cell need it.
+    per_cell = lambda counts, size: F.get(F.array(*(F.lit(ceil(n / size)) for n in counts)), F.col("cell"))
+    blocks, chunks = per_cell(vectors_held.tolist(), BLOCK_ROWS), per_cell([probed.get(c, 0) for c in range(len(centres))], QUERY_ROWS)
+    each = lambda parts: F.explode(F.sequence(F.lit(0), parts - 1))
+    dealt = celled.where(chunks > 0).withColumn("block", F.pmod(F.xxhash64(vector, F.lit(1)), blocks).cast("int")).withColumn("chunk", each(chunks))
+    probing = probing.where(blocks > 0).withColumn("block", each(blocks)).withColumn("chunk", F.pmod("query_hash", chunks).cast("int"))
 
     def search(points: pa.Table, questions: pa.Table) -> pa.Table:
         """The k vectors of the block that are nearest to each query, less those that only the query's own key has."""
