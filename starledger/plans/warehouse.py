@@ -27,7 +27,7 @@ from starledger.functions.ratios import money
 from starledger.plans import publish, quality, trends
 from starledger.sources.schemas import FACT_COLUMNS, FACT_SALES_SCHEMA, LINE_IDENTITY
 from starledger.sources.sinks import publish_table
-from starledger.sources.tables import StarSchema, read_or_empty
+from starledger.sources.tables import StarSchema, StoredStar, read_or_empty
 
 DAYS = (
     "load_date date, received_lines long, new_lines long, repeated_lines long, doubtful_lines long, "
@@ -66,7 +66,7 @@ def new_lines(received: DataFrame, stored: DataFrame) -> DataFrame:
     return lines.alias("l").join(again.alias("s"), _same_line("l", "s"), "left_anti").select(*FACT_COLUMNS)
 
 
-def refresh_sales_warehouse(spark: SparkSession, star: StarSchema, target: str, as_of: dt.date, names: str = "sales_warehouse") -> DataFrame:
+def refresh_sales_warehouse(spark: SparkSession, star: StarSchema | StoredStar, target: str, as_of: dt.date, names: str = "sales_warehouse") -> DataFrame:
     """Bring all load days after the last finished one into the warehouse; returns one row per finished day.
 
     A day is taken once it is over (UTC), since the lines of a finished day are

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -37,16 +38,22 @@ class MissingColumnError(ValueError):
     """A stored table lacks declared columns."""
 
 
-def read_fact_sales(spark: SparkSession, path: str, check_columns: bool = False) -> DataFrame:
-    """All order lines exactly as stored, typed by the declared schema.
+def read_declared(spark: SparkSession, path: str, schema: T.StructType, check_columns: bool) -> DataFrame:
+    """A stored table typed by its declared schema.
 
     A column that the files lack reads as null; with ``check_columns`` it fails.
+    The check reads the footer of one file.
     """
     if check_columns:
-        missing = set(FACT_SALES_SCHEMA.names) - set(spark.read.parquet(path).columns)
+        missing = set(schema.names) - set(spark.read.parquet(path).columns)
         if missing:
             raise MissingColumnError(f"{path} lacks {', '.join(sorted(missing))}")
-    return spark.read.schema(FACT_SALES_SCHEMA).parquet(path)
+    return spark.read.schema(schema).parquet(path)
+
+
+def read_fact_sales(spark: SparkSession, path: str, check_columns: bool = False) -> DataFrame:
+    """All order lines exactly as stored; with ``check_columns`` fail on an absent column."""
+    return read_declared(spark, path, FACT_SALES_SCHEMA, check_columns)
 
 
 def _checked_key(df: DataFrame, key: str, check_key: bool) -> DataFrame:
@@ -55,15 +62,15 @@ def _checked_key(df: DataFrame, key: str, check_key: bool) -> DataFrame:
     return df
 
 
-def read_dim_customers(spark: SparkSession, path: str, check_key: bool = False) -> DataFrame:
-    """The customer dimension; with ``check_key`` fail on a null or repeated key."""
-    df = spark.read.schema(DIM_CUSTOMERS_SCHEMA).parquet(path)
+def read_dim_customers(spark: SparkSession, path: str, check_key: bool = False, check_columns: bool = False) -> DataFrame:
+    """The customer dimension; with ``check_key`` fail on a null or repeated key, with ``check_columns`` on an absent column."""
+    df = read_declared(spark, path, DIM_CUSTOMERS_SCHEMA, check_columns)
     return _checked_key(df, "customer_key", check_key)
 
 
-def read_dim_products(spark: SparkSession, path: str, check_key: bool = False) -> DataFrame:
-    """The product dimension; with ``check_key`` fail on a null or repeated key."""
-    df = spark.read.schema(DIM_PRODUCTS_SCHEMA).parquet(path)
+def read_dim_products(spark: SparkSession, path: str, check_key: bool = False, check_columns: bool = False) -> DataFrame:
+    """The product dimension; with ``check_key`` fail on a null or repeated key, with ``check_columns`` on an absent column."""
+    df = read_declared(spark, path, DIM_PRODUCTS_SCHEMA, check_columns)
     return _checked_key(df, "product_key", check_key)
 
 
@@ -98,13 +105,33 @@ class StarSchema:
     products: DataFrame
 
 
-def load_star(spark: SparkSession, folder: str) -> StarSchema:
-    """Read ``fact_sales``, ``dim_customers`` and ``dim_products`` from ``folder``."""
-    return StarSchema(
-        sales=read_fact_sales(spark, table_path(folder, "fact_sales")),
-        customers=read_dim_customers(spark, table_path(folder, "dim_customers")),
-        products=read_dim_products(spark, table_path(folder, "dim_products")),
-    )
+@dataclass(frozen=True)
+class StoredStar:
+    """The same three tables in a folder, each read when an analysis first asks for it.
+
+    A table that lacks a declared column fails with ``MissingColumnError``, so no
+    analysis reports empty totals for it.
+    """
+
+    spark: SparkSession
+    folder: str
+
+    @cached_property
+    def sales(self) -> DataFrame:
+        return read_fact_sales(self.spark, table_path(self.folder, "fact_sales"), check_columns=True)
+
+    @cached_property
+    def customers(self) -> DataFrame:
+        return read_dim_customers(self.spark, table_path(self.folder, "dim_customers"), check_columns=True)
+
+    @cached_property
+    def products(self) -> DataFrame:
+        return read_dim_products(self.spark, table_path(self.folder, "dim_products"), check_columns=True)
+
+
+def load_star(spark: SparkSession, folder: str) -> StoredStar:
+    """``fact_sales``, ``dim_customers`` and ``dim_products`` of ``folder``."""
+    return StoredStar(spark, folder)
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:

@@ -7,9 +7,10 @@ from decimal import Decimal
 
 import pytest
 
+from starledger import jobs
 from starledger.sources.products_csv import read_products_csv
 from starledger.sources.schemas import DIM_PRODUCTS_SCHEMA
-from starledger.sources.tables import KeyCheckError, assert_unique_key, read_dim_customers, read_fact_sales, table_path
+from starledger.sources.tables import KeyCheckError, MissingColumnError, assert_unique_key, read_dim_customers, read_fact_sales, table_path
 
 
 def test_fact_reader_rejects_a_mistyped_column(spark):
@@ -29,6 +30,21 @@ def test_fact_reader_keeps_rows_as_stored(spark, odd):
     assert df.schema["sales_amount"].dataType.simpleString() == "decimal(18,2)"
 
 
+def test_analyses_reject_tables_without_a_column(spark, sf0001):
+    folder = tempfile.mkdtemp(prefix="starledger-short-")
+    for name, column in (("fact_sales", "sales_amount"), ("dim_products", "category"), ("dim_customers", "birthdate")):
+        spark.read.parquet(table_path(sf0001, name)).drop(column).write.parquet(table_path(folder, name))
+    for job, column in ((jobs.sales_by_month, "sales_amount"), (jobs.product_cost_ranges, "category"), (jobs.customer_ages, "birthdate")):
+        with pytest.raises(MissingColumnError, match=column):
+            job(spark, folder)
+
+
+def test_analyses_read_only_the_tables_they_use(spark, sf0001):
+    folder = tempfile.mkdtemp(prefix="starledger-sales-")
+    spark.read.parquet(table_path(sf0001, "fact_sales")).write.parquet(table_path(folder, "fact_sales"))
+    assert jobs.sales_by_month(spark, folder).count() == jobs.sales_by_month(spark, sf0001).count()
+
+
 def test_dimension_key_checks(spark, sf0001):
     customers = read_dim_customers(spark, table_path(sf0001, "dim_customers"), check_key=True)
     assert customers.count() > 0
