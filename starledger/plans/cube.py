@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from itertools import product
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starledger.functions.calendar import month_start
@@ -12,6 +14,17 @@ from starledger.operators.dimensions import attach
 DIMENSIONS = {"order_month": "month_total", "category": "category_total", "country": "country_total"}
 
 
+def cells_of_row() -> Column:
+    """The eight cells that a row falls into: for each dimension its flag, and its value where the flag is false."""
+    return F.array(*(
+        F.struct(
+            *[F.lit(total).alias(flag) for flag, total in zip(DIMENSIONS.values(), totals)],
+            *[F.when(F.lit(not total), F.col(name)).alias(name) for name, total in zip(DIMENSIONS, totals)],
+        )
+        for totals in product([False, True], repeat=len(DIMENSIONS))
+    ))
+
+
 def sales_cube(sales: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Sales, units, orders and customers per cell of the cube over month, category and country.
 
@@ -19,22 +32,29 @@ def sales_cube(sales: DataFrame, customers: DataFrame, products: DataFrame) -> D
     null (undated lines, unknown products and customers).  Orders and customers
     are counted exactly within each cell, so they don't add up across cells.
 
-    The lines are first summed per order and customer within their finest cell,
-    so that the eight groupings are built from fewer rows.
+    The lines are first summed per order, and counted per customer, within their
+    finest cell.  What belongs to one order or customer then lies in one task,
+    which finds its cells without another shuffle, so an order or customer is
+    sent once and not once for each of the eight groupings.  A key has at most as
+    many rows there as there are finest cells, however many lines it has.
     """
     lines = sales.select("order_number", "product_key", "customer_key", month_start("order_date").alias("order_month"), "sales_amount", "quantity")
     placed = attach(attach(lines, products, "product_key", ["category"]), customers, "customer_key", ["country"])
-    orders = placed.groupBy(*DIMENSIONS, "order_number", "customer_key").agg(
-        F.sum("sales_amount").alias("order_sales"), F.sum("quantity").alias("order_quantity")
+    counted, cell = ["order_number", "customer_key"], [*DIMENSIONS.values(), *DIMENSIONS]
+    by_order = F.struct("order_number", F.lit(None).cast("long").alias("customer_key"), "sales_amount", "quantity")
+    by_customer = F.struct(
+        F.lit(None).cast("string").alias("order_number"), "customer_key",
+        F.lit(None).cast(placed.schema["sales_amount"].dataType).alias("sales_amount"), F.lit(None).cast("int").alias("quantity"),
     )
-    cells = orders.cube(*DIMENSIONS).agg(
-        *[F.grouping(name).cast("boolean").alias(flag) for name, flag in DIMENSIONS.items()],
-        money(F.sum("order_sales")).alias("total_sales"),
-        F.sum("order_quantity").alias("total_quantity"),
-        F.count_distinct("order_number").alias("total_orders"),
-        F.count_distinct("customer_key").alias("total_customers"),
+    totals = [F.sum("sales_amount").alias("sales_amount"), F.sum("quantity").alias("quantity")]
+    finest = placed.select(*DIMENSIONS, F.inline(F.array(by_order, by_customer))).groupBy(*DIMENSIONS, *counted).agg(*totals)
+    held = finest.repartition(*counted).select(*counted, "sales_amount", "quantity", F.inline(cells_of_row()))
+    return held.groupBy(*cell, *counted).agg(*totals).groupBy(*cell).agg(
+        money(F.sum("sales_amount")).alias("total_sales"),
+        F.sum("quantity").alias("total_quantity"),
+        F.count("order_number").alias("total_orders"),
+        F.count("customer_key").alias("total_customers"),
     )
-    return cells.select(*DIMENSIONS.values(), *DIMENSIONS, "total_sales", "total_quantity", "total_orders", "total_customers")
 
 
 SALES_CUBE_SQL = """
