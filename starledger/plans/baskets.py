@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from starledger.operators.ranking import with_position
 
+#: Copies of the ranked catalogue that customers are dealt over when products are recommended.
+CATALOGUE_COPIES = 32
+
 
 def products_bought_together(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Per pair of products that share an order: how many orders do, and how much more often than chance.
@@ -43,14 +46,20 @@ def customer_product_recommendations(sales: DataFrame, products: DataFrame, k: i
 
     score is the number of buyers.  A customer who bought n products finds k new
     ones among the k + n with the most buyers, so only these are looked at, not
-    all pairs of customers and products.
+    all pairs of customers and products.  Every customer looks at the first
+    positions, so these are held in several copies, each for its share of the
+    customers: no task gets all customers where the catalogue is too large to
+    broadcast.
     """
     bought = sales.where(F.col("customer_key").isNotNull()).select("customer_key", "product_key").distinct()
     buyers = bought.groupBy("product_key").agg(F.count(F.lit(1)).cast("double").alias("score"))
     catalogue = buyers.join(products.select("product_key", "product_name"), "product_key")
-    ranked = with_position(catalogue, F.desc("score"), "product_key")
     reach = bought.groupBy("customer_key").agg((F.count(F.lit(1)) + k).alias("reach"))
-    offers = reach.select("customer_key", F.explode(F.sequence(F.lit(1).cast("long"), "reach")).alias("position")).join(ranked, "position")
+    ranked = with_position(catalogue, F.desc("score"), "product_key").where(F.col("position") <= reach.agg(F.max("reach")).scalar())
+    copies = ranked.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(CATALOGUE_COPIES - 1))))
+    looked_at = F.explode(F.sequence(F.lit(1).cast("long"), "reach")).alias("position")
+    share = F.pmod(F.xxhash64("customer_key"), F.lit(CATALOGUE_COPIES)).cast("int").alias("share")
+    offers = reach.select("customer_key", share, looked_at).join(copies, ["share", "position"])
     fresh = offers.join(bought, ["customer_key", "product_key"], "left_anti")
     best = Window.partitionBy("customer_key").orderBy("position")
     return fresh.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select(
