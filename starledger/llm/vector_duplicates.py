@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from .graphs import connected_components, local_components
 from .vectors import comparable, matrix, sampled_vectors, spherical_kmeans, unit, usable_vectors
 
-#: Distinct vectors in one block of a cell; a task compares two blocks at a time.
-BLOCK_ROWS = 2048
+#: Distinct vectors in one block of a cell; a task compares two blocks at a time.  A vector is
+#: sent to every block in reach, so larger blocks send less; two of 1024 dimensions take 134 MB.
+BLOCK_ROWS = 8192
 #: Vectors that the cells' centres are fitted on, and cells at most.
 SAMPLE_ROWS, MAX_CELLS = 20_000, 256
 
