@@ -58,8 +58,11 @@ def near_duplicate_vectors(table: DataFrame, threshold: float = 0.95, key: str =
     start, blocks = F.array(*map(F.lit, starts.tolist())), F.array(*(F.lit(sizes.get(c, 1)) for c in range(len(centres))))
     own = F.get(start, F.col("cell")) + F.pmod(F.xxhash64("node", F.lit(1)), F.get(blocks, F.col("cell")))
     targets = F.flatten(F.transform("others", lambda c: F.when(F.get(start, c + 1) > F.get(start, c), F.sequence(F.get(start, c), F.get(start, c + 1) - 1)).otherwise(F.array().cast("array<int>"))))
+    # Single-precision vectors travel as such; they were widened without loss, and are again for the comparison.
+    stored = table.schema[vector].dataType.simpleString()
+    sent = F.col(vector).cast(stored if stored == "array<float>" else "array<double>").alias(vector)
     dealt = celled.withColumn("own", own).withColumn("other", F.explode(targets)).select(
-        "node", "copies", vector, "own", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")
+        "node", "copies", sent, "own", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")
     )
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
