@@ -35,7 +35,7 @@ def sales_cube(sales: DataFrame, customers: DataFrame, products: DataFrame) -> D
     The lines are first summed per order, and counted per customer, within their
     finest cell.  What belongs to one order or customer then lies in one task,
     which finds its cells without another shuffle, so an order or customer is
-    sent once and not once for each of the eight groupings.  A key has at most as
+    shuffled twice and not once for each of the eight groupings and both counts.  A key has at most as
     many rows there as there are finest cells, however many lines it has.
     """
     lines = sales.select("order_number", "product_key", "customer_key", month_start("order_date").alias("order_month"), "sales_amount", "quantity")
