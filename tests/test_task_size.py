@@ -23,6 +23,11 @@ def plan(capsys):
     return text
 
 
+def test_cube_holds_no_row_per_order_and_cell(spark, plan):
+    star = edge_star(spark)
+    assert not re.search(r"keys=\[month_total[^\]]*order_number", plan(cube.sales_cube(star.sales, star.customers, star.products)))
+
+
 def test_stream_state_is_kept_on_disk(spark):
     landing, target = (os.path.join(tempfile.mkdtemp(prefix="starledger-state-"), "t") for _ in range(2))
     edge_star(spark).sales.write.parquet(landing)
