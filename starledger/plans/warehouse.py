@@ -85,7 +85,8 @@ def refresh_sales_warehouse(spark: SparkSession, star: StarSchema | StoredStar,
     runs, run = [row["run"] for row in done.select("run").distinct().collect()], uuid.uuid4().hex
     arrived = not pending.isEmpty()
     if arrived:
-        fresh = new_lines(pending, warehouse_lines(spark, target, runs=runs))
+        # The first lines have no stored ones to be compared with.
+        fresh = new_lines(pending, warehouse_lines(spark, target, runs=runs)) if runs else quality.dedup_fact_sales(pending).select(*FACT_COLUMNS)
         quality.with_reasons(fresh, star.customers, star.products).write.parquet(os.path.join(target, "lines", f"run={run}"))
         runs.append(run)
         added = warehouse_lines(spark, target, runs=[run])

@@ -28,6 +28,14 @@ def test_cube_holds_no_row_per_order_and_cell(spark, plan):
     assert not re.search(r"keys=\[month_total[^\]]*order_number", plan(cube.sales_cube(star.sales, star.customers, star.products)))
 
 
+def test_first_load_is_compared_with_nothing(spark, monkeypatch):
+    monkeypatch.setattr(warehouse, "new_lines", lambda received, stored: pytest.fail("there are no stored lines yet"))
+    target = os.path.join(tempfile.mkdtemp(prefix="starledger-first-"), "t")
+    star = edge_star(spark)
+    days = warehouse.refresh_sales_warehouse(spark, star, target, dt.date(2016, 1, 1), "first_load")
+    assert [row["new_lines"] for row in days.collect()] == [star.sales.count()]
+
+
 def test_stream_state_is_kept_on_disk(spark):
     landing, target = (os.path.join(tempfile.mkdtemp(prefix="starledger-state-"), "t") for _ in range(2))
     edge_star(spark).sales.write.parquet(landing)
