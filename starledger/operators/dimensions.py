@@ -16,7 +16,7 @@ per key and map task crosses the network.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -69,17 +69,24 @@ def regroup_by_dimension(per_key: DataFrame, dim: DataFrame, key: str, merges: d
     return joined.groupBy(alias).agg(*[expr.alias(name) for name, expr in merges.items()])
 
 
-def aggregate_by_dimension(lines: DataFrame, dim: DataFrame, key: str, measures: Sequence[Column]) -> DataFrame:
-    """``measures`` of the lines by the dimension's key, exact distinct counts included.
+def aggregate_by_dimension(lines: DataFrame, dim: DataFrame, key: str, measures: Sequence[Column], distinct: Mapping[str, str]) -> DataFrame:
+    """``measures`` of the lines by the dimension's key, and exact distinct counts.
+
+    ``distinct`` maps a name to the column whose different non-null values it
+    counts.  Each count is an aggregation of its own: a task then holds the values
+    alone, not one row of all measures for every value.
 
     Known keys are aggregated before they meet the dimension, as one row each.
     All null and unknown keys form one row with a null ``dim_<key>``; distinct
     counts don't merge, so the lines of these few keys are read once more.
     """
     alias, known = f"dim_{key}", dimension_columns(dim, key, (), "_known")
+    counts = [F.count_distinct(column).alias(name) for name, column in distinct.items()]
     found = lines.groupBy(F.col(key).alias(alias)).agg(*measures)
+    for count in counts:
+        found = found.join(lines.groupBy(F.col(key).alias(alias)).agg(count), alias)
     found = found.join(known, found[alias] == known["_known"], "left_semi")
     keys = lines.select(F.col(key).alias("_lost")).distinct()
     lost = keys.join(known, keys["_lost"] == known["_known"], "left_anti")
     rest = lines.join(lost, lines[key].eqNullSafe(lost["_lost"]), "left_semi")
-    return found.union(rest.groupBy(F.lit(None).cast(dim.schema[key].dataType).alias(alias)).agg(*measures))
+    return found.union(rest.groupBy(F.lit(None).cast(dim.schema[key].dataType).alias(alias)).agg(*measures, *counts))

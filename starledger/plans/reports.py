@@ -59,13 +59,11 @@ def customer_aggregates(sales: DataFrame, customers: DataFrame) -> DataFrame:
     """Per dimension customer key (null for unknown customers) over dated lines: the report's totals."""
     lines = dated(sales).select("order_number", "product_key", "customer_key", "order_date", "sales_amount", "quantity")
     return aggregate_by_dimension(lines, customers, "customer_key", [
-        F.count_distinct("order_number").alias("total_orders"),
         F.sum("sales_amount").alias("total_sales"),
         F.sum("quantity").alias("total_quantity"),
-        F.count_distinct("product_key").alias("total_products"),
         F.min("order_date").alias("first_order_date"),
         F.max("order_date").alias("last_order_date"),
-    ])
+    ], {"total_orders": "order_number", "total_products": "product_key"})
 
 
 def finish_customer_report(
@@ -127,12 +125,10 @@ def product_aggregates(sales: DataFrame, products: DataFrame) -> DataFrame:
     return aggregate_by_dimension(lines, products, "product_key", [
         F.max("order_date").alias("last_sale_date"),
         F.min("order_date").alias("first_sale_date"),
-        F.count_distinct("order_number").alias("total_orders"),
         F.sum("sales_amount").alias("total_sales"),
         F.sum("quantity").alias("total_quantity"),
-        F.count_distinct("customer_key").alias("total_customers"),
         mean_price(F.sum(unit_price()), F.count(unit_price())).alias("avg_selling_price"),
-    ])
+    ], {"total_orders": "order_number", "total_customers": "customer_key"})
 
 
 def finish_product_report(

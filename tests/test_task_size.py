@@ -23,6 +23,13 @@ def plan(capsys):
     return text
 
 
+def test_reports_count_values_apart_from_the_measures(spark, plan):
+    star = edge_star(spark)
+    # Only the lines of null and unknown keys are multiplied for several counts at once.
+    for report in (reports.customer_report(star.sales, star.customers, AS_OF), reports.product_report(star.sales, star.products)):
+        assert len(re.findall(r"\bExpand\b", plan(report))) == 1
+
+
 def test_cube_holds_no_row_per_order_and_cell(spark, plan):
     star = edge_star(spark)
     assert not re.search(r"keys=\[month_total[^\]]*order_number", plan(cube.sales_cube(star.sales, star.customers, star.products)))
