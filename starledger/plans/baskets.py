@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starledger.operators.ranking import with_position
@@ -44,27 +44,24 @@ def products_bought_together(sales: DataFrame, products: DataFrame) -> DataFrame
 def customer_product_recommendations(sales: DataFrame, products: DataFrame, k: int = 10) -> DataFrame:
     """For each customer, the k products of the catalogue with the most buyers that they have not bought yet.
 
-    score is the number of buyers.  A customer who bought n products finds k new
-    ones among the k + n with the most buyers, so only these are looked at, not
-    all pairs of customers and products.  Every customer looks at the first
-    positions, so these are held in several copies, each for its share of the
-    customers: no task gets all customers where the catalogue is too large to
-    broadcast.
+    score is the number of buyers.  A customer who bought n products of the
+    catalogue finds k new ones among the k + n with the most buyers.  So the
+    positions that they have bought tell which k are theirs, and only these k meet
+    the catalogue.  Most customers get the first positions, so these are held in
+    several copies, each for its share of the customers: no task gets all customers
+    where the catalogue is too large to broadcast.
     """
     bought = sales.where(F.col("customer_key").isNotNull()).select("customer_key", "product_key").distinct()
     buyers = bought.groupBy("product_key").agg(F.count(F.lit(1)).cast("double").alias("score"))
     catalogue = buyers.join(products.select("product_key", "product_name"), "product_key")
-    reach = bought.groupBy("customer_key").agg((F.count(F.lit(1)) + k).alias("reach"))
-    ranked = with_position(catalogue, F.desc("score"), "product_key").where(F.col("position") <= reach.agg(F.max("reach")).scalar())
+    ranked = with_position(catalogue, F.desc("score"), "product_key")
+    known = bought.join(ranked.select("product_key", F.col("position").cast("long").alias("position")), "product_key", "left")
+    owned = known.groupBy("customer_key").agg(F.collect_set("position").alias("owned"))
     copies = ranked.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(CATALOGUE_COPIES - 1))))
-    looked_at = F.explode(F.sequence(F.lit(1).cast("long"), "reach")).alias("position")
+    fresh = F.slice(F.array_except(F.sequence(F.lit(1).cast("long"), F.size("owned") + F.lit(k).cast("long")), "owned"), 1, k)
     share = F.pmod(F.xxhash64("customer_key"), F.lit(CATALOGUE_COPIES)).cast("int").alias("share")
-    offers = reach.select("customer_key", share, looked_at).join(copies, ["share", "position"])
-    fresh = offers.join(bought, ["customer_key", "product_key"], "left_anti")
-    best = Window.partitionBy("customer_key").orderBy("position")
-    return fresh.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select(
-        "customer_key", "rank", "product_key", "product_name", "score"
-    )
+    offers = owned.select("customer_key", share, F.posexplode(fresh).alias("before", "position")).join(copies, ["share", "position"])
+    return offers.select("customer_key", (F.col("before") + 1).alias("rank"), "product_key", "product_name", "score")
 
 
 PRODUCTS_BOUGHT_TOGETHER_SQL = """

@@ -35,6 +35,15 @@ def test_cube_holds_no_row_per_order_and_cell(spark, plan):
     assert not re.search(r"keys=\[month_total[^\]]*order_number", plan(cube.sales_cube(star.sales, star.customers, star.products)))
 
 
+def test_recommendations_compare_no_offers_with_purchases(spark, plan):
+    star = edge_star(spark)
+    found = baskets.customer_product_recommendations(star.sales, star.products, 2)
+    assert "LeftAnti" not in plan(found)
+    # The most buyers: product 12 has three, then come 10, 11, 13 and 14. Customer 1 has bought 10 and 12.
+    assert [(r["rank"]) for r in found.where("customer_key = 1").orderBy("rank").collect()] == [1, 2]
+    assert {r["product_key"] for r in found.where("customer_key = 1").collect()} == {13, 11}
+
+
 def test_first_load_is_compared_with_nothing(spark, monkeypatch):
     monkeypatch.setattr(warehouse, "new_lines", lambda received, stored: pytest.fail("there are no stored lines yet"))
     target = os.path.join(tempfile.mkdtemp(prefix="starledger-first-"), "t")
