@@ -1,10 +1,9 @@
 """Sales by where customers live: the magnitude view of the customer dimension.
 
-Lines are first summed per customer and order (partial aggregation before
-the shuffle, hashed on both columns so one large account still spreads over
-all partitions), and only those order rows are joined to the customers.  The
-exact distinct counts of orders and customers then run as Spark's two-level
-distinct aggregation per country.
+Sums and customers are found from one row per customer.  Orders are counted
+from the different pairs of customer and order, hashed on both columns so one
+large account still spreads over all partitions.  Only these rows are joined to
+the customers, and the pairs carry no sums, so a task holds little for each.
 """
 
 from __future__ import annotations
@@ -23,18 +22,16 @@ def sales_by_customer_country(sales: DataFrame, customers: DataFrame) -> DataFra
     country form the null-country row; a null customer key is not counted as
     a customer.  Sorted by sales, largest first.
     """
-    orders = sales.groupBy("customer_key", "order_number").agg(
-        F.sum("sales_amount").alias("order_sales"),
-        F.sum("quantity").alias("order_quantity"),
-    )
-    located = attach(orders, customers, "customer_key", ["country"])
-    per_country = located.groupBy("country").agg(
-        money(F.sum("order_sales")).alias("total_sales"),
-        F.sum("order_quantity").alias("total_quantity"),
-        F.count_distinct("order_number").alias("total_orders"),
+    buyers = sales.groupBy("customer_key").agg(F.sum("sales_amount").alias("sales"), F.sum("quantity").alias("quantity"))
+    totals = attach(buyers, customers, "customer_key", ["country"]).groupBy("country").agg(
+        money(F.sum("sales")).alias("total_sales"),
+        F.sum("quantity").alias("total_quantity"),
         F.count_distinct("customer_key").alias("total_customers"),
     )
-    return per_country.orderBy(F.col("total_sales").desc_nulls_last(), F.col("country").asc_nulls_last())
+    placed = attach(sales.select("customer_key", "order_number").distinct(), customers, "customer_key", ["country"])
+    orders = placed.groupBy(F.col("country").alias("order_country")).agg(F.count_distinct("order_number").alias("total_orders"))
+    per_country = totals.join(orders, F.col("country").eqNullSafe(F.col("order_country")))
+    return per_country.select("country", "total_sales", "total_quantity", "total_orders", "total_customers").orderBy(F.col("total_sales").desc_nulls_last(), F.col("country").asc_nulls_last())
 
 
 SALES_BY_CUSTOMER_COUNTRY_SQL = """

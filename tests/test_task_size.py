@@ -30,6 +30,11 @@ def test_reports_count_values_apart_from_the_measures(spark, plan):
         assert len(re.findall(r"\bExpand\b", plan(report))) == 1
 
 
+def test_country_sales_count_orders_apart_from_the_sums(spark, plan):
+    star = edge_star(spark)
+    assert "Expand" not in plan(geography.sales_by_customer_country(star.sales, star.customers))
+
+
 def test_cube_holds_no_row_per_order_and_cell(spark, plan):
     star = edge_star(spark)
     assert not re.search(r"keys=\[month_total[^\]]*order_number", plan(cube.sales_cube(star.sales, star.customers, star.products)))
