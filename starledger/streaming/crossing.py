@@ -49,7 +49,8 @@ def stream_customer_threshold_crossing(spark: SparkSession, lines: DataFrame, ta
         days, cents, before = state.get if state.exists else ([], [], None)
         spent = Counter(dict(zip(days, cents)))
         for batch in batches:
-            spent.update({int(day): int(sum_) for day, sum_ in batch.groupby("day")["cents"].sum().items()})
+            for day, cents in zip(batch["day"].tolist(), batch["cents"].tolist()):
+                spent[day] += cents
         now = crossing_day(spent, least)
         state.update((list(spent), list(spent.values()), now))
         if now != before:
