@@ -1,16 +1,17 @@
-"""Running totals per key of a stream, held in Spark's state store.
+"""Running totals per key of a stream, held in Spark's state store or added up when they are read.
 
 Every micro-batch writes the keys it changes, with their new totals, to a
 partition of its own.  A batch that is replayed after a stop writes the same rows
 to the same partition, so nothing is lost or counted twice.  What a batch costs
 depends on its lines, not on the history: the state store has the earlier totals.
-The current table is the latest row of each key.
+The current table is the latest row of each key.  Reports, which count many values
+for each key, store what each micro-batch contributes instead.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,3 +59,32 @@ def keep_totals(spark: SparkSession, lines: DataFrame, target: str, key: str, me
         return found["totals"]
     totals, counts = found["totals"].alias("t"), found["distinct"].alias("c")
     return totals.join(counts, F.col(f"t.{key}").eqNullSafe(F.col(f"c.{key}")), "left").select("t.*", *(F.coalesce(f"c.{name}", F.lit(0)).alias(name) for name in distinct))
+
+
+def keep_contributions(
+    spark: SparkSession, lines: DataFrame, target: str, key: str, measures: Mapping[str, tuple[Callable, str | Column]], distinct: Mapping[str, str]
+) -> DataFrame:
+    """Add what the streamed lines contribute to each key's totals to ``target``; returns the totals, one row per key.
+
+    ``measures`` maps a name to an aggregate function that also merges its own
+    results (sum, min or max) and its column.  ``distinct`` maps a name to the
+    column whose different non-null values it counts.  A micro-batch stores one row
+    for each key that it changes, and each of its values once.  Values seen before
+    are recognised when the totals are read, in one pass over all of them: looking up
+    each value in a state store as it arrives takes several times as long.
+    """
+    totals = lambda rows: rows.groupBy(key).agg(*(merge(column).alias(name) for name, (merge, column) in measures.items()))
+    values = lambda rows, column: rows.select(key, column).where(F.col(column).isNotNull()).distinct()
+    folder = lambda part: os.path.join(target, "contributions", part)
+
+    def on_batch(rows: DataFrame, batch_id: int) -> None:
+        write_batch(totals(rows), batch_id, folder("totals"))
+        for name, column in distinct.items():
+            write_batch(values(rows, column), batch_id, folder(name))
+
+    run_available({folder("progress"): (lines, on_batch)})
+    found = read_batches(spark, folder("totals"), totals(lines).schema).groupBy(key).agg(*(merge(name).alias(name) for name, (merge, _) in measures.items()))
+    for name, column in distinct.items():
+        counts = read_batches(spark, folder(name), values(lines, column).schema).groupBy(F.col(key).alias("_key")).agg(F.count_distinct(column).alias("_count"))
+        found = found.join(counts, found[key].eqNullSafe(counts["_key"]), "left").select(*found.columns, F.coalesce("_count", F.lit(0)).alias(name))
+    return found

@@ -7,7 +7,9 @@ import tempfile
 
 import pytest
 
+from starledger.operators import dimensions
 from starledger.plans import baskets, cube, geography, reports, warehouse
+from starledger.streaming import reports as stream_reports
 from starledger.streaming import runner, totals
 from tests.fixtures import AS_OF, edge_star
 
@@ -65,3 +67,17 @@ def test_stream_state_is_kept_on_disk(spark):
     state = [name for _, _, names in os.walk(os.path.join(target, "distinct", "_checkpoint", "state")) for name in names]
     assert any(name.endswith(".zip") for name in state) and not any(name.endswith(".delta") for name in state)
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass") == before
+
+
+def test_streamed_reports_look_up_no_value_as_it_arrives(spark):
+    landing, target = (os.path.join(tempfile.mkdtemp(prefix="starledger-report-"), "t") for _ in range(2))
+    star = edge_star(spark)
+    star.sales.write.parquet(landing)
+    stream_reports.stream_customer_report(spark, runner.read_fact_stream(spark, landing), star.customers, target, AS_OF)
+    assert not [folder for folder, names, _ in os.walk(target) if "state" in names]
+
+
+def test_lines_are_not_sorted_to_meet_their_customers(spark, plan):
+    star = edge_star(spark)
+    text = plan(dimensions.join_sales_customers(star.sales, star.customers))
+    assert "ShuffledHashJoin" in text and "Sort " not in text
