@@ -50,9 +50,13 @@ def join_sales_products(sales: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def join_sales_customers(sales: DataFrame, customers: DataFrame) -> DataFrame:
-    """Every order line with its customer's key, number, names and birthdate."""
+    """Every order line with its customer's key, number, names and birthdate.
+
+    A task holds its share of the customers and lets the lines pass, where a
+    sort-merge join would hold and sort the lines.
+    """
     return attach(
-        sales, customers, "customer_key", ["customer_number", "first_name", "last_name", "birthdate"]
+        sales, customers.hint("shuffle_hash"), "customer_key", ["customer_number", "first_name", "last_name", "birthdate"]
     )
 
 
