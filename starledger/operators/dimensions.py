@@ -73,6 +73,21 @@ def regroup_by_dimension(per_key: DataFrame, dim: DataFrame, key: str, merges: d
     return joined.groupBy(alias).agg(*[expr.alias(name) for name, expr in merges.items()])
 
 
+#: Tasks that count values, for each task that reads them.
+COUNTING_TASKS = 4
+
+
+def count_values(rows: DataFrame, key: str, column: str, name: str) -> DataFrame:
+    """How many different non-null values of ``column`` each ``key`` has, as ``name``.
+
+    A task has to hold its values.  The number of tasks follows the size of the
+    stored rows, so that a larger table means more tasks and not larger ones.
+    """
+    pairs = rows.select(key, column)
+    tasks = COUNTING_TASKS * max(1, pairs.rdd.getNumPartitions())
+    return pairs.repartition(tasks, key, column).groupBy(key).agg(F.count_distinct(column).alias(name))
+
+
 def aggregate_by_dimension(lines: DataFrame, dim: DataFrame, key: str, measures: Sequence[Column], distinct: Mapping[str, str]) -> DataFrame:
     """``measures`` of the lines by the dimension's key, and exact distinct counts.
 
@@ -87,8 +102,8 @@ def aggregate_by_dimension(lines: DataFrame, dim: DataFrame, key: str, measures:
     alias, known = f"dim_{key}", dimension_columns(dim, key, (), "_known")
     counts = [F.count_distinct(column).alias(name) for name, column in distinct.items()]
     found = lines.groupBy(F.col(key).alias(alias)).agg(*measures)
-    for count in counts:
-        found = found.join(lines.groupBy(F.col(key).alias(alias)).agg(count), alias)
+    for name, column in distinct.items():
+        found = found.join(count_values(lines, key, column, name).withColumnRenamed(key, alias), alias)
     found = found.join(known, found[alias] == known["_known"], "left_semi")
     keys = lines.select(F.col(key).alias("_lost")).distinct()
     lost = keys.join(known, keys["_lost"] == known["_known"], "left_anti")

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starledger.operators.dimensions import count_values
 from starledger.sources.sinks import write_replacing_partitions
 from starledger.sources.tables import read_or_empty
 from starledger.streaming.runner import run_available
@@ -85,6 +86,6 @@ def keep_contributions(
     run_available({folder("progress"): (lines, on_batch)})
     found = read_batches(spark, folder("totals"), totals(lines).schema).groupBy(key).agg(*(merge(name).alias(name) for name, (merge, _) in measures.items()))
     for name, column in distinct.items():
-        counts = read_batches(spark, folder(name), values(lines, column).schema).groupBy(F.col(key).alias("_key")).agg(F.count_distinct(column).alias("_count"))
+        counts = count_values(read_batches(spark, folder(name), values(lines, column).schema), key, column, "_count").withColumnRenamed(key, "_key")
         found = found.join(counts, found[key].eqNullSafe(counts["_key"]), "left").select(*found.columns, F.coalesce("_count", F.lit(0)).alias(name))
     return found

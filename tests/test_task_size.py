@@ -81,3 +81,12 @@ def test_lines_are_not_sorted_to_meet_their_customers(spark, plan):
     star = edge_star(spark)
     text = plan(dimensions.join_sales_customers(star.sales, star.customers))
     assert "ShuffledHashJoin" in text and "Sort " not in text
+
+
+def test_reports_count_values_in_tasks_that_follow_the_size(spark, plan):
+    star = edge_star(spark)
+    for parts in (1, 3):
+        lines = star.sales.coalesce(1).repartition(parts)
+        for report in (reports.customer_report(lines, star.customers, AS_OF), reports.product_report(lines, star.products)):
+            text = plan(report)
+            assert len(re.findall(rf"hashpartitioning\(.*, {parts * dimensions.COUNTING_TASKS}\), REPARTITION_BY_NUM", text)) == 2
