@@ -107,5 +107,6 @@ def aggregate_by_dimension(lines: DataFrame, dim: DataFrame, key: str, measures:
     found = found.join(known, found[alias] == known["_known"], "left_semi")
     keys = lines.select(F.col(key).alias("_lost")).distinct()
     lost = keys.join(known, keys["_lost"] == known["_known"], "left_anti")
-    rest = lines.join(lost, lines[key].eqNullSafe(lost["_lost"]), "left_semi")
+    # The few lost keys are held in memory, and the lines pass unsorted.
+    rest = lines.join(lost.hint("shuffle_hash"), lines[key].eqNullSafe(lost["_lost"]), "left_semi")
     return found.union(rest.groupBy(F.lit(None).cast(dim.schema[key].dataType).alias(alias)).agg(*measures, *counts))

@@ -90,3 +90,4 @@ def test_reports_count_values_in_tasks_that_follow_the_size(spark, plan):
         for report in (reports.customer_report(lines, star.customers, AS_OF), reports.product_report(lines, star.products)):
             text = plan(report)
             assert len(re.findall(rf"hashpartitioning\(.*, {parts * dimensions.COUNTING_TASKS}\), REPARTITION_BY_NUM", text)) == 2
+            assert re.search(r"ShuffledHashJoin .*LeftSemi", text)
